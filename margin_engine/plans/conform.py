@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from margin_engine.functions.months import month_number, parse_period
 from margin_engine.functions.text import item_key
 from margin_engine.operators.cleaning import drop_total_rows
+from margin_engine.plans import sql_rules
 from margin_engine.sources.tables import read_table
 
 ACTIVITY_COLUMNS = ["period", "mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
@@ -273,3 +274,64 @@ def run_labour_pool_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_pool_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool_coverage(run_conform_activity(spark, data_dir), read_table(spark, data_dir, "cost_pools"))
+
+
+# Independent DuckDB statements of the results, used by the tests.
+R = sql_rules
+CONFORM_ACTIVITY_SQL = R.conformed_activity()
+CONFORM_COST_POOLS_SQL = R.conformed_pools()
+CONFORM_ITEM_MASTER_SQL = (
+    f"SELECT DISTINCT {R.item_key('articulo')} AS articulo, true AS in_master FROM item_master_raw "
+    f"WHERE {R.item_key('articulo')} IS NOT NULL"
+)
+ITEM_MASTER_DEDUP_SQL = f"""
+WITH m AS (SELECT {R.item_key('articulo')} AS k, * EXCLUDE (articulo) FROM item_master_raw WHERE articulo IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY cod_cliente ASC NULLS LAST, m2 ASC NULLS LAST,
+        velocidad_linea ASC NULLS LAST, cliente COLLATE "C" ASC NULLS LAST, descripcion COLLATE "C" ASC NULLS LAST) AS rn,
+        count(*) OVER (PARTITION BY k) AS n_rows FROM m),
+c AS (SELECT k, count(*) > 1 AS conflicting FROM (SELECT DISTINCT k, cod_cliente, m2, velocidad_linea FROM m) GROUP BY k)
+SELECT o.k AS articulo, descripcion, cod_cliente, cliente, m2, velocidad_linea, n_rows, conflicting
+FROM o JOIN c USING (k) WHERE rn = 1"""
+ENRICH_FROM_MASTER_SQL = f"""
+WITH a AS ({R.conformed_activity()}), d AS ({ITEM_MASTER_DEDUP_SQL})
+SELECT a.*, d.cod_cliente AS master_cod_cliente, d.cliente AS master_cliente, d.m2 AS master_m2, d.velocidad_linea,
+       d.articulo IS NOT NULL AS in_master
+FROM a LEFT JOIN d ON a.articulo = d.articulo"""
+MASTER_COVERAGE_FLAG_SQL = f"""
+WITH a AS ({R.conformed_activity()}), k AS ({CONFORM_ITEM_MASTER_SQL})
+SELECT a.period, a.articulo, a.cod_cliente, k.articulo IS NOT NULL AS in_master FROM a LEFT JOIN k ON a.articulo = k.articulo"""
+MASTER_CUSTOMER_MISMATCH_SQL = f"""
+SELECT articulo, cod_cliente, master_cod_cliente, count(*) AS n_rows, count(DISTINCT period) AS n_periods
+FROM ({ENRICH_FROM_MASTER_SQL}) WHERE cod_cliente IS NOT NULL AND master_cod_cliente IS NOT NULL AND cod_cliente <> master_cod_cliente
+GROUP BY 1, 2, 3"""
+PAD_ITEM_KEYS_SQL = (
+    f"SELECT articulo_text, {R.item_key('articulo_text')} AS articulo FROM "
+    f"(SELECT articulo AS articulo_text FROM activity_rows UNION SELECT articulo FROM item_master_raw)"
+)
+PARSE_MONTH_TEXT_SQL = (
+    f"SELECT mes_text, {R.month_num('mes_text')} AS mes_num, {R.period('mes_text')} AS period FROM "
+    f"(SELECT mes AS mes_text FROM activity_rows UNION SELECT mes FROM cost_pools UNION SELECT mes FROM kpi_targets)"
+)
+DROP_TOTAL_ROWS_SQL = f"SELECT * FROM activity_rows WHERE NOT {R.is_total('articulo')}"
+ACTIVITY_DUPLICATE_ITEMS_SQL = f"""
+WITH a AS (SELECT {R.period('mes')} AS period, {R.item_key('articulo')} AS k, * FROM activity_rows WHERE NOT {R.is_total('articulo')})
+SELECT period, k AS articulo, cod_cliente, count(*) AS n_rows, count(DISTINCT mes) AS n_mes_labels,
+       count(DISTINCT (mes, articulo, descripcion, cod_cliente, cliente, m2, ingresos, cv_mod)) AS n_distinct
+FROM a WHERE period IS NOT NULL GROUP BY period, k, cod_cliente HAVING count(*) > 1"""
+ACTIVITY_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN {R.is_total('articulo')} THEN 'summary_row' WHEN {R.period('mes')} IS NULL THEN 'bad_month'
+                 WHEN cod_cliente IS NULL THEN 'no_customer' END AS reason FROM activity_rows)
+WHERE reason IS NOT NULL"""
+LABOUR_POOL_BY_PERIOD_SQL = (
+    f"SELECT period, max(cv_mod) AS labour, min(cv_mod) AS min_labour, count(DISTINCT cv_mod) AS n_values "
+    f"FROM ({R.conformed_activity()}) WHERE period IS NOT NULL GROUP BY period"
+)
+POOL_COVERAGE_SQL = f"""
+WITH a AS (SELECT period, count(*) AS n FROM ({R.conformed_activity()}) WHERE period IS NOT NULL GROUP BY period),
+p AS (SELECT {R.period('mes')} AS period, count(*) AS n FROM cost_pools WHERE {R.period('mes')} IS NOT NULL GROUP BY 1),
+j AS (SELECT coalesce(a.period, p.period) AS period, coalesce(p.n, 0) AS np, coalesce(a.n, 0) AS na
+      FROM a FULL JOIN p ON a.period = p.period)
+SELECT period, np AS n_pool_rows, na AS n_activity_rows,
+       CASE WHEN np = 0 THEN 'missing_pool' WHEN np > 1 THEN 'duplicate_pool' WHEN na = 0 THEN 'no_activity' ELSE 'ok' END AS status
+FROM j"""

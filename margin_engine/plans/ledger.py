@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margin_engine.functions.categories import classify_description
+from margin_engine.plans import sql_rules
 from margin_engine.functions.text import supplier_code
 from margin_engine.operators.cleaning import exclude_party, starts_with_any
 from margin_engine.sources.tables import read_table
@@ -175,3 +176,36 @@ def run_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(run_purchase_ledger(spark, data_dir))
+
+
+# Independent DuckDB statements of the results, used by the tests.
+PURCHASE_LEDGER_SQL = sql_rules.ledger_rows()
+LEDGER_BY_DOCUMENT_SQL = sql_rules.ledger_rows(keep_document=True)
+EXCLUDE_SUPPLIER_SQL = (
+    f"SELECT * FROM purchase_entries WHERE NOT coalesce({sql_rules.supplier_code('contacto')} = 30002, false)"
+)
+LEDGER_MONTHLY_COST_SQL = f"""
+SELECT date_trunc('month', fecha)::DATE AS period, CAST(month(fecha) AS INT) AS mes,
+       CAST(coalesce(-sum(CASE WHEN contains(upper(concepto), 'QUIMIC') THEN neto END), 0) AS DECIMAL(28,2)) AS cv_quimicos_compras,
+       CAST(-sum(neto) AS DECIMAL(28,2)) AS cv_total_compras, count(*) AS n_rows
+FROM ({sql_rules.ledger_rows()}) WHERE fecha IS NOT NULL GROUP BY 1, 2"""
+LEDGER_PREVIEW_SQL = f"""
+SELECT * FROM ({sql_rules.ledger_rows()})
+ORDER BY fecha ASC NULLS LAST, contacto COLLATE "C" ASC NULLS LAST, concepto COLLATE "C" ASC NULLS LAST, neto ASC NULLS LAST LIMIT 5"""
+LEDGER_PROFILE_SQL = f"""
+SELECT count(*) AS n_rows, count(DISTINCT contacto) AS n_suppliers, count(DISTINCT fecha) AS n_dates,
+       min(fecha) AS first_fecha, max(fecha) AS last_fecha, CAST(sum(neto) AS DECIMAL(28,2)) AS total_neto,
+       count(*) FILTER (WHERE contacto IS NULL) AS n_null_contacto
+FROM ({sql_rules.ledger_rows()})"""
+LEDGER_DROP_REASONS_SQL = f"""
+WITH x AS (
+  SELECT CASE WHEN cpte IS NULL THEN 'null_document'
+              WHEN NOT starts_with(cpte, 'FC') OR starts_with(cpte, 'PA') THEN 'not_invoice'
+              WHEN coalesce({sql_rules.supplier_code('contacto')} = 30002, false) THEN 'excluded_supplier'
+              WHEN fecha IS NULL AND contacto IS NULL AND concepto IS NULL AND neto IS NULL THEN 'blank' END AS reason,
+         fecha, contacto, concepto, neto
+  FROM purchase_entries),
+g AS (SELECT count(*) AS n FROM x WHERE reason IS NULL GROUP BY fecha, contacto, concepto, neto)
+SELECT reason, count(*) AS n_rows FROM x WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'kept', count(*) FROM g HAVING count(*) > 0
+UNION ALL SELECT 'duplicate', CAST(sum(n - 1) AS BIGINT) FROM g HAVING sum(n - 1) > 0"""

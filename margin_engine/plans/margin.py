@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margin_engine.operators.allocation import allocate, shares, with_totals
+from margin_engine.plans import sql_rules
 from margin_engine.plans.conform import conform_activity, conform_cost_pools, conform_item_master
 from margin_engine.sources.tables import read_table
 
@@ -209,3 +210,68 @@ def run_attach_period_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return attach_period_costs(*_inputs(spark, data_dir))
 
+
+
+# Independent DuckDB statements of the results, used by the tests.
+R = sql_rules
+ITEM_MARGIN_SQL = R.margin_rows()
+SORT_MARGIN_REPORT_SQL = f'SELECT * FROM ({ITEM_MARGIN_SQL}) ORDER BY period ASC NULLS LAST, cliente COLLATE "C" ASC NULLS LAST, articulo COLLATE "C" ASC NULLS LAST'
+ORPHAN_ITEMS_SQL = f"""
+SELECT articulo, count(*) AS n_rows, count(DISTINCT period) AS n_periods FROM ({ITEM_MARGIN_SQL}) m
+WHERE articulo IS NOT NULL AND articulo NOT IN (SELECT {R.item_key('articulo')} FROM item_master_raw WHERE articulo IS NOT NULL)
+GROUP BY articulo"""
+_SHARES = f"""
+WITH a AS ({R.conformed_activity()}), r AS (SELECT * FROM a WHERE period IS NOT NULL),
+pm AS (SELECT period, sum(m2) AS M, max(cv_mod) AS L FROM r GROUP BY period),
+pc AS (SELECT period, cod_cliente, sum(m2) AS C FROM r WHERE cod_cliente IS NOT NULL GROUP BY 1, 2),
+sh AS (SELECT r.*, pm.L,
+        CASE WHEN pm.M > 0 THEN CAST(r.m2 AS DOUBLE) / CAST(pm.M AS DOUBLE) END AS share_period,
+        CASE WHEN pc.C > 0 THEN CAST(r.m2 AS DOUBLE) / CAST(pc.C AS DOUBLE) END AS share_customer
+       FROM r JOIN pm USING (period) JOIN pc USING (period, cod_cliente))"""
+AREA_SHARES_SQL = _SHARES + " SELECT period, cod_cliente, articulo, m2, share_period, share_customer FROM sh"
+REVENUE_ALLOCATION_SQL = (
+    _SHARES + " SELECT period, cod_cliente, articulo, m2, ingresos, CAST(ingresos AS DOUBLE) * share_customer AS ingresos_item FROM sh"
+)
+POOL_ALLOCATION_SQL = _SHARES + f""", pools AS ({R.conformed_pools()})
+SELECT period, cod_cliente, articulo, m2, CAST(cv_pintura_mes AS DOUBLE) * share_period AS cv_pintura,
+       CAST(cv_quimicos_mes AS DOUBLE) * share_period AS cv_quimicos, CAST(L AS DOUBLE) * share_period AS cv_mod
+FROM sh LEFT JOIN pools USING (period)"""
+AREA_TOTALS_SQL = f"""
+WITH r AS (SELECT * FROM ({R.conformed_activity()}) WHERE period IS NOT NULL)
+SELECT 'period' AS level, period, CAST(NULL AS BIGINT) AS cod_cliente, sum(m2) AS m2_total, count(*) AS n_rows FROM r GROUP BY period
+UNION ALL
+SELECT 'customer', period, cod_cliente, sum(m2), count(*) FROM r WHERE cod_cliente IS NOT NULL GROUP BY period, cod_cliente"""
+ATTACH_PERIOD_COSTS_SQL = f"""
+SELECT a.period, a.articulo, a.cod_cliente, a.m2, p.cv_pintura_mes, p.cv_quimicos_mes
+FROM ({R.conformed_activity()}) a LEFT JOIN ({R.conformed_pools()}) p ON a.period = p.period WHERE a.period IS NOT NULL"""
+ALLOCATION_BALANCE_SQL = f"""
+WITH a AS ({R.conformed_activity()}), pm AS (SELECT period, sum(m2) AS m2_total, max(cv_mod) AS labour_pool FROM a
+  WHERE period IS NOT NULL GROUP BY period),
+m AS (SELECT period, sum(m2) AS m2_allocated, sum(cv_pintura) AS paint_allocated, sum(cv_quimicos) AS chem_allocated,
+      sum(cv_mod) AS labour_allocated FROM ({ITEM_MARGIN_SQL}) GROUP BY period),
+p AS ({R.conformed_pools()})
+SELECT m.period, CAST(pm.m2_total AS DECIMAL(28,4)) AS m2_total, CAST(m.m2_allocated AS DECIMAL(28,4)) AS m2_allocated,
+       p.cv_pintura_mes AS paint_pool, m.paint_allocated, p.cv_quimicos_mes AS chem_pool, m.chem_allocated,
+       pm.labour_pool, m.labour_allocated
+FROM m JOIN pm USING (period) LEFT JOIN p USING (period)"""
+_SPEND_POOLS = (
+    "SELECT CAST(MES || '-01' AS DATE) AS period, TOTAL_PINTURA AS cv_pintura_mes, TOTAL_QUIMICOS AS cv_quimicos_mes "
+    "FROM ({}) WHERE MES IS NOT NULL"
+)
+_LEDGER_POOLS = (
+    "SELECT coalesce(p.period, l.period) AS period, p.cv_pintura_mes, l.cv_quimicos_compras AS cv_quimicos_mes "
+    "FROM ({}) p FULL JOIN ({}) l ON p.period = l.period"
+)
+
+
+def _late_sql():
+    from margin_engine.plans.ledger import LEDGER_MONTHLY_COST_SQL
+    from margin_engine.plans.spend import MONTHLY_SPEND_SQL
+
+    return (
+        R.margin_rows(_SPEND_POOLS.format(MONTHLY_SPEND_SQL)),
+        R.margin_rows(_LEDGER_POOLS.format(R.conformed_pools(), LEDGER_MONTHLY_COST_SQL)),
+    )
+
+
+SPEND_TO_MARGIN_SQL, MARGIN_WITH_LEDGER_CHEMICALS_SQL = _late_sql()
