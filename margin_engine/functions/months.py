@@ -10,54 +10,62 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from margin_engine.functions.text import WS
+
 # Spanish month abbreviations, in calendar order (ene = January ... dic = December).
 SPANISH_MONTHS = ["ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic"]
 
-_ISO = r"^([0-9]{4})-(0[1-9]|1[0-2])$"          # YYYY-MM
-_MONTH_FIRST = r"^(0[1-9]|1[0-2])-([0-9]{4})$"  # MM-YYYY
-_NAMED_YEAR = r"-([0-9]{2}|[0-9]{4})$"          # name ending in -YY or -YYYY
-
-
-def _norm(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+_NAMES = "|".join(SPANISH_MONTHS)
+# One pass over the label, white space at both ends allowed: YYYY-MM, MM-YYYY,
+# or a Spanish month name ending in -YY / -YYYY. The last alternative matches
+# anything else, so the replacement always yields "<year>|<month>" with
+# empty parts when the label is not a valid month.
+_LABEL = (
+    rf"^{WS}*(?:((?!0000)[0-9]{{4}})-(0[1-9]|1[0-2])|(0[1-9]|1[0-2])-((?!0000)[0-9]{{4}})"
+    rf"|({_NAMES})(?s:.*)-(?:([0-9]{{2}})|((?!0000)[0-9]{{4}}))){WS}*$|^(?s:.*)$"
+)
+# "<four-digit year>|<two-digit year>|<month number or name>"
+_LABEL_PARTS = "$1$4$7|$6|$2$3$5"
+_MONTH_FIRST_ONLY = rf"^{WS}*(?:[0-9]{{4}}-(0[1-9]|1[0-2])|(0[1-9]|1[0-2])-[0-9]{{4}}){WS}*$|^(?s:.*)$"
 
 
 def _month_map() -> Column:
     return F.create_map(*[x for i, m in enumerate(SPANISH_MONTHS, 1) for x in (F.lit(m), F.lit(i))])
 
 
-def _named_month(s: Column) -> Column:
-    return F.try_element_at(_month_map(), F.substring(s, 1, 3))
+def _lower(c: Column | str) -> Column:
+    return F.lower(F.col(c) if isinstance(c, str) else c)
 
 
-def month_number(c: Column | str) -> Column:
-    """Month 1-12 of a label; a Spanish month name needs no year ('marzo' -> 3)."""
-    s = _norm(c)
-    numeric = F.coalesce(
-        F.when(s.rlike(_ISO), F.regexp_extract(s, _ISO, 2)),
-        F.when(s.rlike(_MONTH_FIRST), F.regexp_extract(s, _MONTH_FIRST, 1)),
-    ).cast("int")
-    return F.coalesce(_named_month(s), numeric)
+def _named_month(text: Column) -> Column:
+    return F.try_element_at(_month_map(), text)
 
 
 def parse_period(c: Column | str) -> Column:
-    """First day of the labelled month, or NULL when the label has no valid month and year."""
-    s = _norm(c)
-    named_year = F.regexp_extract(s, _NAMED_YEAR, 1)
-    year = F.coalesce(
-        F.when(s.rlike(_ISO), F.regexp_extract(s, _ISO, 1).cast("int")),
-        F.when(s.rlike(_MONTH_FIRST), F.regexp_extract(s, _MONTH_FIRST, 2).cast("int")),
-        F.when(_named_month(s).isNotNull() & (named_year != ""),
-               F.when(F.length(named_year) == 2, named_year.cast("int") + 2000)
-               .otherwise(named_year.cast("int"))),
-    )
-    month = F.coalesce(
-        F.when(s.rlike(_ISO), F.regexp_extract(s, _ISO, 2).cast("int")),
-        F.when(s.rlike(_MONTH_FIRST), F.regexp_extract(s, _MONTH_FIRST, 1).cast("int")),
-        F.when(named_year != "", _named_month(s)),
-    )
-    return F.when(year.isNotNull() & month.isNotNull() & (year >= 1), F.make_date(year, month, F.lit(1)))
+    """First day of the labelled month, or NULL when the label has no valid month and year.
+
+    The label is trimmed and lower-cased; 'YYYY-MM' and 'MM-YYYY' need a
+    month 01-12; a name needs its first three letters to be a Spanish month
+    and an ending '-YY' (year 2000 + YY) or '-YYYY'.
+    """
+    parts = F.split(F.regexp_replace(_lower(c), _LABEL, _LABEL_PARTS), r"\|", 3)
+    y4, y2, month_text = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    year = F.when(y4 != "", y4.cast("int")).when(y2 != "", y2.cast("int") + 2000)
+    month = F.coalesce(_named_month(month_text), F.when(month_text != "", month_text.cast("int")))
+    return F.make_date(year, month, F.lit(1))
+
+
+def is_period_label(c: Column | str) -> Column:
+    """True when ``parse_period`` gives a period: one regex pass, cheap enough for a filter."""
+    return F.regexp_replace(_lower(c), _LABEL, "$2$3$5") != ""
+
+
+def month_number(c: Column | str) -> Column:
+    """Month 1-12 of a label; a Spanish month name needs no year ('marzo' -> 3)."""
+    s = _lower(c)
+    numeric = F.regexp_replace(s, _MONTH_FIRST_ONLY, "$1$2")
+    named = _named_month(F.substring(F.regexp_replace(s, rf"^{WS}+", ""), 1, 3))
+    return F.coalesce(named, F.when(numeric != "", numeric.cast("int")))
 
 
 def period_label(c: Column | str) -> Column:

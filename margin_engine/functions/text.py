@@ -11,8 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's str.strip(): Unicode white space at both ends, tabs included.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White space as Python's str.strip() removes it: ASCII spaces, tabs and line
+# breaks, the information separators and the Unicode space characters.
+WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# The same characters listed for trimming without a regex.
+WS_CHARS = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A plain decimal numeral: optional sign, digits, at most one point, at least one digit.
 _PLAIN_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
@@ -26,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove white space (spaces, tabs, newlines, Unicode spaces) at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -70,7 +77,8 @@ def item_key(c: Column | str, width: int = 6) -> Column:
     ('371' -> '000371', '-12' -> '-00012'); longer keys stay as they are and
     NULL stays NULL.
     """
-    s = F.regexp_replace(strip_ws(c), r"\.0$", "")
+    t = strip_ws(c)
+    s = F.when(t.endswith(".0"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t)
     signed = s.startswith("-") | s.startswith("+")
     padded = F.when(
         signed, F.concat(F.substring(s, 1, 1), F.lpad(F.substring(s, 2, 1 << 30), width - 1, "0"))

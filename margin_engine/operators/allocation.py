@@ -6,17 +6,20 @@ Two denominators drive everything:
 Shares are m2/M and m2/C, NULL unless the denominator is above 0.
 
 Totals are computed as aggregates and joined back, never as a window over
-the period: a window would send a whole month (or a very large customer's
-month) to one task, while an aggregate combines partially before the
-shuffle. The per-period side is bounded by the number of distinct months
-and is broadcast; the per-customer side is joined by key, and adaptive
-execution turns that join into a broadcast at run time when the aggregate
-turns out small, or splits a skewed customer-month when it does not.
+the activity rows: such a window would send a whole month (or a very large
+customer's month) to one task, while an aggregate combines partially before
+the shuffle. The monthly pools are bounded by the number of months and are
+broadcast; the (period, customer) totals are joined by key, and adaptive
+execution turns that join into a broadcast at run time when they turn out
+small, or splits a skewed customer-month when they do not.
+
+The operators take conformed activity rows that all have a period
+(``conform_activity(..., dated_only=True)``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,9 +28,26 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double"))
 
 
+def group_totals(rows: DataFrame) -> DataFrame:
+    """One row per (period, customer) with C, and the period's M and L.
+
+    The rows are aggregated once by (period, customer), rows without a
+    customer forming their own group. The period totals are a window over
+    that aggregate, which holds one row per customer and month, not the
+    activity rows, so no task ever holds a whole month of activity.
+    """
+    g = rows.groupBy("period", "cod_cliente").agg(F.sum("m2").alias("C"), F.max("cv_mod").alias("Lc"))
+    w = Window.partitionBy("period")
+    return g.select(
+        "period", "cod_cliente", "C",
+        F.sum("C").over(w).cast("decimal(28,4)").alias("M"),
+        F.max("Lc").over(w).alias("L"),
+    )
+
+
 def period_totals(rows: DataFrame) -> DataFrame:
     """Per period: M (area over all rows) and L (largest non-null labour pool)."""
-    return rows.groupBy("period").agg(F.sum("m2").alias("M"), F.max("cv_mod").alias("L"))
+    return rows.groupBy("period").agg(F.sum("m2").cast("decimal(28,4)").alias("M"), F.max("cv_mod").alias("L"))
 
 
 def customer_totals(rows: DataFrame) -> DataFrame:
@@ -41,7 +61,7 @@ def customer_totals(rows: DataFrame) -> DataFrame:
 
 def area_totals(activity_conf: DataFrame) -> DataFrame:
     """Denominators of the allocation as rows of level 'period' and 'customer'."""
-    rows = activity_conf.filter(F.col("period").isNotNull())
+    rows = activity_conf
     per_period = rows.groupBy("period").agg(F.sum("m2").alias("m2_total"), F.count(F.lit(1)).alias("n_rows"))
     per_customer = (
         rows.filter(F.col("cod_cliente").isNotNull())
@@ -54,16 +74,21 @@ def area_totals(activity_conf: DataFrame) -> DataFrame:
 
 
 def with_totals(activity_conf: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
-    """Rows with a period and a customer, carrying M, L and C (and any extra
-    monthly columns of ``monthly``, joined by period)."""
-    rows = activity_conf.filter(F.col("period").isNotNull())
-    per_period = period_totals(rows)
+    """Rows with a customer, carrying M, L and C (and any extra monthly
+    columns of ``monthly``, joined by period).
+
+    The big side is joined once, to the (period, customer) totals; the
+    join is NULL-safe on the customer so that no NULL filter is pushed
+    into the aggregate, and rows without a customer are dropped after it.
+    """
+    t = group_totals(activity_conf)
     if monthly is not None:
-        per_period = per_period.join(monthly, "period", "left")
-    kept = rows.filter(F.col("cod_cliente").isNotNull())
-    return kept.join(F.broadcast(per_period), "period", "left").join(
-        customer_totals(rows), ["period", "cod_cliente"], "left"
-    )
+        t = t.join(F.broadcast(monthly), "period", "left")
+    t = t.withColumnRenamed("period", "_p").withColumnRenamed("cod_cliente", "_c")
+    joined = activity_conf.join(
+        t, (activity_conf["period"] == t["_p"]) & activity_conf["cod_cliente"].eqNullSafe(t["_c"]), "left"
+    ).drop("_p", "_c")
+    return joined.filter(F.col("cod_cliente").isNotNull())
 
 
 def shares(df: DataFrame) -> DataFrame:
@@ -97,7 +122,6 @@ def attach_period_costs(activity_conf: DataFrame, pools_conf: DataFrame) -> Data
     """
     p = pools_conf.select("period", "cv_pintura_mes", "cv_quimicos_mes")
     return (
-        activity_conf.filter(F.col("period").isNotNull())
-        .select("period", "articulo", "cod_cliente", "m2")
+        activity_conf.select("period", "articulo", "cod_cliente", "m2")
         .join(F.broadcast(p), "period", "left")
     )

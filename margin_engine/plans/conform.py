@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margin_engine.functions.months import month_number, parse_period
+from margin_engine.functions.months import is_period_label, month_number, parse_period
 from margin_engine.functions.text import item_key
 from margin_engine.operators.cleaning import drop_total_rows
 from margin_engine.plans import sql_rules
@@ -19,13 +19,18 @@ from margin_engine.sources.tables import read_table
 ACTIVITY_COLUMNS = ["period", "mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
 
 
-def conform_activity(activity: DataFrame, keep_raw: bool = False) -> DataFrame:
+def conform_activity(activity: DataFrame, keep_raw: bool = False, dated_only: bool = False) -> DataFrame:
     """Activity rows with ``period``, month number ``mes`` and item key ``articulo``.
 
     Summary rows are dropped; rows with an unreadable month keep a NULL
-    period. ``keep_raw`` adds the original ``mes_text`` and ``articulo_text``.
+    period, or are dropped with ``dated_only``. That filter tests the label
+    with one regex pass before the projection, instead of a pushed-down
+    ``period IS NOT NULL`` that would re-evaluate the whole parse in the scan.
+    ``keep_raw`` adds the original ``mes_text`` and ``articulo_text``.
     """
     df = drop_total_rows(activity)
+    if dated_only:
+        df = df.filter(is_period_label(F.col("mes")))
     period = parse_period(F.col("mes"))
     cols = [
         period.alias("period"),
@@ -152,7 +157,7 @@ def activity_duplicate_items(activity: DataFrame) -> DataFrame:
     Exact repeats are first collapsed with their count, so a key repeated
     many times shuffles one row per task before the final grouping.
     """
-    conf = conform_activity(activity, keep_raw=True).filter(F.col("period").isNotNull())
+    conf = conform_activity(activity, keep_raw=True, dated_only=True)
     raw_cols = ["mes_text", "articulo_text", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
     exact = conf.groupBy("period", "articulo", *raw_cols).agg(F.count(F.lit(1)).alias("n"))
     return (
@@ -182,8 +187,7 @@ def quarantine(activity: DataFrame) -> DataFrame:
 def labour_pool_by_period(activity_conf: DataFrame) -> DataFrame:
     """The month's labour pool, repeated on every row, as one value per period."""
     return (
-        activity_conf.filter(F.col("period").isNotNull())
-        .groupBy("period")
+        activity_conf.groupBy("period")
         .agg(
             F.max("cv_mod").alias("labour"),
             F.min("cv_mod").alias("min_labour"),
@@ -194,7 +198,7 @@ def labour_pool_by_period(activity_conf: DataFrame) -> DataFrame:
 
 def pool_coverage(activity_conf: DataFrame, pools: DataFrame) -> DataFrame:
     """Months whose pools are missing, delivered twice, or have no activity."""
-    a = activity_conf.filter(F.col("period").isNotNull()).groupBy("period").agg(F.count(F.lit(1)).alias("n_activity_rows"))
+    a = activity_conf.groupBy("period").agg(F.count(F.lit(1)).alias("n_activity_rows"))
     p = (
         pools.select(parse_period(F.col("mes")).alias("period"))
         .filter(F.col("period").isNotNull())
@@ -269,11 +273,14 @@ def run_activity_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_labour_pool_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labour_pool_by_period(run_conform_activity(spark, data_dir))
+    return labour_pool_by_period(conform_activity(read_table(spark, data_dir, "activity_rows"), dated_only=True))
 
 
 def run_pool_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pool_coverage(run_conform_activity(spark, data_dir), read_table(spark, data_dir, "cost_pools"))
+    return pool_coverage(
+        conform_activity(read_table(spark, data_dir, "activity_rows"), dated_only=True),
+        read_table(spark, data_dir, "cost_pools"),
+    )
 
 
 # Independent DuckDB statements of the results, used by the tests.

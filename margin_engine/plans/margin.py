@@ -84,7 +84,7 @@ def zero_area_counts(activity_conf: DataFrame) -> DataFrame:
 
 def allocation_balance(activity_conf: DataFrame, pools: DataFrame) -> DataFrame:
     """Per period, each pool against the amount that reached items."""
-    rows = activity_conf.filter(F.col("period").isNotNull())
+    rows = activity_conf
     per_period = rows.groupBy("period").agg(F.sum("m2").alias("m2_total"), F.max("cv_mod").alias("labour_pool"))
     margin = item_margin(activity_conf, pools)
     reached = margin.groupBy("period").agg(
@@ -135,7 +135,7 @@ def ledger_chemical_pools(pools_conf: DataFrame, ledger_cost: DataFrame) -> Data
 
 def _inputs(spark: SparkSession, data_dir: str):
     return (
-        conform_activity(read_table(spark, data_dir, "activity_rows")),
+        conform_activity(read_table(spark, data_dir, "activity_rows"), dated_only=True),
         conform_cost_pools(read_table(spark, data_dir, "cost_pools")),
     )
 
@@ -155,7 +155,7 @@ def run_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_zero_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zero_area_counts(conform_activity(read_table(spark, data_dir, "activity_rows")))
+    return zero_area_counts(conform_activity(read_table(spark, data_dir, "activity_rows"), dated_only=True))
 
 
 def run_allocation_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def run_spend_to_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     from margin_engine.plans.spend import monthly_spend
 
     spend = monthly_spend(read_table(spark, data_dir, "supplier_doc_lines"))
-    activity = conform_activity(read_table(spark, data_dir, "activity_rows"))
+    activity = conform_activity(read_table(spark, data_dir, "activity_rows"), dated_only=True)
     return item_margin(activity, spend_pools(spend))
 
 
@@ -181,17 +181,17 @@ def run_margin_with_ledger_chemicals(spark: SparkSession, data_dir: str) -> Data
 def run_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from margin_engine.operators.allocation import area_totals
 
-    return area_totals(conform_activity(read_table(spark, data_dir, "activity_rows")))
+    return area_totals(conform_activity(read_table(spark, data_dir, "activity_rows"), dated_only=True))
 
 
 def run_area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     from margin_engine.operators.allocation import area_shares
 
-    return area_shares(conform_activity(read_table(spark, data_dir, "activity_rows")))
+    return area_shares(conform_activity(read_table(spark, data_dir, "activity_rows"), dated_only=True))
 
 
 def run_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = shares(with_totals(conform_activity(read_table(spark, data_dir, "activity_rows"))))
+    df = shares(with_totals(conform_activity(read_table(spark, data_dir, "activity_rows"), dated_only=True)))
     return df.select(
         "period", "cod_cliente", "articulo", "m2", "ingresos",
         (F.col("ingresos").cast("double") * F.col("share_customer")).alias("ingresos_item"),

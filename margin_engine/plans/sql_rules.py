@@ -46,10 +46,10 @@ def period(x: str) -> str:
     named = f"list_position({MONTHS}, substr({s}, 1, 3))"
     return (
         f"(CASE WHEN regexp_matches({s}, '^[0-9]{{4}}-(0[1-9]|1[0-2])$') "
-        f"THEN make_date(CAST(substr({s}, 1, 4) AS INT), CAST(substr({s}, 6, 2) AS INT), 1) "
+        f"AND CAST(substr({s}, 1, 4) AS INT) >= 1 THEN make_date(CAST(substr({s}, 1, 4) AS INT), CAST(substr({s}, 6, 2) AS INT), 1) "
         f"WHEN regexp_matches({s}, '^(0[1-9]|1[0-2])-[0-9]{{4}}$') "
-        f"THEN make_date(CAST(substr({s}, 4, 4) AS INT), CAST(substr({s}, 1, 2) AS INT), 1) "
-        f"WHEN {named} > 0 AND regexp_matches({s}, '-[0-9]{{4}}$') "
+        f"AND CAST(substr({s}, 4, 4) AS INT) >= 1 THEN make_date(CAST(substr({s}, 4, 4) AS INT), CAST(substr({s}, 1, 2) AS INT), 1) "
+        f"WHEN {named} > 0 AND regexp_matches({s}, '-[0-9]{{4}}$') AND CAST(right({s}, 4) AS INT) >= 1 "
         f"THEN make_date(CAST(right({s}, 4) AS INT), {named}, 1) "
         f"WHEN {named} > 0 AND regexp_matches({s}, '-[0-9]{{2}}$') "
         f"THEN make_date(2000 + CAST(right({s}, 2) AS INT), {named}, 1) END)"

@@ -232,7 +232,7 @@ def run_workbooks_to_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     from margin_engine.plans.margin import item_margin
 
     activity = consolidate_activity(_cells(spark, data_dir)).select(*ACTIVITY_COLUMNS)
-    return item_margin(conform_activity(activity), conform_cost_pools(read_table(spark, data_dir, "cost_pools")))
+    return item_margin(conform_activity(activity, dated_only=True), conform_cost_pools(read_table(spark, data_dir, "cost_pools")))
 
 
 def run_summary(cells: DataFrame, activity_conf: DataFrame, margin: DataFrame) -> DataFrame:
