@@ -88,33 +88,60 @@ def sheet_table(cells: DataFrame, sheet: str, names: list[str], header_rows: Dat
     )
 
 
-def file_status(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Per listed file whether it can be consolidated, with the first failing reason.
-
-    A file fails when it cannot be decoded, lacks either sheet, or lacks a
-    required header (surface headers in row 0, statement headers in the
-    row found by the marker). A failure skips only that file.
+def _names_map(pairs_col: str):
+    """map<col, name> from a collected list of (name, col) structs, first column per name."""
+    return F.map_from_entries(F.transform(F.col(pairs_col), lambda x: F.struct(x["col"], x["name"])))
+
+
+def workbook_catalog(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per listed file: whether it can be consolidated, why not, the
+    statement header row, and for each sheet a map from column position to
+    required header name.
+
+    Two passes over the cells: one aggregate per file for the decode error,
+    the sheets present and the statement header row; and one over the cells
+    that look like a required header, joined to those header rows. A file
+    fails when it cannot be decoded, lacks either sheet, or lacks a required
+    header (surface headers in row 0, statement headers in the row found by
+    the marker text); a failure skips only that file.
     """
-    flags = cells.join(files.select("file"), "file", "left_semi").groupBy("file").agg(
+    listed = cells.join(files.select("file"), "file", "left_semi")
+    marker = F.upper(F.col("value")).contains(HEADER_MARKER)
+    flags = listed.groupBy("file").agg(
         F.max(F.when(F.col("sheet").isNull() & (F.col("kind") == "error"), F.col("value"))).alias("decode_error"),
         F.max((F.col("sheet") == SURFACE_SHEET).cast("int")).alias("has_surface"),
         F.max((F.col("sheet") == STATEMENT_SHEET).cast("int")).alias("has_statement"),
+        F.coalesce(F.min(F.when((F.col("sheet") == STATEMENT_SHEET) & marker, F.col("row"))), F.lit(0))
+        .cast("int").alias("header_row"),
     )
-    surf = header_positions(cells, SURFACE_SHEET, SURFACE_COLUMNS).groupBy("file").agg(
-        F.collect_set("name").alias("surface_headers")
+    names = sorted(set(SURFACE_COLUMNS) | set(STATEMENT_COLUMNS))
+    header_like = (
+        listed.filter(F.col("sheet").isin(SURFACE_SHEET, STATEMENT_SHEET))
+        .select("file", "sheet", "row", "col", strip_ws(F.col("value")).alias("name"))
+        .filter(F.col("name").isin(names))
     )
-    stat = header_positions(cells, STATEMENT_SHEET, STATEMENT_COLUMNS, header_row(cells)).groupBy("file").agg(
-        F.collect_set("name").alias("statement_headers")
+    in_header = F.when(F.col("sheet") == SURFACE_SHEET, F.col("row") == 0).otherwise(F.col("row") == F.col("header_row"))
+    found = (
+        header_like.join(flags.select("file", "header_row"), "file")
+        .filter(in_header)
+        .filter(F.when(F.col("sheet") == SURFACE_SHEET, F.col("name").isin(SURFACE_COLUMNS))
+                .otherwise(F.col("name").isin(STATEMENT_COLUMNS)))
+        .groupBy("file", "sheet", "name").agg(F.min("col").alias("col"))
+        .groupBy("file").agg(
+            F.collect_list(F.when(F.col("sheet") == SURFACE_SHEET, F.struct("name", "col"))).alias("surface_pairs"),
+            F.collect_list(F.when(F.col("sheet") == STATEMENT_SHEET, F.struct("name", "col"))).alias("statement_pairs"),
+        )
     )
+    j = files.join(flags, "file", "left").join(found, "file", "left")
+    empty = F.array().cast("array<struct<name:string,col:int>>")
+    j = j.withColumns({"surface_pairs": F.coalesce("surface_pairs", empty),
+                       "statement_pairs": F.coalesce("statement_pairs", empty)})
 
-    def missing(col: str, required: list[str]):
-        return F.array_join(
-            F.array_except(F.array(*[F.lit(n) for n in required]), F.coalesce(F.col(col), F.array().cast("array<string>"))),
-            ", ",
-        )
+    def missing(pairs: str, required: list[str]):
+        have = F.transform(F.col(pairs), lambda x: x["name"])
+        return F.array_join(F.array_except(F.array(*[F.lit(n) for n in required]), have), ", ")
 
-    j = files.select("file").join(flags, "file", "left").join(surf, "file", "left").join(stat, "file", "left")
-    ms, mt = missing("surface_headers", SURFACE_COLUMNS), missing("statement_headers", STATEMENT_COLUMNS)
+    ms, mt = missing("surface_pairs", SURFACE_COLUMNS), missing("statement_pairs", STATEMENT_COLUMNS)
     reason = (
         F.when(F.col("decode_error").isNotNull(), F.concat(F.lit("unreadable: "), F.col("decode_error")))
         .when(F.coalesce(F.col("has_surface"), F.lit(0)) == 0, F.lit(f"missing sheet {SURFACE_SHEET}"))
@@ -122,4 +149,32 @@ def file_status(cells: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.coalesce(F.col("has_statement"), F.lit(0)) == 0, F.lit(f"missing sheet {STATEMENT_SHEET}"))
         .when(mt != "", F.concat(F.lit(f"missing columns in {STATEMENT_SHEET}: "), mt))
     )
-    return j.select("file", reason.isNull().alias("ok"), reason.alias("reason"))
+    return j.select(
+        *[c for c in files.columns],
+        reason.isNull().alias("ok"),
+        reason.alias("reason"),
+        F.coalesce("header_row", F.lit(0)).alias("header_row"),
+        _names_map("surface_pairs").alias("surface_names"),
+        _names_map("statement_pairs").alias("statement_names"),
+    )
+
+
+def named_rows(cells: DataFrame, catalog: DataFrame, sheet: str, names: list[str], positions: list[int] = ()) -> DataFrame:
+    """Rows of one sheet of the catalogued files as named text columns.
+
+    Each cell gets its column's header name from the file's map; cells at or
+    above the header row get none. Besides the named columns, ``positions``
+    adds the raw value at those column positions (``c<N>``). One row per
+    (file, row) holding any cell of the sheet.
+    """
+    names_col = "surface_names" if sheet == SURFACE_SHEET else "statement_names"
+    hdr = F.lit(0) if sheet == SURFACE_SHEET else F.col("header_row")
+    c = cells.filter(F.col("sheet") == sheet).select("file", "row", "col", "value").join(
+        catalog.select("file", "header_row", names_col), "file"
+    )
+    c = c.withColumn("name", F.when(F.col("row") > hdr, F.element_at(F.col(names_col), F.col("col"))))
+    return c.groupBy("file", "row").agg(
+        *[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in names],
+        *[F.max(F.when(F.col("col") == p, F.col("value"))).alias(f"c{p}") for p in positions],
+        F.max((F.col("row") > hdr).cast("int")).alias("below_header"),
+    )

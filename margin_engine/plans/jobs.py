@@ -19,7 +19,7 @@ from margin_engine.plans.conform import conform_activity, conform_cost_pools, co
 from margin_engine.plans.ledger import purchase_ledger
 from margin_engine.plans.margin import MARGIN_COLUMNS, item_margin, orphan_items, sort_report, zero_area_counts
 from margin_engine.plans.spend import monthly_spend
-from margin_engine.plans.workbooks import ACTIVITY_COLUMNS, consolidate_activity, workbook_status
+from margin_engine.plans.workbooks import ACTIVITY_COLUMNS, catalog, consolidate_activity, workbook_status
 from margin_engine.session import run_dir
 from margin_engine.sources.csv import read_csv, read_regional_csv, write_csv, write_regional_csv
 from margin_engine.sources.tables import ACTIVITY_ROWS, ITEM_MASTER_RAW, read_table, write_table
@@ -73,9 +73,10 @@ def spend_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
 def consolidate_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Consolidate the workbooks; write the activity as regional CSV and the file status beside it."""
     cells = read_table(spark, input_dir, "workbook_cells")
-    activity = consolidate_activity(cells)
+    cat = catalog(cells)
+    activity = consolidate_activity(cells, cat)
     write_regional_csv(activity.select(*ACTIVITY_COLUMNS), os.path.join(output_dir, "activity"))
-    write_table(workbook_status(cells), os.path.join(output_dir, "workbook_status"))
+    write_table(workbook_status(cells, cat), os.path.join(output_dir, "workbook_status"))
     return activity
 
 

@@ -137,3 +137,83 @@ def spend_lines() -> str:
         f"{category('descripcion')} AS category FROM supplier_doc_lines "
         f"WHERE starts_with(cpte, 'FC-') OR starts_with(cpte, 'CC-')"
     )
+
+
+def integer_text(x: str) -> str:
+    return f"coalesce(CAST(CAST(trunc({plain_number(x)}) AS BIGINT) AS VARCHAR), '0')"
+
+
+def code_text(x: str) -> str:
+    return f"regexp_replace({x}, '\\.0$', '')"
+
+
+def code_long(x: str) -> str:
+    return f"(CASE WHEN regexp_matches({x}, '^[+-]?[0-9]+$') THEN TRY_CAST({x} AS BIGINT) END)"
+
+
+def blank_null(x: str) -> str:
+    return f"(CASE WHEN {strip(x)} <> '' THEN {x} END)"
+
+
+def num0(x: str) -> str:
+    return f"coalesce({plain_number(x)}, 0)"
+
+
+WORKBOOK_CTES = f"""
+f AS (SELECT DISTINCT file, regexp_extract(file, '([^/]*)$', 1) AS base_name FROM workbook_cells),
+files AS (
+  SELECT file, base_name,
+         CASE WHEN regexp_extract(base_name, '([0-9]{{2}}-[0-9]{{4}})', 1) <> ''
+              THEN regexp_extract(base_name, '([0-9]{{2}}-[0-9]{{4}})', 1) ELSE 'Desconocido' END AS mes
+  FROM f WHERE regexp_full_match(base_name, '(?s)ER_.*-.*_SUPERFICIE\\.XLS.*')),
+hdr AS (
+  SELECT file, CAST(coalesce(min(row) FILTER (WHERE contains(upper(value), 'MALBEC')), 0) AS INT) AS header_row
+  FROM workbook_cells WHERE sheet = 'ESTADO_DE_RESULTADO' GROUP BY file),
+flags AS (
+  SELECT file, max(CASE WHEN sheet IS NULL AND kind = 'error' THEN value END) AS decode_error,
+         coalesce(bool_or(sheet = 'SUP_PINTADA'), false) AS has_s,
+         coalesce(bool_or(sheet = 'ESTADO_DE_RESULTADO'), false) AS has_t
+  FROM workbook_cells GROUP BY file),
+sh AS (
+  SELECT file, {strip('value')} AS name, min(col) AS col FROM workbook_cells
+  WHERE sheet = 'SUP_PINTADA' AND row = 0
+    AND {strip('value')} IN ('ARTICULO', 'DESCRIPCIÓN', 'CLIENTE', 'NOMBRE', 'TOTAL SUP.')
+  GROUP BY 1, 2),
+th AS (
+  SELECT c.file, {strip('c.value')} AS name, min(c.col) AS col FROM workbook_cells c JOIN hdr USING (file)
+  WHERE c.sheet = 'ESTADO_DE_RESULTADO' AND c.row = hdr.header_row AND {strip('c.value')} IN ('CLIENTE', 'MALBEC', 'NETO')
+  GROUP BY 1, 2),
+ok AS (
+  SELECT files.* FROM files JOIN flags USING (file)
+  WHERE decode_error IS NULL AND has_s AND has_t
+    AND (SELECT count(*) FROM sh WHERE sh.file = files.file) = 5
+    AND (SELECT count(*) FROM th WHERE th.file = files.file) = 3),
+srows AS (
+  SELECT c.file, c.row,
+         max(CASE WHEN sh.name = 'ARTICULO' THEN c.value END) AS articulo,
+         max(CASE WHEN sh.name = 'DESCRIPCIÓN' THEN c.value END) AS descripcion,
+         max(CASE WHEN sh.name = 'CLIENTE' THEN c.value END) AS cliente,
+         max(CASE WHEN sh.name = 'NOMBRE' THEN c.value END) AS nombre,
+         max(CASE WHEN sh.name = 'TOTAL SUP.' THEN c.value END) AS total_sup
+  FROM workbook_cells c JOIN ok USING (file) LEFT JOIN sh ON sh.file = c.file AND sh.col = c.col
+  WHERE c.sheet = 'SUP_PINTADA' AND c.row > 0 GROUP BY c.file, c.row),
+trows AS (
+  SELECT c.file, c.row,
+         max(CASE WHEN th.name = 'CLIENTE' AND c.row > hdr.header_row THEN c.value END) AS cliente,
+         max(CASE WHEN th.name = 'MALBEC' AND c.row > hdr.header_row THEN c.value END) AS malbec,
+         max(CASE WHEN th.name = 'NETO' AND c.row > hdr.header_row THEN c.value END) AS neto
+  FROM workbook_cells c JOIN ok USING (file) JOIN hdr USING (file) LEFT JOIN th ON th.file = c.file AND th.col = c.col
+  WHERE c.sheet = 'ESTADO_DE_RESULTADO' GROUP BY c.file, c.row),
+rev AS (
+  SELECT file, {code_text('cliente')} AS code,
+         CAST(round_even(sum({num0('malbec')} + {num0('neto')}), 2) AS DECIMAL(28,2)) AS revenue
+  FROM trows WHERE cliente IS NOT NULL AND {strip('cliente')} <> '' GROUP BY 1, 2),
+modrow AS (
+  SELECT c.file, min(c.row) AS r, count(*) AS n FROM workbook_cells c JOIN ok USING (file)
+  WHERE c.sheet = 'ESTADO_DE_RESULTADO' AND c.col = 0 AND upper({strip('c.value')}) = 'MOD' GROUP BY c.file),
+lab AS (
+  SELECT ok.file, CAST(round_even(coalesce(sum({num0('c.value')}), 0), 2) AS DECIMAL(28,2)) AS labour,
+         coalesce(max(m.n), 0) AS mod_rows
+  FROM ok LEFT JOIN modrow m USING (file)
+  LEFT JOIN workbook_cells c ON c.file = m.file AND c.row = m.r AND c.sheet = 'ESTADO_DE_RESULTADO' AND c.col IN (2, 3)
+  GROUP BY ok.file)"""

@@ -19,12 +19,14 @@ from margin_engine.operators.cells import (
     STATEMENT_SHEET,
     SURFACE_COLUMNS,
     SURFACE_SHEET,
-    file_status,
     header_row,
+    named_rows,
     scan_workbook_files,
-    sheet_table,
+    workbook_catalog,
     workbook_files,
 )
+from margin_engine.operators.joins import broadcast_if_small, materialize
+from margin_engine.plans import sql_rules
 from margin_engine.sources.tables import read_table
 
 ACTIVITY_COLUMNS = ["mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
@@ -34,14 +36,24 @@ def _num0(c: str):
     return F.coalesce(plain_number(F.col(c)), F.lit(0))
 
 
-def workbook_status(cells: DataFrame) -> DataFrame:
+def catalog(cells: DataFrame) -> DataFrame:
+    """The per-file catalog of the listed workbooks, computed once and materialized.
+
+    It is one row per workbook, so every later step joins it instead of
+    recomputing the file checks.
+    """
+    return materialize(workbook_catalog(cells, scan_workbook_files(cells)))
+
+
+def workbook_status(cells: DataFrame, cat: DataFrame | None = None) -> DataFrame:
     """Listed workbooks with whether each can be consolidated and why not."""
-    files = scan_workbook_files(cells)
-    return files.join(file_status(cells, files), "file").select("file", "base_name", "mes", "ok", "reason")
+    cat = catalog(cells) if cat is None else cat
+    return cat.select("file", "base_name", "mes", "ok", "reason")
 
 
-def ok_files(cells: DataFrame) -> DataFrame:
-    return workbook_status(cells).filter("ok").select("file", "mes")
+def ok_catalog(cat: DataFrame) -> DataFrame:
+    """Catalog rows of the workbooks that can be consolidated, broadcast when small."""
+    return broadcast_if_small(cat.filter("ok"))
 
 
 def statement_header_row(cells: DataFrame) -> DataFrame:
@@ -49,10 +61,14 @@ def statement_header_row(cells: DataFrame) -> DataFrame:
     return header_row(cells)
 
 
-def surface_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Surface sheet rows of the given files as named text columns."""
-    c = cells.join(files.select("file"), "file", "left_semi")
-    return sheet_table(c, SURFACE_SHEET, SURFACE_COLUMNS)
+def surface_rows(cells: DataFrame, ok: DataFrame) -> DataFrame:
+    """Surface sheet rows below the header as named text columns."""
+    return named_rows(cells, ok, SURFACE_SHEET, SURFACE_COLUMNS).filter("below_header = 1").drop("below_header")
+
+
+def statement_rows(cells: DataFrame, ok: DataFrame) -> DataFrame:
+    """Every statement row: named columns below the header, and columns 0, 2, 3 by position."""
+    return named_rows(cells, ok, STATEMENT_SHEET, STATEMENT_COLUMNS, positions=[0, 2, 3])
 
 
 def surface_item_keys(surface: DataFrame) -> DataFrame:
@@ -66,59 +82,47 @@ def surface_item_keys(surface: DataFrame) -> DataFrame:
     )
 
 
-def statement_revenue(cells: DataFrame, files: DataFrame) -> DataFrame:
+def statement_revenue(statement: DataFrame) -> DataFrame:
     """Revenue per file and customer code: MALBEC plus NETO over the statement rows."""
-    c = cells.join(files.select("file"), "file", "left_semi")
-    rows = sheet_table(c, STATEMENT_SHEET, STATEMENT_COLUMNS, header_row(c))
     return (
-        rows.filter(F.col("CLIENTE").isNotNull() & (strip_ws(F.col("CLIENTE")) != ""))
+        statement.filter(F.col("CLIENTE").isNotNull() & (strip_ws(F.col("CLIENTE")) != ""))
         .groupBy("file", code_text(F.col("CLIENTE")).alias("code"))
         .agg(F.sum(_num0("MALBEC") + _num0("NETO")).alias("s"))
         .select("file", "code", F.bround("s", 2).cast("decimal(28,2)").alias("revenue"))
     )
 
 
-def labour_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
+def labour_rows(statement: DataFrame, ok: DataFrame) -> DataFrame:
     """Per file the labour pool: columns 2 plus 3 of the first statement row labelled MOD."""
-    c = cells.join(files.select("file"), "file", "left_semi").filter(F.col("sheet") == STATEMENT_SHEET)
-    label = F.upper(strip_ws(F.col("value")))
     first = (
-        c.filter((F.col("col") == 0) & (label == LABOUR_LABEL))
-        .groupBy("file").agg(F.min("row").alias("mod_row"), F.count(F.lit(1)).alias("mod_rows"))
-    )
-    amounts = (
-        c.filter(F.col("col").isin(2, 3))
-        .join(first, "file")
-        .filter(F.col("row") == F.col("mod_row"))
+        statement.filter(F.upper(strip_ws(F.col("c0"))) == LABOUR_LABEL)
         .groupBy("file")
-        .agg(F.sum(_num0("value")).alias("s"))
+        .agg(F.min(F.struct("row", "c2", "c3")).alias("first"), F.count(F.lit(1)).alias("mod_rows"))
     )
-    return (
-        files.select("file")
-        .join(first, "file", "left")
-        .join(amounts, "file", "left")
-        .select(
-            "file",
-            F.bround(F.coalesce(F.col("s"), F.lit(0)), 2).cast("decimal(28,2)").alias("labour"),
-            F.coalesce(F.col("mod_rows"), F.lit(0)).cast("bigint").alias("mod_rows"),
-        )
+    amount = F.coalesce(plain_number(F.col("first.c2")), F.lit(0)) + F.coalesce(plain_number(F.col("first.c3")), F.lit(0))
+    return ok.select("file").join(first, "file", "left").select(
+        "file",
+        F.bround(F.coalesce(amount, F.lit(0)), 2).cast("decimal(28,2)").alias("labour"),
+        F.coalesce(F.col("mod_rows"), F.lit(0)).cast("bigint").alias("mod_rows"),
     )
 
 
-def surface_revenue_lookup(cells: DataFrame, files: DataFrame) -> DataFrame:
+def surface_revenue_lookup(cells: DataFrame, ok: DataFrame) -> DataFrame:
     """Each surface row with its customer's statement revenue from the same file, 0 when absent."""
-    keys = surface_item_keys(surface_rows(cells, files))
-    rev = statement_revenue(cells, files).withColumnRenamed("code", "cod_text")
+    keys = surface_item_keys(surface_rows(cells, ok))
+    rev = statement_revenue(statement_rows(cells, ok)).withColumnRenamed("code", "cod_text")
     return keys.join(rev, ["file", "cod_text"], "left").select(
         "file", "row", "articulo", "cod_text", "cod_cliente",
         F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(18,2)").alias("ingresos"),
     )
 
 
-def consolidate_activity(cells: DataFrame) -> DataFrame:
+def consolidate_activity(cells: DataFrame, cat: DataFrame | None = None) -> DataFrame:
     """Item-month activity rows from every workbook that can be consolidated."""
-    files = ok_files(cells)
-    surface = surface_rows(cells, files)
+    cat = catalog(cells) if cat is None else cat
+    ok = ok_catalog(cat)
+    surface = surface_rows(cells, ok)
+    statement = statement_rows(cells, ok)
     cod = code_text(F.col("CLIENTE"))
     rows = surface.select(
         "file", "row",
@@ -129,12 +133,12 @@ def consolidate_activity(cells: DataFrame) -> DataFrame:
         blank_to_null(F.col("NOMBRE")).alias("cliente"),
         plain_number(F.col("`TOTAL SUP.`")).cast("decimal(18,4)").alias("m2"),
     )
-    rev = statement_revenue(cells, files).withColumnRenamed("code", "cod_text")
-    labour = labour_rows(cells, files)
+    rev = statement_revenue(statement).withColumnRenamed("code", "cod_text")
+    labour = labour_rows(statement, ok)
     return (
         rows.join(rev, ["file", "cod_text"], "left")
         .join(labour, "file", "left")
-        .join(files, "file", "left")
+        .join(ok.select("file", "mes"), "file", "left")
         .select(
             "file", "row", "mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2",
             F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(18,2)").alias("ingresos"),
@@ -147,8 +151,8 @@ def surface_total_check(cells: DataFrame) -> DataFrame:
     """Per consolidated file: the declared TOTAL row of the surface sheet against the
     sum of the areas of all other rows ('ok' within 0.01, 'mismatch',
     'no_total_row' or 'no_total_value'); n_items counts the other rows."""
-    files = ok_files(cells)
-    s = surface_rows(cells, files)
+    ok = ok_catalog(catalog(cells))
+    s = surface_rows(cells, ok)
     is_total = F.coalesce(F.upper(strip_ws(F.col("ARTICULO"))) == "TOTAL", F.lit(False))
     area = plain_number(F.col("`TOTAL SUP.`"))
     per_file = s.groupBy("file").agg(
@@ -158,7 +162,7 @@ def surface_total_check(cells: DataFrame) -> DataFrame:
         F.count_if(~F.coalesce(is_total, F.lit(False))).alias("n_items"),
     )
     diff = F.coalesce(F.col("items_total"), F.lit(0)) - F.col("declared")
-    return files.select("file").join(per_file, "file", "left").select(
+    return ok.select("file").join(per_file, "file", "left").select(
         "file",
         F.col("declared").cast("decimal(28,4)").alias("declared_total"),
         F.col("items_total").cast("decimal(28,4)").alias("items_total"),
@@ -195,27 +199,30 @@ def run_workbook_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_surface_sheet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _cells(spark, data_dir)
-    return surface_rows(cells, ok_files(cells)).toDF("file", "row", "articulo", "descripcion", "cliente", "nombre", "total_sup")
+    return surface_rows(cells, ok_catalog(catalog(cells))).toDF(
+        "file", "row", "articulo", "descripcion", "cliente", "nombre", "total_sup"
+    )
 
 
 def run_surface_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _cells(spark, data_dir)
-    return surface_item_keys(surface_rows(cells, ok_files(cells)))
+    return surface_item_keys(surface_rows(cells, ok_catalog(catalog(cells))))
 
 
 def run_statement_revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _cells(spark, data_dir)
-    return statement_revenue(cells, ok_files(cells))
+    return statement_revenue(statement_rows(cells, ok_catalog(catalog(cells))))
 
 
 def run_labour_row_total(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _cells(spark, data_dir)
-    return labour_rows(cells, ok_files(cells))
+    ok = ok_catalog(catalog(cells))
+    return labour_rows(statement_rows(cells, ok), ok)
 
 
 def run_surface_revenue_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _cells(spark, data_dir)
-    return surface_revenue_lookup(cells, ok_files(cells))
+    return surface_revenue_lookup(cells, ok_catalog(catalog(cells)))
 
 
 def run_consolidate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,3 +277,25 @@ def run_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         conform_activity(read_table(spark, data_dir, "activity_rows")),
         run_item_margin(spark, data_dir),
     )
+
+
+# Independent DuckDB statements of the results, used by the tests.
+_W = f"WITH {sql_rules.WORKBOOK_CTES}"
+SCAN_WORKBOOK_FILES_SQL = f"{_W} SELECT file, base_name, mes FROM files"
+STATEMENT_HEADER_ROW_SQL = f"{_W} SELECT file, header_row FROM hdr"
+STATEMENT_REVENUE_BY_CUSTOMER_SQL = f"{_W} SELECT file, code, revenue FROM rev"
+LABOUR_ROW_TOTAL_SQL = f"{_W} SELECT file, labour, mod_rows FROM lab"
+SURFACE_ITEM_KEYS_SQL = f"""{_W}
+SELECT file, row, {sql_rules.integer_text('articulo')} AS articulo, {sql_rules.code_text('cliente')} AS cod_text,
+       {sql_rules.code_long(sql_rules.code_text('cliente'))} AS cod_cliente FROM srows"""
+CONSOLIDATE_ACTIVITY_SQL = f"""{_W}
+SELECT s.file, s.row, ok.mes, {sql_rules.integer_text('s.articulo')} AS articulo,
+       {sql_rules.blank_null('s.descripcion')} AS descripcion,
+       {sql_rules.code_long(sql_rules.code_text('s.cliente'))} AS cod_cliente,
+       {sql_rules.blank_null('s.nombre')} AS cliente,
+       CAST({sql_rules.plain_number('s.total_sup')} AS DECIMAL(18,4)) AS m2,
+       CAST(coalesce(rev.revenue, 0) AS DECIMAL(18,2)) AS ingresos,
+       CAST(coalesce(lab.labour, 0) AS DECIMAL(18,2)) AS cv_mod
+FROM srows s JOIN ok USING (file)
+LEFT JOIN rev ON rev.file = s.file AND rev.code = {sql_rules.code_text('s.cliente')}
+LEFT JOIN lab ON lab.file = s.file"""

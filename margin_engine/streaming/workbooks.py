@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from margin_engine.plans.workbooks import consolidate_activity, workbook_status
+from margin_engine.plans.workbooks import catalog, consolidate_activity, workbook_status
 from margin_engine.sources.tables import WORKBOOK_CELLS
 from margin_engine.streaming.common import read_stream
 
@@ -36,8 +36,9 @@ def start_workbook_ingest(
     def consolidate(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         out = f"{table_path}/activity/batch_id={batch_id}"
-        consolidate_activity(batch).write.mode("overwrite").parquet(out)
-        workbook_status(batch).write.mode("overwrite").parquet(f"{table_path}/status/batch_id={batch_id}")
+        cat = catalog(batch)
+        consolidate_activity(batch, cat).write.mode("overwrite").parquet(out)
+        workbook_status(batch, cat).write.mode("overwrite").parquet(f"{table_path}/status/batch_id={batch_id}")
         batch.unpersist()
 
     w = writer = cells.writeStream.foreachBatch(consolidate).option("checkpointLocation", checkpoint)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from margin_engine.plans import conform, ledger, margin, reports, spend
+from margin_engine.plans import conform, ledger, margin, reports, spend, workbooks
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -57,6 +57,13 @@ CASES = {
     "control_totals": (reports.run_control_totals, reports.CONTROL_TOTALS_SQL),
     "reconcile_january": (reports.run_reconcile_january, reports.RECONCILE_JANUARY_SQL),
     "reconcile_summary": (reports.run_reconcile_summary, reports.RECONCILE_SUMMARY_SQL),
+    "scan_workbook_files": (workbooks.run_scan_workbook_files, workbooks.SCAN_WORKBOOK_FILES_SQL),
+    "statement_header_row": (workbooks.run_statement_header_row, workbooks.STATEMENT_HEADER_ROW_SQL),
+    "statement_revenue_by_customer": (workbooks.run_statement_revenue_by_customer,
+                                      workbooks.STATEMENT_REVENUE_BY_CUSTOMER_SQL),
+    "labour_row_total": (workbooks.run_labour_row_total, workbooks.LABOUR_ROW_TOTAL_SQL),
+    "surface_item_keys": (workbooks.run_surface_item_keys, workbooks.SURFACE_ITEM_KEYS_SQL),
+    "consolidate_activity": (workbooks.run_consolidate_activity, workbooks.CONSOLIDATE_ACTIVITY_SQL),
 }
 ORDERED = {"ledger_preview", "customer_trend"}
 
