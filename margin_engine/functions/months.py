@@ -55,9 +55,12 @@ def parse_period(c: Column | str) -> Column:
     return F.make_date(year, month, F.lit(1))
 
 
+_VALID_LABEL = _LABEL.rsplit("|^(?s:.*)$", 1)[0]
+
+
 def is_period_label(c: Column | str) -> Column:
-    """True when ``parse_period`` gives a period: one regex pass, cheap enough for a filter."""
-    return F.regexp_replace(_lower(c), _LABEL, "$2$3$5") != ""
+    """True when ``parse_period`` gives a period: one regex match, cheap enough for a filter."""
+    return F.coalesce(_lower(c).rlike(_VALID_LABEL), F.lit(False))
 
 
 def month_number(c: Column | str) -> Column:
@@ -77,7 +80,7 @@ def period_label(c: Column | str) -> Column:
 def base_name(path: Column | str) -> Column:
     """Text after the last '/'."""
     path = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def month_from_filename(name: Column | str, fallback: str = "Desconocido") -> Column:

@@ -93,26 +93,30 @@ def _names_map(pairs_col: str):
     return F.map_from_entries(F.transform(F.col(pairs_col), lambda x: F.struct(x["col"], x["name"])))
 
 
-def workbook_catalog(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per listed file: whether it can be consolidated, why not, the
-    statement header row, and for each sheet a map from column position to
-    required header name.
+def workbook_catalog(cells: DataFrame, pattern: str = WORKBOOK_NAME_PATTERN) -> DataFrame:
+    """One row per listed file (base name matching ``pattern``): whether it can be
+    consolidated, why not, the statement header row, and for each sheet a map
+    from column position to required header name.
 
     Two passes over the cells: one aggregate per file for the decode error,
     the sheets present and the statement header row; and one over the cells
-    that look like a required header, joined to those header rows. A file
-    fails when it cannot be decoded, lacks either sheet, or lacks a required
-    header (surface headers in row 0, statement headers in the row found by
-    the marker text); a failure skips only that file.
+    that look like a required header, joined to those header rows. The name
+    filter is applied in the scans, so unlisted files cost nothing more. A
+    file fails when it cannot be decoded, lacks either sheet, or lacks a
+    required header (surface headers in row 0, statement headers in the row
+    found by the marker text); a failure skips only that file.
     """
-    listed = cells.join(files.select("file"), "file", "left_semi")
-    marker = F.upper(F.col("value")).contains(HEADER_MARKER)
+    listed = cells.filter(base_name(F.col("file")).rlike(pattern))
+    statement = F.col("sheet") == STATEMENT_SHEET
+    marker = F.when(statement, F.upper(F.col("value")).contains(HEADER_MARKER))
     flags = listed.groupBy("file").agg(
         F.max(F.when(F.col("sheet").isNull() & (F.col("kind") == "error"), F.col("value"))).alias("decode_error"),
         F.max((F.col("sheet") == SURFACE_SHEET).cast("int")).alias("has_surface"),
-        F.max((F.col("sheet") == STATEMENT_SHEET).cast("int")).alias("has_statement"),
-        F.coalesce(F.min(F.when((F.col("sheet") == STATEMENT_SHEET) & marker, F.col("row"))), F.lit(0))
-        .cast("int").alias("header_row"),
+        F.max(statement.cast("int")).alias("has_statement"),
+        F.coalesce(F.min(F.when(marker, F.col("row"))), F.lit(0)).cast("int").alias("header_row"),
+    )
+    files = flags.select("file", base_name(F.col("file")).alias("base_name")).withColumn(
+        "mes", month_from_filename(F.col("base_name"))
     )
     names = sorted(set(SURFACE_COLUMNS) | set(STATEMENT_COLUMNS))
     header_like = (
@@ -132,7 +136,7 @@ def workbook_catalog(cells: DataFrame, files: DataFrame) -> DataFrame:
             F.collect_list(F.when(F.col("sheet") == STATEMENT_SHEET, F.struct("name", "col"))).alias("statement_pairs"),
         )
     )
-    j = files.join(flags, "file", "left").join(found, "file", "left")
+    j = files.join(flags, "file").join(found, "file", "left")
     empty = F.array().cast("array<struct<name:string,col:int>>")
     j = j.withColumns({"surface_pairs": F.coalesce("surface_pairs", empty),
                        "statement_pairs": F.coalesce("statement_pairs", empty)})
@@ -150,7 +154,7 @@ def workbook_catalog(cells: DataFrame, files: DataFrame) -> DataFrame:
         .when(mt != "", F.concat(F.lit(f"missing columns in {STATEMENT_SHEET}: "), mt))
     )
     return j.select(
-        *[c for c in files.columns],
+        "file", "base_name", "mes",
         reason.isNull().alias("ok"),
         reason.alias("reason"),
         F.coalesce("header_row", F.lit(0)).alias("header_row"),

@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from margin_engine.functions.text import plain_number, strip_ws, supplier_code
+from margin_engine.functions.text import WS, strip_ws, supplier_code
+
+# A plain numeral equal to zero, white space around it allowed: '0', ' 0.0 ', '000000', '-0'.
+_ZERO_NUMERAL = rf"^{WS}*[+-]?(0+\.?0*|\.0+){WS}*$"
 
 
 def normalize_name(name: str, snake: bool = True) -> str:
@@ -74,8 +77,8 @@ def drop_blank_rows(df: DataFrame) -> DataFrame:
 
 
 def is_total_row(articulo: Column) -> Column:
-    """A summary row carries item 0: the trimmed text is a number equal to 0."""
-    return F.coalesce(plain_number(articulo) == 0, F.lit(False))
+    """A summary row carries item 0: the trimmed text is a number equal to 0 (one regex pass)."""
+    return F.coalesce(articulo.rlike(_ZERO_NUMERAL), F.lit(False))
 
 
 def drop_total_rows(df: DataFrame, column: str = "articulo") -> DataFrame:

@@ -42,7 +42,7 @@ def catalog(cells: DataFrame) -> DataFrame:
     It is one row per workbook, so every later step joins it instead of
     recomputing the file checks.
     """
-    return materialize(workbook_catalog(cells, scan_workbook_files(cells)))
+    return materialize(workbook_catalog(cells))
 
 
 def workbook_status(cells: DataFrame, cat: DataFrame | None = None) -> DataFrame:
