@@ -17,7 +17,14 @@ from pyspark.sql import types as T
 from margin_engine.operators import quality
 from margin_engine.plans.conform import conform_activity, conform_cost_pools, conform_item_master, quarantine
 from margin_engine.plans.ledger import purchase_ledger
-from margin_engine.plans.margin import MARGIN_COLUMNS, item_margin, orphan_items, sort_report, zero_area_counts
+from margin_engine.plans.margin import (
+    MARGIN_COLUMNS,
+    item_margin,
+    item_margin_with_totals,
+    orphan_items,
+    sort_report,
+    zero_area_report,
+)
 from margin_engine.plans.spend import monthly_spend
 from margin_engine.plans.workbooks import ACTIVITY_COLUMNS, catalog, consolidate_activity, workbook_status
 from margin_engine.session import run_dir
@@ -33,22 +40,28 @@ def margin_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
     Writes under ``output_dir``: ``margin`` (comma CSV with BOM, ordered by
     period, customer name and item, NULLs last), ``reconcile_january``,
     ``customers``, ``orphan_items``, ``zero_area_counts`` and
-    ``activity_quarantine``. Returns the margin rows.
+    ``activity_quarantine``, and the typed margin as Parquet in
+    ``margin_table``. The margin is computed once and cached while the
+    outputs are written; the returned DataFrame reads the stored table.
     """
     activity_raw = read_table(spark, input_dir, "activity_rows")
     activity = conform_activity(activity_raw, dated_only=True)
     pools = conform_cost_pools(read_table(spark, input_dir, "cost_pools"))
     master = conform_item_master(read_table(spark, input_dir, "item_master_raw"))
 
-    margin = item_margin(activity, pools).persist(StorageLevel.MEMORY_AND_DISK)
+    with_totals = item_margin_with_totals(activity, pools).persist(StorageLevel.MEMORY_AND_DISK)
+    margin = with_totals.select(*MARGIN_COLUMNS)
     write_csv(sort_report(margin), os.path.join(output_dir, "margin"))
     checks = quality.reconcile_period(margin, quality.january_targets(spark), JANUARY)
     write_csv(checks, os.path.join(output_dir, "reconcile_january"))
     write_csv(quality.customer_count(margin), os.path.join(output_dir, "customers"))
     write_csv(orphan_items(margin, master), os.path.join(output_dir, "orphan_items"))
-    write_csv(zero_area_counts(activity), os.path.join(output_dir, "zero_area_counts"))
+    write_csv(zero_area_report(with_totals), os.path.join(output_dir, "zero_area_counts"))
     write_table(quarantine(activity_raw), os.path.join(output_dir, "activity_quarantine"))
-    return margin
+    table = os.path.join(output_dir, "margin_table")
+    write_table(margin, table)
+    with_totals.unpersist()
+    return spark.read.parquet(table)
 
 
 def run_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def item_margin(activity_conf: DataFrame, pools: DataFrame) -> DataFrame:
     ``pools`` holds one row per period with ``cv_pintura_mes`` and
     ``cv_quimicos_mes``; a month without a row gets NULL costs.
     """
+    return item_margin_with_totals(activity_conf, pools).select(*MARGIN_COLUMNS)
+
+
+def item_margin_with_totals(activity_conf: DataFrame, pools: DataFrame) -> DataFrame:
+    """The margin rows plus the month area ``M`` and customer-month area ``C`` behind them."""
     p = pools.select("period", F.col("cv_pintura_mes").alias("P"), F.col("cv_quimicos_mes").alias("Q"))
     df = allocate(
         shares(with_totals(activity_conf, p)),
@@ -46,7 +51,7 @@ def item_margin(activity_conf: DataFrame, pools: DataFrame) -> DataFrame:
     return (
         df.withColumn("cmg", cmg)
         .withColumn("cmg_por_m2", F.when(F.col("m2") > 0, F.col("cmg") / F.col("m2").cast("double")))
-        .select(*MARGIN_COLUMNS)
+        .select(*MARGIN_COLUMNS, "M", "C")
     )
 
 
@@ -71,8 +76,12 @@ def zero_area_counts(activity_conf: DataFrame) -> DataFrame:
     Those are the rows whose shares fall to NULL (a NULL total is counted
     apart, as it also leaves the share NULL).
     """
-    df = with_totals(activity_conf)
-    return df.groupBy("period").agg(
+    return zero_area_report(with_totals(activity_conf))
+
+
+def zero_area_report(rows_with_totals: DataFrame) -> DataFrame:
+    """The zero-area counts of rows that carry their ``M`` and ``C``."""
+    return rows_with_totals.groupBy("period").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("M") == 0).alias("n_period_zero"),
         F.count_if(F.col("M") < 0).alias("n_period_negative"),
