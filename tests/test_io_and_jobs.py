@@ -92,15 +92,14 @@ def test_decoder_cells(spark, tmp_path):
 
 def test_margin_job_writes_and_reruns(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
-    first = jobs.margin_job(spark, sf001, out)
-    n = first.count()
-    jobs.margin_job(spark, sf001, out)
+    n = jobs.margin_job(spark, sf001, out).count()
+    second = jobs.margin_job(spark, sf001, out)
     back = spark.read.option("header", "true").csv(f"{out}/margin")
     assert back.count() == n
     assert back.columns[0] == "cliente"
     for name in ("reconcile_january", "customers", "orphan_items", "zero_area_counts", "activity_quarantine"):
         assert os.path.isdir(f"{out}/{name}")
-    _same(first, run_item_margin(spark, sf001))
+    _same(second, run_item_margin(spark, sf001))
 
 
 def test_refresh_replaces_only_given_periods(spark, sf001, tmp_path):
