@@ -107,3 +107,58 @@ def seasonality(margin: DataFrame) -> DataFrame:
         "period", "year", F.month("period").alias("mes"), "m2", "ingresos", "cmg",
         index("m2").alias("m2_index"), index("ingresos").alias("ingresos_index"), index("cmg").alias("cmg_index"),
     )
+
+
+def customer_margin_change(margin: DataFrame) -> DataFrame:
+    """Per customer and month, margin per m² against the customer's previous month with rows.
+
+    The window runs over one row per customer and month (the roll-up), so a
+    customer's partition holds at most one row per month.
+    """
+    m = customer_month_margin(margin).select("cod_cliente", "cliente", "period", "cmg", "cmg_por_m2")
+    w = Window.partitionBy("cod_cliente").orderBy("period")
+    prev = F.lag("cmg_por_m2").over(w)
+    return m.select(
+        "cod_cliente", "cliente", "period", "cmg", "cmg_por_m2",
+        F.lag("period").over(w).alias("prev_period"),
+        prev.alias("prev_cmg_por_m2"),
+        (F.col("cmg_por_m2") - prev).alias("change"),
+    )
+
+
+def customer_pareto(margin: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Per year, customers by total margin with their share, cumulative share and ABC class.
+
+    Customers are taken in descending margin (ties by code); class A while
+    the share of the customers before them is below ``a_share``, B below
+    ``b_share``, else C. Customers without a margin get no class. The window
+    runs over one row per customer and year.
+    """
+    y = margin.groupBy(F.year("period").alias("year"), "cod_cliente").agg(
+        F.min("cliente").alias("cliente"), F.sum("cmg").alias("cmg")
+    )
+    w_year = Window.partitionBy("year")
+    w_run = Window.partitionBy("year").orderBy(F.col("cmg").desc_nulls_last(), F.col("cod_cliente")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    total = F.sum("cmg").over(w_year)
+    share = F.when(total != 0, F.col("cmg") / total)
+    cum = F.when(total != 0, F.sum("cmg").over(w_run) / total)
+    df = y.select("year", "cod_cliente", "cliente", "cmg", share.alias("share"), cum.alias("cum_share"))
+    before = F.col("cum_share") - F.col("share")
+    cls = F.when(F.col("cmg").isNull() | F.col("share").isNull(), F.lit(None)).when(
+        before < a_share, F.lit("A")).when(before < b_share, F.lit("B")).otherwise(F.lit("C"))
+    return df.withColumn("class", cls)
+
+
+def loss_making_items(margin: DataFrame) -> DataFrame:
+    """Items with a negative margin in some month: months lost, total loss, customers involved."""
+    neg = margin.filter(F.col("cmg") < 0)
+    return neg.groupBy("articulo").agg(
+        F.min("descripcion").alias("descripcion"),
+        F.count_distinct("period").alias("n_months"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("cmg").alias("loss"),
+        F.sum("m2").cast("decimal(28,4)").alias("m2"),
+        F.count_distinct("cod_cliente").alias("n_customers"),
+    )

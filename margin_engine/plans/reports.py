@@ -37,6 +37,18 @@ def run_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seasonality(run_item_margin(spark, data_dir))
 
 
+def run_customer_margin_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_margin_change(run_item_margin(spark, data_dir))
+
+
+def run_customer_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_pareto(run_item_margin(spark, data_dir))
+
+
+def run_loss_making_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.loss_making_items(run_item_margin(spark, data_dir))
+
+
 def run_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.control_totals(run_item_margin(spark, data_dir))
 
@@ -131,3 +143,23 @@ j AS (SELECT coalesce(a.period, t.period) AS period, coalesce(a.metric, t.metric
 SELECT *, CASE WHEN deviation_pct IS NULL THEN 'SIN DATO'
                WHEN kind = 'DURO' THEN (CASE WHEN abs(deviation_pct) <= tolerance * 100 THEN 'OK' ELSE 'FALLA' END)
                ELSE '--' END AS verdict FROM j"""
+CUSTOMER_MARGIN_CHANGE_SQL = f"""
+WITH m AS ({CUSTOMER_MONTH_MARGIN_SQL})
+SELECT cod_cliente, cliente, period, cmg, cmg_por_m2,
+       lag(period) OVER w AS prev_period, lag(cmg_por_m2) OVER w AS prev_cmg_por_m2,
+       cmg_por_m2 - lag(cmg_por_m2) OVER w AS change
+FROM m WINDOW w AS (PARTITION BY cod_cliente ORDER BY period)"""
+CUSTOMER_PARETO_SQL = f"""
+WITH y AS (SELECT CAST(year(period) AS INT) AS year, cod_cliente, min(cliente) AS cliente, sum(cmg) AS cmg
+           FROM {_M} GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN sum(cmg) OVER (PARTITION BY year) <> 0 THEN cmg / sum(cmg) OVER (PARTITION BY year) END AS share,
+             CASE WHEN sum(cmg) OVER (PARTITION BY year) <> 0 THEN
+               sum(cmg) OVER (PARTITION BY year ORDER BY cmg DESC NULLS LAST, cod_cliente
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(cmg) OVER (PARTITION BY year) END AS cum_share
+      FROM y)
+SELECT *, CASE WHEN cmg IS NULL OR share IS NULL THEN NULL WHEN cum_share - share < 0.8 THEN 'A'
+               WHEN cum_share - share < 0.95 THEN 'B' ELSE 'C' END AS class FROM s"""
+LOSS_MAKING_ITEMS_SQL = f"""
+SELECT articulo, min(descripcion) AS descripcion, count(DISTINCT period) AS n_months, count(*) AS n_rows,
+       sum(cmg) AS loss, CAST(sum(m2) AS DECIMAL(28,4)) AS m2, count(DISTINCT cod_cliente) AS n_customers
+FROM {_M} WHERE cmg < 0 GROUP BY articulo"""

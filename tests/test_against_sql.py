@@ -57,6 +57,9 @@ CASES = {
     "control_totals": (reports.run_control_totals, reports.CONTROL_TOTALS_SQL),
     "reconcile_january": (reports.run_reconcile_january, reports.RECONCILE_JANUARY_SQL),
     "reconcile_summary": (reports.run_reconcile_summary, reports.RECONCILE_SUMMARY_SQL),
+    "customer_margin_change": (reports.run_customer_margin_change, reports.CUSTOMER_MARGIN_CHANGE_SQL),
+    "customer_pareto": (reports.run_customer_pareto, reports.CUSTOMER_PARETO_SQL),
+    "loss_making_items": (reports.run_loss_making_items, reports.LOSS_MAKING_ITEMS_SQL),
     "scan_workbook_files": (workbooks.run_scan_workbook_files, workbooks.SCAN_WORKBOOK_FILES_SQL),
     "statement_header_row": (workbooks.run_statement_header_row, workbooks.STATEMENT_HEADER_ROW_SQL),
     "statement_revenue_by_customer": (workbooks.run_statement_revenue_by_customer,
