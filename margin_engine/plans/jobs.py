@@ -169,6 +169,7 @@ def margin_monthly_refresh(spark: SparkSession, data_dir: str, periods: tuple[st
 # Incremental merge of ledger batches into a stored clean ledger.
 
 LEDGER_KEY = ["fecha", "contacto", "concepto", "neto", "mes"]
+LEDGER_PARTITION = "fecha_month"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -181,18 +182,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def merge_ledger_batch(spark: SparkSession, raw_batch: DataFrame, table_path: str) -> int:
     """Clean a batch of raw ledger entries and append the rows not stored yet.
 
-    The anti-join compares all five columns NULL-safely, so reruns and
-    overlapping batches add nothing. Returns the number of rows appended.
+    The stored ledger is partitioned by month of ``fecha``; rows equal in all
+    five columns share their date, so only the partitions of the months the
+    batch touches are read for the NULL-safe anti-join, whatever the size of
+    the history. Reruns and overlapping batches add nothing. Returns the
+    number of rows appended.
     """
-    clean = purchase_ledger(raw_batch)
+    clean = purchase_ledger(raw_batch).withColumn(LEDGER_PARTITION, F.trunc("fecha", "month"))
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     if _exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
+        # The months of one batch: at most one value per calendar month.
+        months = [r[0] for r in clean.select(LEDGER_PARTITION).distinct().collect()]
+        stored = read_ledger_table(spark, table_path, keep_partition=True)
+        dated = [m for m in months if m is not None]
+        keep = F.col(LEDGER_PARTITION).isin(dated) if dated else F.lit(False)
+        if None in months:
+            keep = keep | F.col(LEDGER_PARTITION).isNull()
+        stored = stored.filter(keep)
         cond = [clean[c].eqNullSafe(stored[c]) for c in LEDGER_KEY]
         new = clean.join(stored, cond, "left_anti")
     else:
         new = clean
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     n = new.count()
-    new.write.mode("append").parquet(table_path)
+    new.write.mode("append").partitionBy(LEDGER_PARTITION).parquet(table_path)
     new.unpersist()
+    clean.unpersist()
     return n
+
+
+def read_ledger_table(spark: SparkSession, table_path: str, keep_partition: bool = False) -> DataFrame:
+    """The stored clean ledger (its month partition column only on request)."""
+    df = spark.read.parquet(table_path)
+    return df if keep_partition else df.select(*LEDGER_KEY)
