@@ -101,3 +101,18 @@ def supplier_code(contacto: Column | str) -> Column:
     """Digits of the parenthesised code that opens a '(code) NAME' supplier text, as a long."""
     digits = F.regexp_extract(_col(contacto), r"^\(([0-9]+)\)", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
+
+
+def sum_columns(*cols: Column | str) -> Column:
+    """Row-wise sum with missing values counted as 0."""
+    total = None
+    for c in cols:
+        term = F.coalesce(_col(c), F.lit(0))
+        total = term if total is None else total + term
+    return total if total is not None else F.lit(0)
+
+
+def parse_date(c: Column | str, fmt: str | None = None) -> Column:
+    """Text to a date (ISO by default); blank text stays NULL, malformed text raises."""
+    c = blank_to_null(c)
+    return F.to_date(c, fmt) if fmt else F.to_date(c)

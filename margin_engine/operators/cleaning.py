@@ -94,3 +94,21 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
 def strip_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Strip white space at both ends of the given text columns."""
     return df.withColumns({c: strip_ws(F.col(c)) for c in columns})
+
+
+def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select, order, rename or copy columns by ``source -> target``; a missing source is an error."""
+    missing = [src for src in mapping if src not in df.columns]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
+def with_constants(df: DataFrame, values: dict) -> DataFrame:
+    """Stamp constant values on every row."""
+    return df.withColumns({k: F.lit(v) for k, v in values.items()})
+
+
+def filter_period(df: DataFrame, period: str, column: str = "period") -> DataFrame:
+    """Rows of one month (first day of the month as 'YYYY-MM-01'); prunes partitions by period."""
+    return df.filter(F.col(column) == F.lit(period).cast("date"))

@@ -26,3 +26,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Broadcast a materialized side only when its row count is within ``max_rows``;
     a larger side is left to a shuffle join."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def lookup_with_default(df: DataFrame, lookup: DataFrame, on: list[str], value: str, default=0) -> DataFrame:
+    """Left-join ``lookup`` (one row per key) and fill a missing ``value`` with ``default``.
+
+    NULL keys never match, so they get the default too.
+    """
+    return df.join(lookup.select(*on, value), on, "left").withColumn(
+        value, F.coalesce(F.col(value), F.lit(default))
+    )

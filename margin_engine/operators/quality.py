@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from margin_engine.functions.checks import deviation_pct, verdict
 from margin_engine.functions.months import parse_period
+from margin_engine.operators.cleaning import filter_period
 
 METRICS = ["Sigma ingresos", "Sigma m2", "Sigma CV", "Sigma cmg"]
 
@@ -63,7 +64,7 @@ def reconcile(actuals: DataFrame, targets: DataFrame) -> DataFrame:
 
 def reconcile_period(margin: DataFrame, targets: DataFrame, period: str) -> DataFrame:
     """Checks of one month: totals of its margin rows against fixed targets."""
-    month = margin.filter(F.col("period") == F.lit(period).cast("date"))
+    month = filter_period(margin, period)
     # A single global aggregate always yields one row, zero totals for an empty month.
     actuals = control_totals(month, by=())
     return reconcile(actuals, targets)

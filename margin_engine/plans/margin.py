@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from margin_engine.functions.checks import contribution_margin, per_unit
 from margin_engine.operators.allocation import allocate, shares, with_totals
 from margin_engine.plans import sql_rules
 from margin_engine.plans.conform import conform_activity, conform_cost_pools, conform_item_master
@@ -47,10 +48,10 @@ def item_margin_with_totals(activity_conf: DataFrame, pools: DataFrame) -> DataF
         shares(with_totals(activity_conf, p)),
         {"cv_pintura": "P", "cv_quimicos": "Q", "cv_mod": "L"},
     )
-    cmg = F.col("ingresos") - F.col("cv_pintura") - F.col("cv_quimicos") - F.col("cv_mod")
+    cmg = contribution_margin(F.col("ingresos"), F.col("cv_pintura"), F.col("cv_quimicos"), F.col("cv_mod"))
     return (
         df.withColumn("cmg", cmg)
-        .withColumn("cmg_por_m2", F.when(F.col("m2") > 0, F.col("cmg") / F.col("m2").cast("double")))
+        .withColumn("cmg_por_m2", per_unit(F.col("cmg"), F.col("m2")))
         .select(*MARGIN_COLUMNS, "M", "C")
     )
 

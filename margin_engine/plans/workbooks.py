@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margin_engine.functions.text import blank_to_null, code_text, code_to_long, integer_text, plain_number, strip_ws
+from margin_engine.functions.text import (
+    blank_to_null,
+    code_text,
+    code_to_long,
+    integer_text,
+    plain_number,
+    strip_ws,
+    sum_columns,
+)
 from margin_engine.operators.cells import (
     LABOUR_LABEL,
     STATEMENT_COLUMNS,
@@ -25,17 +33,13 @@ from margin_engine.operators.cells import (
     workbook_catalog,
     workbook_files,
 )
-from margin_engine.operators.joins import broadcast_if_small, materialize
+from margin_engine.operators.joins import broadcast_if_small, lookup_with_default, materialize
 from margin_engine.plans import sql_rules
 from margin_engine.sources.tables import read_table
 
 ACTIVITY_COLUMNS = ["mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
 
 
-def _num0(c: str):
-    return F.coalesce(plain_number(F.col(c)), F.lit(0))
-
-
 def catalog(cells: DataFrame) -> DataFrame:
     """The per-file catalog of the listed workbooks, computed once and materialized.
 
@@ -87,7 +91,7 @@ def statement_revenue(statement: DataFrame) -> DataFrame:
     return (
         statement.filter(F.col("CLIENTE").isNotNull() & (strip_ws(F.col("CLIENTE")) != ""))
         .groupBy("file", code_text(F.col("CLIENTE")).alias("code"))
-        .agg(F.sum(_num0("MALBEC") + _num0("NETO")).alias("s"))
+        .agg(F.sum(sum_columns(plain_number(F.col("MALBEC")), plain_number(F.col("NETO")))).alias("s"))
         .select("file", "code", F.bround("s", 2).cast("decimal(28,2)").alias("revenue"))
     )
 
@@ -136,12 +140,12 @@ def consolidate_activity(cells: DataFrame, cat: DataFrame | None = None) -> Data
     rev = statement_revenue(statement).withColumnRenamed("code", "cod_text")
     labour = labour_rows(statement, ok)
     return (
-        rows.join(rev, ["file", "cod_text"], "left")
+        lookup_with_default(rows, rev, ["file", "cod_text"], "revenue")
         .join(labour, "file", "left")
         .join(ok.select("file", "mes"), "file", "left")
         .select(
             "file", "row", "mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2",
-            F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(18,2)").alias("ingresos"),
+            F.col("revenue").cast("decimal(18,2)").alias("ingresos"),
             F.coalesce(F.col("labour"), F.lit(0)).cast("decimal(18,2)").alias("cv_mod"),
         )
     )
