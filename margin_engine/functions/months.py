@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from margin_engine.functions.sql import expr, ref, regex
 from margin_engine.functions.text import WS
 
 # Spanish month abbreviations, in calendar order (ene = January ... dic = December).
@@ -29,46 +30,44 @@ _LABEL_PARTS = "$1$4$7|$6|$2$3$5"
 _MONTH_FIRST_ONLY = rf"^{WS}*(?:[0-9]{{4}}-(0[1-9]|1[0-2])|(0[1-9]|1[0-2])-[0-9]{{4}}){WS}*$|^(?s:.*)$"
 
 
-def _month_map() -> Column:
-    return F.create_map(*[x for i, m in enumerate(SPANISH_MONTHS, 1) for x in (F.lit(m), F.lit(i))])
+def _month_map_sql() -> str:
+    return "map(" + ", ".join(f"'{m}', {i}" for i, m in enumerate(SPANISH_MONTHS, 1)) + ")"
 
 
-def _lower(c: Column | str) -> Column:
-    return F.lower(F.col(c) if isinstance(c, str) else c)
+def period_sql(x: str) -> str:
+    """SQL of ``parse_period`` over the column ``x`` (a name or SQL reference)."""
+    x = ref(x)
+    parts = f"split(regexp_replace(lower({x}), {regex(_LABEL)}, '{_LABEL_PARTS}'), {regex(chr(92) + '|')}, 3)"
+    y4, y2, m = (f"try_element_at({parts}, {i})" for i in (1, 2, 3))
+    year = f"(CASE WHEN {y4} != '' THEN CAST({y4} AS INT) WHEN {y2} != '' THEN CAST({y2} AS INT) + 2000 END)"
+    month = f"coalesce(try_element_at({_month_map_sql()}, {m}), CASE WHEN {m} != '' THEN CAST({m} AS INT) END)"
+    return f"make_date({year}, {month}, 1)"
 
 
-def _named_month(text: Column) -> Column:
-    return F.try_element_at(_month_map(), text)
-
-
-def parse_period(c: Column | str) -> Column:
+def parse_period(name: str) -> Column:
     """First day of the labelled month, or NULL when the label has no valid month and year.
 
     The label is trimmed and lower-cased; 'YYYY-MM' and 'MM-YYYY' need a
     month 01-12; a name needs its first three letters to be a Spanish month
     and an ending '-YY' (year 2000 + YY) or '-YYYY'.
     """
-    parts = F.split(F.regexp_replace(_lower(c), _LABEL, _LABEL_PARTS), r"\|", 3)
-    y4, y2, month_text = parts.getItem(0), parts.getItem(1), parts.getItem(2)
-    year = F.when(y4 != "", y4.cast("int")).when(y2 != "", y2.cast("int") + 2000)
-    month = F.coalesce(_named_month(month_text), F.when(month_text != "", month_text.cast("int")))
-    return F.make_date(year, month, F.lit(1))
+    return expr(period_sql(ref(name)))
 
 
 _VALID_LABEL = _LABEL.rsplit("|^(?s:.*)$", 1)[0]
 
 
-def is_period_label(c: Column | str) -> Column:
+def is_period_label(name: str) -> Column:
     """True when ``parse_period`` gives a period: one regex match, cheap enough for a filter."""
-    return F.coalesce(_lower(c).rlike(_VALID_LABEL), F.lit(False))
+    return expr(f"coalesce(lower({ref(name)}) RLIKE {regex(_VALID_LABEL)}, false)")
 
 
-def month_number(c: Column | str) -> Column:
+def month_number(name: str) -> Column:
     """Month 1-12 of a label; a Spanish month name needs no year ('marzo' -> 3)."""
-    s = _lower(c)
-    numeric = F.regexp_replace(s, _MONTH_FIRST_ONLY, "$1$2")
-    named = _named_month(F.substring(F.regexp_replace(s, rf"^{WS}+", ""), 1, 3))
-    return F.coalesce(named, F.when(numeric != "", numeric.cast("int")))
+    s = f"lower({ref(name)})"
+    numeric = f"regexp_replace({s}, {regex(_MONTH_FIRST_ONLY)}, '$1$2')"
+    named = f"try_element_at({_month_map_sql()}, substring(regexp_replace({s}, {regex('^' + WS + '+')}, ''), 1, 3))"
+    return expr(f"coalesce({named}, CASE WHEN {numeric} != '' THEN CAST({numeric} AS INT) END)")
 
 
 def period_label(c: Column | str) -> Column:

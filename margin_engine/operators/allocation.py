@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ratio(num: Column, den: Column) -> Column:
-    """num / den as double, NULL unless den > 0."""
-    return F.when(den > 0, num.cast("double") / den.cast("double"))
+def _ratio(num: str, den: str) -> str:
+    """SQL of num / den as double, NULL unless den > 0."""
+    return f"CASE WHEN {den} > 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) END"
 
 
 def group_totals(rows: DataFrame) -> DataFrame:
@@ -36,12 +36,11 @@ def group_totals(rows: DataFrame) -> DataFrame:
     that aggregate, which holds one row per customer and month, not the
     activity rows, so no task ever holds a whole month of activity.
     """
-    g = rows.groupBy("period", "cod_cliente").agg(F.sum("m2").alias("C"), F.max("cv_mod").alias("Lc"))
-    w = Window.partitionBy("period")
-    return g.select(
+    g = rows.groupBy("period", "cod_cliente").agg(F.expr("sum(m2) AS C"), F.expr("max(cv_mod) AS Lc"))
+    return g.selectExpr(
         "period", "cod_cliente", "C",
-        F.sum("C").over(w).cast("decimal(28,4)").alias("M"),
-        F.max("Lc").over(w).alias("L"),
+        "CAST(sum(C) OVER (PARTITION BY period) AS DECIMAL(28,4)) AS M",
+        "max(Lc) OVER (PARTITION BY period) AS L",
     )
 
 
@@ -84,16 +83,14 @@ def with_totals(activity_conf: DataFrame, monthly: DataFrame | None = None) -> D
     t = group_totals(activity_conf)
     if monthly is not None:
         t = t.join(F.broadcast(monthly), "period", "left")
-    t = t.withColumnRenamed("period", "_p").withColumnRenamed("cod_cliente", "_c")
-    joined = activity_conf.join(
-        t, (activity_conf["period"] == t["_p"]) & activity_conf["cod_cliente"].eqNullSafe(t["_c"]), "left"
-    ).drop("_p", "_c")
-    return joined.filter(F.col("cod_cliente").isNotNull())
+    t = t.withColumnsRenamed({"period": "_p", "cod_cliente": "_c"})
+    joined = activity_conf.join(t, F.expr("period = _p AND cod_cliente <=> _c"), "left").drop("_p", "_c")
+    return joined.filter("cod_cliente IS NOT NULL")
 
 
 def shares(df: DataFrame) -> DataFrame:
     """Add share_period = m2/M and share_customer = m2/C."""
-    return df.withColumns({"share_period": _ratio(F.col("m2"), F.col("M")), "share_customer": _ratio(F.col("m2"), F.col("C"))})
+    return df.selectExpr("*", f"{_ratio('m2', 'M')} AS share_period", f"{_ratio('m2', 'C')} AS share_customer")
 
 
 def area_shares(activity_conf: DataFrame) -> DataFrame:
@@ -108,10 +105,11 @@ def allocate(df: DataFrame, pools: dict[str, str], revenue: str = "ingresos") ->
 
     ``pools`` maps an output column to the pool column it spreads.
     """
-    out = {revenue: F.col(revenue).cast("double") * F.col("share_customer")}
+    out = {revenue: f"CAST({revenue} AS DOUBLE) * share_customer"}
     for target, pool in pools.items():
-        out[target] = F.col(pool).cast("double") * F.col("share_period")
-    return df.withColumns(out)
+        out[target] = f"CAST({pool} AS DOUBLE) * share_period"
+    keep = [f"`{c}`" for c in df.columns if c not in out]
+    return df.selectExpr(*keep, *[f"{sql} AS {name}" for name, sql in out.items()])
 
 
 def attach_period_costs(activity_conf: DataFrame, pools_conf: DataFrame) -> DataFrame:

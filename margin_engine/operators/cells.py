@@ -63,7 +63,7 @@ def header_positions(cells: DataFrame, sheet: str, names: list[str], header_rows
     else:
         h = s.join(header_rows, "file").filter(F.col("row") == F.col("header_row"))
     return (
-        h.select("file", strip_ws(F.col("value")).alias("name"), "col")
+        h.select("file", strip_ws("value").alias("name"), "col")
         .filter(F.col("name").isin(names))
         .groupBy("file", "name")
         .agg(F.min("col").alias("col"))
@@ -121,7 +121,7 @@ def workbook_catalog(cells: DataFrame, pattern: str = WORKBOOK_NAME_PATTERN) ->
     names = sorted(set(SURFACE_COLUMNS) | set(STATEMENT_COLUMNS))
     header_like = (
         listed.filter(F.col("sheet").isin(SURFACE_SHEET, STATEMENT_SHEET))
-        .select("file", "sheet", "row", "col", strip_ws(F.col("value")).alias("name"))
+        .select("file", "sheet", "row", "col", strip_ws("value").alias("name"))
         .filter(F.col("name").isin(names))
     )
     in_header = F.when(F.col("sheet") == SURFACE_SHEET, F.col("row") == 0).otherwise(F.col("row") == F.col("header_row"))

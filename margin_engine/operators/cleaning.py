@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from margin_engine.functions.sql import expr, ref, regex
 from margin_engine.functions.text import WS, strip_ws, supplier_code
 
 # A plain numeral equal to zero, white space around it allowed: '0', ' 0.0 ', '000000', '-0'.
@@ -66,7 +67,7 @@ def exclude_party(df: DataFrame, column: str, code: int | None = None, text: str
     always stay.
     """
     if code is not None:
-        key = supplier_code(F.col(column))
+        key = supplier_code(column)
         return df.filter(~F.coalesce(key == F.lit(code), F.lit(False)))
     return df.filter(~F.coalesce(F.col(column) == F.lit(text), F.lit(False)))
 
@@ -76,14 +77,14 @@ def drop_blank_rows(df: DataFrame) -> DataFrame:
     return df.na.drop(how="all")
 
 
-def is_total_row(articulo: Column) -> Column:
+def is_total_row(name: str) -> Column:
     """A summary row carries item 0: the trimmed text is a number equal to 0 (one regex pass)."""
-    return F.coalesce(articulo.rlike(_ZERO_NUMERAL), F.lit(False))
+    return expr(f"coalesce({ref(name)} RLIKE {regex(_ZERO_NUMERAL)}, false)")
 
 
 def drop_total_rows(df: DataFrame, column: str = "articulo") -> DataFrame:
     """Drop summary rows ('0', '0.0', '000000'); NULL items stay."""
-    return df.filter(~is_total_row(F.col(column)))
+    return df.filter(~is_total_row(column))
 
 
 def union_batches(*dfs: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
 
 def strip_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Strip white space at both ends of the given text columns."""
-    return df.withColumns({c: strip_ws(F.col(c)) for c in columns})
+    return df.withColumns({c: strip_ws(c) for c in columns})
 
 
 def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -87,7 +87,7 @@ def reconcile_summary(margin: DataFrame, targets: DataFrame) -> DataFrame:
     month, so the outer join is small.
     """
     actuals = control_totals(margin)
-    t = targets.select(parse_period(F.col("mes")).alias("t_period"), F.col("metric").alias("t_metric"),
+    t = targets.select(parse_period("mes").alias("t_period"), F.col("metric").alias("t_metric"),
                        "expected", "tolerance", "kind")
     j = actuals.join(t, (actuals["period"] == t["t_period"]) & (actuals["metric"] == t["t_metric"]), "full")
     both = F.col("actual").isNotNull() & F.col("expected").isNotNull()

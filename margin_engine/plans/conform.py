@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margin_engine.functions.months import is_period_label, month_number, parse_period
+from margin_engine.functions.months import is_period_label, month_number, parse_period, period_sql
+from margin_engine.functions.text import item_key_sql
 from margin_engine.functions.text import item_key
 from margin_engine.operators.cleaning import drop_total_rows
 from margin_engine.plans import sql_rules
@@ -30,37 +31,36 @@ def conform_activity(activity: DataFrame, keep_raw: bool = False, dated_only: bo
     """
     df = drop_total_rows(activity)
     if dated_only:
-        df = df.filter(is_period_label(F.col("mes")))
-    period = parse_period(F.col("mes"))
+        df = df.filter(is_period_label("mes"))
     cols = [
-        period.alias("period"),
-        F.month(period).alias("mes"),
-        item_key(F.col("articulo")).alias("articulo"),
+        f"{period_sql('mes')} AS period",
+        f"CAST(month({period_sql('mes')}) AS INT) AS mes",
+        f"{item_key_sql('articulo')} AS articulo",
         "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod",
     ]
     if keep_raw:
-        cols += [F.col("mes").alias("mes_text"), F.col("articulo").alias("articulo_text")]
-    return df.select(*cols)
+        cols += ["mes AS mes_text", "articulo AS articulo_text"]
+    return df.selectExpr(*cols)
 
 
 def conform_cost_pools(pools: DataFrame) -> DataFrame:
     """One row per period: paint and chemical pools, re-exported months added together."""
     return (
-        pools.select(parse_period(F.col("mes")).alias("period"), "total_pintura", "total_quimicos")
-        .filter(F.col("period").isNotNull())
+        pools.selectExpr(f"{period_sql('mes')} AS period", "total_pintura", "total_quimicos")
+        .filter("period IS NOT NULL")
         .groupBy("period")
         .agg(
-            F.sum("total_pintura").cast("decimal(28,2)").alias("cv_pintura_mes"),
-            F.sum("total_quimicos").cast("decimal(28,2)").alias("cv_quimicos_mes"),
+            F.expr("CAST(sum(total_pintura) AS DECIMAL(28,2)) AS cv_pintura_mes"),
+            F.expr("CAST(sum(total_quimicos) AS DECIMAL(28,2)) AS cv_quimicos_mes"),
         )
-        .select("period", F.month("period").alias("mes"), "cv_pintura_mes", "cv_quimicos_mes")
+        .selectExpr("period", "CAST(month(period) AS INT) AS mes", "cv_pintura_mes", "cv_quimicos_mes")
     )
 
 
 def conform_item_master(master: DataFrame) -> DataFrame:
     """Distinct non-null item keys of the master, flagged ``in_master``."""
     return (
-        master.select(item_key(F.col("articulo")).alias("articulo"))
+        master.select(item_key("articulo").alias("articulo"))
         .filter(F.col("articulo").isNotNull())
         .distinct()
         .withColumn("in_master", F.lit(True))
@@ -80,7 +80,7 @@ def item_master_dedup(master: DataFrame) -> DataFrame:
     sort_key = F.struct(*[x for c in order for x in (F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(c))])
     combo = F.struct("cod_cliente", "m2", "velocidad_linea")
     return (
-        master.withColumn("key", item_key(F.col("articulo")))
+        master.withColumn("key", item_key("articulo"))
         .filter(F.col("key").isNotNull())
         .groupBy("key")
         .agg(
@@ -138,7 +138,7 @@ def pad_item_keys(*texts: DataFrame) -> DataFrame:
     u = cols[0]
     for c in cols[1:]:
         u = u.unionByName(c)
-    return u.distinct().select("articulo_text", item_key(F.col("articulo_text")).alias("articulo"))
+    return u.distinct().select("articulo_text", item_key("articulo_text").alias("articulo"))
 
 
 def parse_month_text(*labels: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def parse_month_text(*labels: DataFrame) -> DataFrame:
     for x in labels[1:]:
         u = u.unionByName(x.select(F.col("mes").alias("mes_text")))
     return u.distinct().select(
-        "mes_text", month_number(F.col("mes_text")).alias("mes_num"), parse_period(F.col("mes_text")).alias("period")
+        "mes_text", month_number("mes_text").alias("mes_num"), parse_period("mes_text").alias("period")
     )
 
 
@@ -177,8 +177,8 @@ def quarantine(activity: DataFrame) -> DataFrame:
     from margin_engine.operators.cleaning import is_total_row
 
     reason = (
-        F.when(is_total_row(F.col("articulo")), F.lit("summary_row"))
-        .when(parse_period(F.col("mes")).isNull(), F.lit("bad_month"))
+        F.when(is_total_row("articulo"), F.lit("summary_row"))
+        .when(~is_period_label("mes"), F.lit("bad_month"))
         .when(F.col("cod_cliente").isNull(), F.lit("no_customer"))
     )
     return activity.withColumn("reason", reason).filter(F.col("reason").isNotNull())
@@ -200,7 +200,7 @@ def pool_coverage(activity_conf: DataFrame, pools: DataFrame) -> DataFrame:
     """Months whose pools are missing, delivered twice, or have no activity."""
     a = activity_conf.groupBy("period").agg(F.count(F.lit(1)).alias("n_activity_rows"))
     p = (
-        pools.select(parse_period(F.col("mes")).alias("period"))
+        pools.select(parse_period("mes").alias("period"))
         .filter(F.col("period").isNotNull())
         .groupBy("period").agg(F.count(F.lit(1)).alias("n_pool_rows"))
     )

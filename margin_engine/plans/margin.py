@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margin_engine.functions.checks import contribution_margin, per_unit
 from margin_engine.operators.allocation import allocate, shares, with_totals
 from margin_engine.plans import sql_rules
 from margin_engine.plans.conform import conform_activity, conform_cost_pools, conform_item_master
@@ -38,22 +37,23 @@ def item_margin(activity_conf: DataFrame, pools: DataFrame) -> DataFrame:
     ``pools`` holds one row per period with ``cv_pintura_mes`` and
     ``cv_quimicos_mes``; a month without a row gets NULL costs.
     """
-    return item_margin_with_totals(activity_conf, pools).select(*MARGIN_COLUMNS)
+    return item_margin_with_totals(activity_conf, pools).selectExpr(*MARGIN_COLUMNS)
 
 
 def item_margin_with_totals(activity_conf: DataFrame, pools: DataFrame) -> DataFrame:
     """The margin rows plus the month area ``M`` and customer-month area ``C`` behind them."""
-    p = pools.select("period", F.col("cv_pintura_mes").alias("P"), F.col("cv_quimicos_mes").alias("Q"))
+    p = pools.selectExpr("period", "cv_pintura_mes AS P", "cv_quimicos_mes AS Q")
     df = allocate(
         shares(with_totals(activity_conf, p)),
         {"cv_pintura": "P", "cv_quimicos": "Q", "cv_mod": "L"},
     )
-    cmg = contribution_margin(F.col("ingresos"), F.col("cv_pintura"), F.col("cv_quimicos"), F.col("cv_mod"))
-    return (
-        df.withColumn("cmg", cmg)
-        .withColumn("cmg_por_m2", per_unit(F.col("cmg"), F.col("m2")))
-        .select(*MARGIN_COLUMNS, "M", "C")
-    )
+    cmg = "ingresos - cv_pintura - cv_quimicos - cv_mod"
+    return df.selectExpr(
+        *[c for c in MARGIN_COLUMNS if c not in ("cmg", "cmg_por_m2")],
+        f"{cmg} AS cmg",
+        f"CASE WHEN m2 > 0 THEN ({cmg}) / CAST(m2 AS DOUBLE) END AS cmg_por_m2",
+        "M", "C",
+    ).selectExpr(*MARGIN_COLUMNS, "M", "C")
 
 
 def sort_report(margin: DataFrame) -> DataFrame:
@@ -210,7 +210,7 @@ def run_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_pool_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, pools = _inputs(spark, data_dir)
-    p = pools.select("period", F.col("cv_pintura_mes").alias("P"), F.col("cv_quimicos_mes").alias("Q"))
+    p = pools.selectExpr("period", "cv_pintura_mes AS P", "cv_quimicos_mes AS Q")
     df = allocate(shares(with_totals(activity, p)), {"cv_pintura": "P", "cv_quimicos": "Q", "cv_mod": "L"})
     return df.select("period", "cod_cliente", "articulo", "m2", "cv_pintura", "cv_quimicos", "cv_mod")
 

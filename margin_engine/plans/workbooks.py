@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from margin_engine.functions.text import (
     blank_to_null,
     code_text,
-    code_to_long,
+    customer_code,
     integer_text,
     plain_number,
     strip_ws,
@@ -77,21 +77,20 @@ def statement_rows(cells: DataFrame, ok: DataFrame) -> DataFrame:
 
 def surface_item_keys(surface: DataFrame) -> DataFrame:
     """Item text truncated to an integer ('0' when not numeric) and customer codes."""
-    cod = code_text(F.col("CLIENTE"))
     return surface.select(
         "file", "row",
-        integer_text(F.col("ARTICULO")).alias("articulo"),
-        cod.alias("cod_text"),
-        code_to_long(cod).alias("cod_cliente"),
+        integer_text("ARTICULO").alias("articulo"),
+        code_text("CLIENTE").alias("cod_text"),
+        customer_code("CLIENTE").alias("cod_cliente"),
     )
 
 
 def statement_revenue(statement: DataFrame) -> DataFrame:
     """Revenue per file and customer code: MALBEC plus NETO over the statement rows."""
     return (
-        statement.filter(F.col("CLIENTE").isNotNull() & (strip_ws(F.col("CLIENTE")) != ""))
-        .groupBy("file", code_text(F.col("CLIENTE")).alias("code"))
-        .agg(F.sum(sum_columns(plain_number(F.col("MALBEC")), plain_number(F.col("NETO")))).alias("s"))
+        statement.filter(F.col("CLIENTE").isNotNull() & (strip_ws("CLIENTE") != ""))
+        .groupBy("file", code_text("CLIENTE").alias("code"))
+        .agg(F.sum(sum_columns(plain_number("MALBEC"), plain_number("NETO"))).alias("s"))
         .select("file", "code", F.bround("s", 2).cast("decimal(28,2)").alias("revenue"))
     )
 
@@ -99,11 +98,11 @@ def statement_revenue(statement: DataFrame) -> DataFrame:
 def labour_rows(statement: DataFrame, ok: DataFrame) -> DataFrame:
     """Per file the labour pool: columns 2 plus 3 of the first statement row labelled MOD."""
     first = (
-        statement.filter(F.upper(strip_ws(F.col("c0"))) == LABOUR_LABEL)
+        statement.filter(F.upper(strip_ws("c0")) == LABOUR_LABEL)
         .groupBy("file")
         .agg(F.min(F.struct("row", "c2", "c3")).alias("first"), F.count(F.lit(1)).alias("mod_rows"))
     )
-    amount = F.coalesce(plain_number(F.col("first.c2")), F.lit(0)) + F.coalesce(plain_number(F.col("first.c3")), F.lit(0))
+    amount = sum_columns(plain_number("first.c2"), plain_number("first.c3"))
     return ok.select("file").join(first, "file", "left").select(
         "file",
         F.bround(F.coalesce(amount, F.lit(0)), 2).cast("decimal(28,2)").alias("labour"),
@@ -127,15 +126,14 @@ def consolidate_activity(cells: DataFrame, cat: DataFrame | None = None) -> Data
     ok = ok_catalog(cat)
     surface = surface_rows(cells, ok)
     statement = statement_rows(cells, ok)
-    cod = code_text(F.col("CLIENTE"))
     rows = surface.select(
         "file", "row",
-        integer_text(F.col("ARTICULO")).alias("articulo"),
-        blank_to_null(F.col("DESCRIPCIÓN")).alias("descripcion"),
-        cod.alias("cod_text"),
-        code_to_long(cod).alias("cod_cliente"),
-        blank_to_null(F.col("NOMBRE")).alias("cliente"),
-        plain_number(F.col("`TOTAL SUP.`")).cast("decimal(18,4)").alias("m2"),
+        integer_text("ARTICULO").alias("articulo"),
+        blank_to_null("DESCRIPCIÓN").alias("descripcion"),
+        code_text("CLIENTE").alias("cod_text"),
+        customer_code("CLIENTE").alias("cod_cliente"),
+        blank_to_null("NOMBRE").alias("cliente"),
+        plain_number("TOTAL SUP.").cast("decimal(18,4)").alias("m2"),
     )
     rev = statement_revenue(statement).withColumnRenamed("code", "cod_text")
     labour = labour_rows(statement, ok)
@@ -157,13 +155,13 @@ def surface_total_check(cells: DataFrame) -> DataFrame:
     'no_total_row' or 'no_total_value'); n_items counts the other rows."""
     ok = ok_catalog(catalog(cells))
     s = surface_rows(cells, ok)
-    is_total = F.coalesce(F.upper(strip_ws(F.col("ARTICULO"))) == "TOTAL", F.lit(False))
-    area = plain_number(F.col("`TOTAL SUP.`"))
+    is_total = F.coalesce(F.upper(strip_ws("ARTICULO")) == "TOTAL", F.lit(False))
+    area = plain_number("TOTAL SUP.")
     per_file = s.groupBy("file").agg(
         F.min_by(area, F.when(is_total, F.col("row"))).alias("declared"),
         F.max(is_total.cast("int")).alias("has_total"),
         F.sum(F.when(~F.coalesce(is_total, F.lit(False)), area)).alias("items_total"),
-        F.count_if(~F.coalesce(is_total, F.lit(False))).alias("n_items"),
+        F.count_if(~is_total).alias("n_items"),
     )
     diff = F.coalesce(F.col("items_total"), F.lit(0)) - F.col("declared")
     return ok.select("file").join(per_file, "file", "left").select(

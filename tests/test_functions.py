@@ -15,7 +15,7 @@ from margin_engine.functions.text import code_to_long, code_text, integer_text,
 
 def _eval(spark, values, fn, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"x {dtype}")
-    return [r[0] for r in df.select(fn(F.col("x"))).collect()]
+    return [r[0] for r in df.select(fn("x")).collect()]
 
 
 def test_parse_period(spark):
