@@ -8,6 +8,7 @@ written beside the main output and never block it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,13 @@ from margin_engine.sources.tables import ACTIVITY_ROWS, ITEM_MASTER_RAW, read_ta
 JANUARY = "2025-01-01"
 
 
+def run_concurrently(actions: list, max_workers: int = 8) -> None:
+    """Run independent Spark actions as concurrent jobs and re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
+
+
 def margin_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load activity, pools and master, build the item margin, reconcile January, export.
 
@@ -51,15 +59,20 @@ def margin_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
 
     with_totals = item_margin_with_totals(activity, pools).persist(StorageLevel.MEMORY_AND_DISK)
     margin = with_totals.select(*MARGIN_COLUMNS)
-    write_csv(sort_report(margin), os.path.join(output_dir, "margin"))
-    checks = quality.reconcile_period(margin, quality.january_targets(spark), JANUARY)
-    write_csv(checks, os.path.join(output_dir, "reconcile_january"))
-    write_csv(quality.customer_count(margin), os.path.join(output_dir, "customers"))
-    write_csv(orphan_items(margin, master), os.path.join(output_dir, "orphan_items"))
-    write_csv(zero_area_report(with_totals), os.path.join(output_dir, "zero_area_counts"))
-    write_table(quarantine(activity_raw), os.path.join(output_dir, "activity_quarantine"))
     table = os.path.join(output_dir, "margin_table")
+    # The first write fills the cache; the other outputs only read it, so
+    # they are independent jobs and run concurrently.
     write_table(margin, table)
+    outputs = [
+        lambda: write_csv(sort_report(margin), os.path.join(output_dir, "margin")),
+        lambda: write_csv(quality.reconcile_period(margin, quality.january_targets(spark), JANUARY),
+                          os.path.join(output_dir, "reconcile_january")),
+        lambda: write_csv(quality.customer_count(margin), os.path.join(output_dir, "customers")),
+        lambda: write_csv(orphan_items(margin, master), os.path.join(output_dir, "orphan_items")),
+        lambda: write_csv(zero_area_report(with_totals), os.path.join(output_dir, "zero_area_counts")),
+        lambda: write_table(quarantine(activity_raw), os.path.join(output_dir, "activity_quarantine")),
+    ]
+    run_concurrently(outputs)
     with_totals.unpersist()
     return spark.read.parquet(table)
 
