@@ -285,3 +285,10 @@ def _late_sql():
 
 
 SPEND_TO_MARGIN_SQL, MARGIN_WITH_LEDGER_CHEMICALS_SQL = _late_sql()
+ZERO_AREA_COUNTS_SQL = _SHARES.replace(
+    "sh AS (SELECT r.*, pm.L,", "sh AS (SELECT r.*, pm.L, pm.M, pc.C,"
+) + """
+SELECT period, count(*) AS n_rows, count(*) FILTER (WHERE M = 0) AS n_period_zero,
+       count(*) FILTER (WHERE M < 0) AS n_period_negative, count(*) FILTER (WHERE C = 0) AS n_customer_zero,
+       count(*) FILTER (WHERE C < 0) AS n_customer_negative, count(*) FILTER (WHERE M IS NULL OR C IS NULL) AS n_total_null
+FROM sh GROUP BY period"""

@@ -301,3 +301,11 @@ SELECT s.file, s.row, ok.mes, {sql_rules.integer_text('s.articulo')} AS articulo
 FROM srows s JOIN ok USING (file)
 LEFT JOIN rev ON rev.file = s.file AND rev.code = {sql_rules.code_text('s.cliente')}
 LEFT JOIN lab ON lab.file = s.file"""
+WORKBOOK_FILE_STATUS_OK_SQL = f"{_W} SELECT files.file, ok.file IS NOT NULL AS ok FROM files LEFT JOIN ok USING (file)"
+SURFACE_SHEET_TABLE_SQL = f"""{_W}
+SELECT file, row, articulo, descripcion, cliente, nombre, total_sup FROM srows"""
+SURFACE_REVENUE_LOOKUP_SQL = f"""{_W}
+SELECT s.file, s.row, {sql_rules.integer_text('s.articulo')} AS articulo, {sql_rules.code_text('s.cliente')} AS cod_text,
+       {sql_rules.code_long(sql_rules.code_text('s.cliente'))} AS cod_cliente,
+       CAST(coalesce(rev.revenue, 0) AS DECIMAL(18,2)) AS ingresos
+FROM srows s LEFT JOIN rev ON rev.file = s.file AND rev.code = {sql_rules.code_text('s.cliente')}"""
