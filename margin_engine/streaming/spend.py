@@ -2,16 +2,19 @@
 
 Lines are classified and parsed as in the batch job and summed per month
 in streaming state (one row per month, so the state stays small). Each
-micro-batch rewrites the stored monthly table from the complete state, so
-late lines of earlier months update their month and nothing is dropped.
+micro-batch emits only the months it changed and replaces just those
+months' partitions of the stored table, so late lines of earlier months
+update their month, nothing is dropped, and the other months are never
+rewritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from margin_engine.plans.spend import finish_monthly, spend_lines, spend_sums
+from margin_engine.plans.spend import SPEND_COLUMNS, finish_monthly, spend_lines, spend_sums
 from margin_engine.session import run_dir
 from margin_engine.sources.tables import SUPPLIER_DOC_LINES
 from margin_engine.streaming.common import read_stream, run_to_end, use_rocksdb_state
@@ -31,16 +34,21 @@ def start_spend_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the running monthly spend; the table at ``table_path`` is rewritten each batch."""
+    """Start the running monthly spend; changed months of ``table_path`` are replaced each batch."""
     use_rocksdb_state(spark)
     lines = read_stream(spark, source_dir, SUPPLIER_DOC_LINES, file_glob, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        finish_monthly(batch).write.mode("overwrite").parquet(table_path)
+        (
+            finish_monthly(batch).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("MES")
+            .parquet(table_path)
+        )
 
     w = (
         monthly_spend_stream(lines)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
     )
@@ -52,4 +60,13 @@ def run_spend_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the supplier lines table through the running spend and return the stored table."""
     base = run_dir(spark, "spend_stream")
     run_to_end(start_spend_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint", "supplier_doc_lines.parquet"))
-    return spark.read.parquet(f"{base}/table")
+    return read_spend_table(spark, f"{base}/table")
+
+
+def read_spend_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored monthly spend, MES first."""
+    schema = T.StructType(
+        [T.StructField(name, T.DecimalType(28, 2)) for name, _, _ in SPEND_COLUMNS] + [T.StructField("MES", T.StringType())]
+    )
+    df = spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
+    return df.select("MES", *[name for name, _, _ in SPEND_COLUMNS])

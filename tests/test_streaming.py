@@ -12,7 +12,7 @@ from margin_engine.plans.spend import monthly_spend
 from margin_engine.sources.tables import read_table
 from margin_engine.streaming.common import run_to_end
 from margin_engine.streaming.ledger import start_ledger_dedupe
-from margin_engine.streaming.spend import start_spend_stream
+from margin_engine.streaming.spend import read_spend_table, start_spend_stream
 
 
 def _same(a, b):
@@ -41,5 +41,5 @@ def test_spend_stream_with_late_lines(spark, odd, tmp_path):
     run_to_end(start_spend_stream(spark, landing, table, ck, max_files_per_trigger=1))
     lines.filter(early).repartition(2).write.parquet(f"{landing}/round=2")
     run_to_end(start_spend_stream(spark, landing, table, ck, max_files_per_trigger=1))
-    _same(spark.read.parquet(table), monthly_spend(lines))
+    _same(read_spend_table(spark, table), monthly_spend(lines))
     assert os.path.isdir(ck)
