@@ -31,6 +31,7 @@ from margin_engine.plans.workbooks import ACTIVITY_COLUMNS, catalog, consolidate
 from margin_engine.session import run_dir
 from margin_engine.sources.csv import read_csv, read_regional_csv, write_csv, write_regional_csv
 from margin_engine.sources.tables import ACTIVITY_ROWS, ITEM_MASTER_RAW, read_table, write_table
+from margin_engine.sources.workbooks import read_workbook_cells
 
 JANUARY = "2025-01-01"
 
@@ -106,6 +107,26 @@ def consolidate_job(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     return activity
 
 
+def workbook_files_job(
+    spark: SparkSession, workbook_dir: str, output_dir: str, glob: str = "ER_*-*_SUPERFICIE.XLS*"
+) -> DataFrame:
+    """Monthly workbook files to activity: list by name pattern (case-sensitive), decode
+    (.xlsx and legacy .xls) on the executors, consolidate, and write the activity as
+    regional CSV with the per-file status beside it.
+
+    The decoded cells are written once as a table and read back, so the
+    consolidation's several passes never decode a workbook twice.
+    """
+    cells_path = os.path.join(output_dir, "cells")
+    write_table(read_workbook_cells(spark, workbook_dir, glob), cells_path)
+    cells = spark.read.parquet(cells_path)
+    cat = catalog(cells)
+    activity = consolidate_activity(cells, cat)
+    write_regional_csv(activity.select(*ACTIVITY_COLUMNS), os.path.join(output_dir, "activity"))
+    write_table(workbook_status(cells, cat), os.path.join(output_dir, "workbook_status"))
+    return activity
+
+
 def regional_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity written as regional CSV and read back with its declared schema."""
     path = run_dir(spark, "activity_regional_csv")

@@ -120,3 +120,33 @@ def test_refresh_replaces_only_given_periods(spark, sf001, tmp_path):
     assert after.count() == n_other
     jobs.refresh_periods(spark, sf001, path, ["2025-01-01", "2025-02-01"])
     assert sorted(jobs.read_margin_table(spark, path).collect(), key=repr) == before
+
+
+def test_workbook_files_job(spark, tmp_path):
+    """Workbooks in a folder: the name pattern selects files, a good file is consolidated,
+    bad files are reported without stopping the others."""
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+
+    def row(r, *vals):
+        cells = "".join(f'<c r="{chr(65 + i)}{r}" t="inlineStr"><is><t>{v}</t></is></c>' if isinstance(v, str)
+                        else f'<c r="{chr(65 + i)}{r}"><v>{v}</v></c>' for i, v in enumerate(vals) if v is not None)
+        return f'<row r="{r}">{cells}</row>'
+
+    surface = (row(1, "ARTICULO", "DESCRIPCIÓN", "CLIENTE", "NOMBRE", "TOTAL SUP.")
+               + row(2, 371, "PANEL", 10, "ALFA", 60) + row(3, 372, "MARCO", 10, "ALFA", 20))
+    statement = row(1, "ESTADO") + row(2, "CLIENTE", "NOMBRE", "MALBEC", "NETO") + row(3, 10, "ALFA", 400, 600) \
+        + row(4, "MOD", None, 50, 150)
+    data = _xlsx({"SUP_PINTADA": surface, "ESTADO_DE_RESULTADO": statement})
+    assert ns in data.decode("latin-1")
+    os.makedirs(tmp_path / "in" / "plant")
+    (tmp_path / "in" / "plant" / "ER_01-2025_SUPERFICIE.XLSX").write_bytes(data)
+    (tmp_path / "in" / "plant" / "ER_02-2025_SUPERFICIE.XLSX").write_bytes(b"garbage")
+    (tmp_path / "in" / "plant" / "ER_03-2025_SUPERFICIE.xlsx").write_bytes(data)
+    out = str(tmp_path / "out")
+    rows = sorted(tuple(r)[2:] for r in jobs.workbook_files_job(spark, str(tmp_path / "in"), out).collect())
+    assert rows == [
+        ("01-2025", "371", "PANEL", 10, "ALFA", D("60.0000"), D("1000.00"), D("200.00")),
+        ("01-2025", "372", "MARCO", 10, "ALFA", D("20.0000"), D("1000.00"), D("200.00")),
+    ]
+    status = {os.path.basename(r.file): r.ok for r in spark.read.parquet(f"{out}/workbook_status").collect()}
+    assert status == {"ER_01-2025_SUPERFICIE.XLSX": True, "ER_02-2025_SUPERFICIE.XLSX": False}
