@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from margin_engine.functions.categories import classify_description
 from margin_engine.functions.months import month_from_filename, month_number, parse_period
