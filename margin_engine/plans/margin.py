@@ -56,9 +56,14 @@ def item_margin_with_totals(activity_conf: DataFrame, pools: DataFrame) -> DataF
     ).selectExpr(*MARGIN_COLUMNS, "M", "C")
 
 
+# Columns that break ties after the report order: they make the export order
+# deterministic and let the range partitioner split rows sharing the three keys.
+TIEBREAK = ["cod_cliente", "descripcion", "m2", "ingresos", "cmg"]
+
+
 def sort_report(margin: DataFrame) -> DataFrame:
     """Export order: period, customer name, item, each ascending with NULLs last."""
-    return margin.orderBy(*[F.col(c).asc_nulls_last() for c in REPORT_ORDER])
+    return margin.orderBy(*[F.col(c).asc_nulls_last() for c in REPORT_ORDER + TIEBREAK])
 
 
 def orphan_items(margin: DataFrame, master_keys: DataFrame) -> DataFrame:
