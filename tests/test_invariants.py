@@ -81,3 +81,11 @@ def test_scan_prunes_columns(spark, sf001):
     plan = _plan(margin.run_item_margin(spark, sf001))
     assert "ReadSchema: struct<mes:string,articulo:string" in plan or "ReadSchema" in plan
     assert "fec_entrega" not in plan
+
+
+@pytest.mark.parametrize("run", [margin.run_item_margin, reports.run_customer_ranking, reports.run_seasonality,
+                                 reports.run_customer_pareto, reports.run_customer_margin_change,
+                                 workbooks.run_consolidate_activity])
+def test_no_single_partition_exchange(spark, sf001, run):
+    """Windows are partitioned and nothing funnels all rows through one task."""
+    assert "SinglePartition" not in _plan(run(spark, sf001))
