@@ -1,23 +1,37 @@
-"""Column expressions used across the jobs; all are native Spark expressions."""
+"""Column rules used across the jobs; all are native Spark expressions.
 
+The rules take column names and build each expression from Spark SQL text.
+"""
+
+from margin_engine.functions.categories import SPEND_DEFAULT, SPEND_RULES, classify_description
+from margin_engine.functions.checks import contribution_margin, deviation_pct, per_unit, round_measures, verdict
+from margin_engine.functions.months import (
+    base_name,
+    is_period_label,
+    month_from_filename,
+    month_number,
+    parse_period,
+    period_label,
+)
 from margin_engine.functions.text import (
-    strip_ws,
     blank_to_null,
-    plain_number,
-    lenient_number,
-    integer_text,
-    item_key,
     code_text,
     code_to_long,
+    customer_code,
+    integer_text,
+    item_key,
+    lenient_number,
+    parse_date,
+    plain_number,
+    strip_ws,
+    sum_columns,
     supplier_code,
 )
-from margin_engine.functions.months import month_number, parse_period, period_label, base_name, month_from_filename
-from margin_engine.functions.categories import classify_description, SPEND_RULES, SPEND_DEFAULT
-from margin_engine.functions.checks import deviation_pct, verdict
 
 __all__ = [
-    "strip_ws", "blank_to_null", "plain_number", "lenient_number", "integer_text", "item_key",
-    "code_text", "code_to_long", "supplier_code", "month_number", "parse_period", "period_label",
-    "base_name", "month_from_filename", "classify_description", "SPEND_RULES", "SPEND_DEFAULT",
-    "deviation_pct", "verdict",
+    "SPEND_DEFAULT", "SPEND_RULES", "classify_description",
+    "contribution_margin", "deviation_pct", "per_unit", "round_measures", "verdict",
+    "base_name", "is_period_label", "month_from_filename", "month_number", "parse_period", "period_label",
+    "blank_to_null", "code_text", "code_to_long", "customer_code", "integer_text", "item_key",
+    "lenient_number", "parse_date", "plain_number", "strip_ws", "sum_columns", "supplier_code",
 ]
