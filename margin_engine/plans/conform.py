@@ -14,6 +14,7 @@ from margin_engine.functions.months import is_period_label, month_number, parse_
 from margin_engine.functions.text import item_key_sql
 from margin_engine.functions.text import item_key
 from margin_engine.operators.cleaning import drop_total_rows
+from margin_engine.operators.joins import broadcast_if_small, materialize
 from margin_engine.plans import sql_rules
 from margin_engine.sources.tables import read_table
 
@@ -106,15 +107,15 @@ def enrich_from_master(activity_conf: DataFrame, master_dedup: DataFrame) -> Dat
     """Add the master's customer, area per piece and line speed to every activity row.
 
     A left join on the item key against one row per key: the row count never
-    changes and nothing in the activity is overwritten.
+    changes and nothing in the activity is overwritten. The master is
+    materialized and broadcast when its row count allows, so the activity
+    is not shuffled for the join.
     """
-    m = master_dedup.select(
-        F.col("articulo").alias("_key"),
-        F.col("cod_cliente").alias("master_cod_cliente"),
-        F.col("cliente").alias("master_cliente"),
-        F.col("m2").alias("master_m2"),
-        "velocidad_linea",
+    m = master_dedup.selectExpr(
+        "articulo AS _key", "cod_cliente AS master_cod_cliente", "cliente AS master_cliente",
+        "m2 AS master_m2", "velocidad_linea",
     )
+    m = broadcast_if_small(materialize(m))
     return (
         activity_conf.join(m, activity_conf["articulo"] == m["_key"], "left")
         .withColumn("in_master", F.col("_key").isNotNull())
@@ -124,7 +125,7 @@ def enrich_from_master(activity_conf: DataFrame, master_dedup: DataFrame) -> Dat
 
 def coverage_flag(activity_conf: DataFrame, master_keys: DataFrame) -> DataFrame:
     """period, articulo, cod_cliente and whether the master covers the item."""
-    k = master_keys.select(F.col("articulo").alias("_key"), "in_master")
+    k = broadcast_if_small(materialize(master_keys.selectExpr("articulo AS _key", "in_master")))
     return (
         activity_conf.select("period", "articulo", "cod_cliente")
         .join(k, F.col("articulo") == F.col("_key"), "left")

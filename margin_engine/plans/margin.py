@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margin_engine.operators.allocation import allocate, shares, with_totals
+from margin_engine.operators.joins import broadcast_if_small, materialize
 from margin_engine.plans import sql_rules
 from margin_engine.plans.conform import conform_activity, conform_cost_pools, conform_item_master
 from margin_engine.sources.tables import read_table
@@ -70,7 +71,7 @@ def orphan_items(margin: DataFrame, master_keys: DataFrame) -> DataFrame:
     """Items of the margin missing from the master: a coverage warning only."""
     return (
         margin.filter(F.col("articulo").isNotNull())
-        .join(master_keys.select("articulo"), "articulo", "left_anti")
+        .join(broadcast_if_small(materialize(master_keys.select("articulo"))), "articulo", "left_anti")
         .groupBy("articulo")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("period").alias("n_periods"))
     )
