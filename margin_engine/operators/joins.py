@@ -18,7 +18,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     from margin_engine.session import shared_dir
 
-    shared_dir(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    base = shared_dir(df.sparkSession)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return df.checkpoint(eager=True)
 
 
