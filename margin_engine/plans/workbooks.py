@@ -309,3 +309,17 @@ SELECT s.file, s.row, {sql_rules.integer_text('s.articulo')} AS articulo, {sql_r
        {sql_rules.code_long(sql_rules.code_text('s.cliente'))} AS cod_cliente,
        CAST(coalesce(rev.revenue, 0) AS DECIMAL(18,2)) AS ingresos
 FROM srows s LEFT JOIN rev ON rev.file = s.file AND rev.code = {sql_rules.code_text('s.cliente')}"""
+SURFACE_TOTAL_CHECK_SQL = f"""{_W},
+t AS (SELECT *, coalesce(upper({sql_rules.strip('articulo')}) = 'TOTAL', false) AS is_total,
+             {sql_rules.plain_number('total_sup')} AS area FROM srows),
+p AS (SELECT file, arg_min_null(area, row) FILTER (WHERE is_total) AS declared, bool_or(is_total) AS has_total,
+             sum(area) FILTER (WHERE NOT is_total) AS items_total, count(*) FILTER (WHERE NOT is_total) AS n_items
+      FROM t GROUP BY file),
+j AS (SELECT ok.file, p.declared, p.has_total, p.items_total, coalesce(p.n_items, 0) AS n_items,
+             coalesce(p.items_total, 0) - p.declared AS diff
+      FROM ok LEFT JOIN p USING (file))
+SELECT file, CAST(declared AS DECIMAL(28,4)) AS declared_total, CAST(items_total AS DECIMAL(28,4)) AS items_total,
+       n_items, CAST(diff AS DECIMAL(28,4)) AS difference,
+       CASE WHEN NOT coalesce(has_total, false) THEN 'no_total_row' WHEN declared IS NULL THEN 'no_total_value'
+            WHEN abs(diff) <= 0.01 THEN 'ok' ELSE 'mismatch' END AS status
+FROM j"""

@@ -70,6 +70,7 @@ CASES = {
     "surface_sheet_table": (workbooks.run_surface_sheet_table, workbooks.SURFACE_SHEET_TABLE_SQL),
     "surface_revenue_lookup": (workbooks.run_surface_revenue_lookup, workbooks.SURFACE_REVENUE_LOOKUP_SQL),
     "zero_area_counts": (margin.run_zero_area_counts, margin.ZERO_AREA_COUNTS_SQL),
+    "surface_total_check": (workbooks.run_surface_total_check, workbooks.SURFACE_TOTAL_CHECK_SQL),
 }
 ORDERED = {"ledger_preview", "customer_trend"}
 
