@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "margin-engine") -> SparkSession:
@@ -29,14 +30,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts, stored tables and stream state.
 
     It is the folder named by ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). Only when neither is set, as in a local test, a
-    fresh local folder is created and registered as the checkpoint directory.
+    checkpoint directory). When neither is set, a local session gets a fresh
+    local folder; a cluster session gets an error, because its executors would
+    not see a folder of one machine.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="margin-engine-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -45,3 +46,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder path, unique to this run, inside the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once as Parquet in the shared folder and read it back.
+
+    Later uses read the files instead of recomputing them, a lost executor costs
+    nothing that was written, and Spark knows the table's size in bytes when it
+    chooses joins. The files stay until the shared folder is cleaned.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
