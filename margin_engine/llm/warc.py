@@ -205,7 +205,8 @@ def read_warc(index: DataFrame) -> DataFrame:
                     yield pd.DataFrame(found).astype({"id": "Int64", "refers_to": "Int64"})
 
     bundles = index.select("bundle").distinct()
-    return bundles.mapInPandas(records, RECORDS)
+    # One task for each bundle: by the size of their names alone Spark would put all bundles into one task.
+    return bundles.repartition(max(1, bundles.count())).mapInPandas(records, RECORDS)
 
 
 def read_records(wanted: DataFrame) -> DataFrame:
