@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from margin_engine.operators.joins import broadcast_if_small, materialize
+from margin_engine.session import stored
 
 
 def _ratio(num: str, den: str) -> str:
@@ -74,10 +74,6 @@ def area_totals(activity_conf: DataFrame) -> DataFrame:
     ).unionByName(per_customer.select(F.lit("customer").alias("level"), "period", "cod_cliente", "m2_total", "n_rows"))
 
 
-# Largest number of (period, customer) totals broadcast to the activity scan (about 100 MB).
-TOTALS_BROADCAST_ROWS = 1_000_000
-
-
 def with_totals(activity_conf: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
     """Rows with a customer, carrying M, L and C (and any extra monthly
     columns of ``monthly``, joined by period).
@@ -85,14 +81,14 @@ def with_totals(activity_conf: DataFrame, monthly: DataFrame | None = None) -> D
     The big side is joined once, to the (period, customer) totals; the
     join is NULL-safe on the customer so that no NULL filter is pushed
     into the aggregate, and rows without a customer are dropped after it.
-    The totals are materialized once and, when their row count is within
-    ``TOTALS_BROADCAST_ROWS``, broadcast, so the activity is never
-    shuffled; a larger set falls back to a shuffle join with skew splitting.
+    The totals are stored once, so Spark knows their size in bytes: below its
+    broadcast threshold the activity is never shuffled; above it the join is a
+    shuffle join whose skewed customers are split.
     """
     t = group_totals(activity_conf)
     if monthly is not None:
         t = t.join(F.broadcast(monthly), "period", "left")
-    t = broadcast_if_small(materialize(t), TOTALS_BROADCAST_ROWS)
+    t = stored(t, "area-totals")
     t = t.withColumnsRenamed({"period": "_p", "cod_cliente": "_c"})
     joined = activity_conf.join(t, F.expr("period = _p AND cod_cliente <=> _c"), "left").drop("_p", "_c")
     return joined.filter("cod_cliente IS NOT NULL")

@@ -88,6 +88,16 @@ def sheet_table(cells: DataFrame, sheet: str, names: list[str], header_rows: Dat
     )
 
 
+def surface_table(cells: DataFrame) -> DataFrame:
+    """The surface sheet's rows of every file whose surface header is complete.
+
+    Unlike consolidation this asks nothing of the file's name or other sheets.
+    """
+    found = header_positions(cells, SURFACE_SHEET, SURFACE_COLUMNS).groupBy("file").count()
+    complete = found.filter(F.col("count") == len(SURFACE_COLUMNS))
+    return sheet_table(cells.join(complete, "file", "left_semi"), SURFACE_SHEET, SURFACE_COLUMNS)
+
+
 def _names_map(pairs_col: str):
     """map<col, name> from a collected list of (name, col) structs, first column per name."""
     return F.map_from_entries(F.transform(F.col(pairs_col), lambda x: F.struct(x["col"], x["name"])))
@@ -101,16 +111,22 @@ def workbook_catalog(cells: DataFrame, pattern: str = WORKBOOK_NAME_PATTERN) ->
     Two passes over the cells: one aggregate per file for the decode error,
     the sheets present and the statement header row; and one over the cells
     that look like a required header, joined to those header rows. The name
-    filter is applied in the scans, so unlisted files cost nothing more. A
-    file fails when it cannot be decoded, lacks either sheet, or lacks a
-    required header (surface headers in row 0, statement headers in the row
-    found by the marker text); a failure skips only that file.
+    filter is applied in the scans, so unlisted files cost nothing more.
+
+    ``reason`` is the first that applies: ``unreadable`` (the file has a row
+    without a sheet, whose value is the ``message``), ``missing_sheet``, or
+    ``missing_column`` (surface headers in row 0, statement headers in the row
+    found by the marker text). A failure skips only that file.
     """
     listed = cells.filter(base_name(F.col("file")).rlike(pattern))
     statement = F.col("sheet") == STATEMENT_SHEET
     marker = F.when(statement, F.upper(F.col("value")).contains(HEADER_MARKER))
     flags = listed.groupBy("file").agg(
-        F.max(F.when(F.col("sheet").isNull() & (F.col("kind") == "error"), F.col("value"))).alias("decode_error"),
+        F.max(F.col("sheet").isNull()).alias("unreadable"),
+        F.coalesce(
+            F.max(F.when(F.col("sheet").isNull() & (F.col("kind") == "error"), F.col("value"))),
+            F.max(F.when(F.col("sheet").isNull(), F.col("value"))),
+        ).alias("message"),
         F.max((F.col("sheet") == SURFACE_SHEET).cast("int")).alias("has_surface"),
         F.max(statement.cast("int")).alias("has_statement"),
         F.coalesce(F.min(F.when(marker, F.col("row"))), F.lit(0)).cast("int").alias("header_row"),
@@ -141,22 +157,14 @@ def workbook_catalog(cells: DataFrame, pattern: str = WORKBOOK_NAME_PATTERN) ->
     j = j.withColumns({"surface_pairs": F.coalesce("surface_pairs", empty),
                        "statement_pairs": F.coalesce("statement_pairs", empty)})
 
-    def missing(pairs: str, required: list[str]):
-        have = F.transform(F.col(pairs), lambda x: x["name"])
-        return F.array_join(F.array_except(F.array(*[F.lit(n) for n in required]), have), ", ")
-
-    ms, mt = missing("surface_pairs", SURFACE_COLUMNS), missing("statement_pairs", STATEMENT_COLUMNS)
-    reason = (
-        F.when(F.col("decode_error").isNotNull(), F.concat(F.lit("unreadable: "), F.col("decode_error")))
-        .when(F.coalesce(F.col("has_surface"), F.lit(0)) == 0, F.lit(f"missing sheet {SURFACE_SHEET}"))
-        .when(ms != "", F.concat(F.lit(f"missing columns in {SURFACE_SHEET}: "), ms))
-        .when(F.coalesce(F.col("has_statement"), F.lit(0)) == 0, F.lit(f"missing sheet {STATEMENT_SHEET}"))
-        .when(mt != "", F.concat(F.lit(f"missing columns in {STATEMENT_SHEET}: "), mt))
-    )
+    has_both = F.coalesce(F.col("has_surface") + F.col("has_statement"), F.lit(0)) == 2
+    all_names = (F.size("surface_pairs") == len(SURFACE_COLUMNS)) & (F.size("statement_pairs") == len(STATEMENT_COLUMNS))
+    reason = F.when(F.col("unreadable"), "unreadable").when(~has_both, "missing_sheet").when(~all_names, "missing_column")
     return j.select(
         "file", "base_name", "mes",
         reason.isNull().alias("ok"),
         reason.alias("reason"),
+        F.when(F.col("unreadable"), F.col("message")).alias("message"),
         F.coalesce("header_row", F.lit(0)).alias("header_row"),
         _names_map("surface_pairs").alias("surface_names"),
         _names_map("statement_pairs").alias("statement_names"),

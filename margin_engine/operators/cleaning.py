@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from margin_engine.functions.sql import expr, ref, regex
-from margin_engine.functions.text import WS, strip_ws, supplier_code
+from margin_engine.functions.text import WS, supplier_code
 
 # A plain numeral equal to zero, white space around it allowed: '0', ' 0.0 ', '000000', '-0'.
 _ZERO_NUMERAL = rf"^{WS}*[+-]?(0+\.?0*|\.0+){WS}*$"
@@ -92,11 +92,6 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
 
 
-def strip_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Strip white space at both ends of the given text columns."""
-    return df.withColumns({c: strip_ws(c) for c in columns})
-
-
 def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Select, order, rename or copy columns by ``source -> target``; a missing source is an error."""
     missing = [src for src in mapping if src not in df.columns]

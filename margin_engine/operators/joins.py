@@ -5,32 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast after its size was checked.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate once and cut its lineage.
-
-    The result is written to the session's checkpoint folder (shared across
-    executors on a cluster), so every later use reads it instead of
-    recomputing it, and a lost executor does not force a recomputation.
-    """
-    from margin_engine.session import shared_dir
-
-    sc = df.sparkSession.sparkContext
-    base = shared_dir(df.sparkSession)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(base)
-    return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a materialized side only when its row count is within ``max_rows``;
-    a larger side is left to a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def lookup_with_default(df: DataFrame, lookup: DataFrame, on: list[str], value: str, default=0) -> DataFrame:
     """Left-join ``lookup`` (one row per key) and fill a missing ``value`` with ``default``.
 

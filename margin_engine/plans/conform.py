@@ -14,8 +14,8 @@ from margin_engine.functions.months import is_period_label, month_number, parse_
 from margin_engine.functions.text import item_key_sql
 from margin_engine.functions.text import item_key
 from margin_engine.operators.cleaning import drop_total_rows
-from margin_engine.operators.joins import broadcast_if_small, materialize
 from margin_engine.plans import sql_rules
+from margin_engine.session import stored
 from margin_engine.sources.tables import read_table
 
 ACTIVITY_COLUMNS = ["period", "mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
@@ -108,14 +108,13 @@ def enrich_from_master(activity_conf: DataFrame, master_dedup: DataFrame) -> Dat
 
     A left join on the item key against one row per key: the row count never
     changes and nothing in the activity is overwritten. The master is
-    materialized and broadcast when its row count allows, so the activity
-    is not shuffled for the join.
+    stored first, so that Spark chooses the join by its size in bytes.
     """
     m = master_dedup.selectExpr(
         "articulo AS _key", "cod_cliente AS master_cod_cliente", "cliente AS master_cliente",
         "m2 AS master_m2", "velocidad_linea",
     )
-    m = broadcast_if_small(materialize(m))
+    m = stored(m, "item-master")
     return (
         activity_conf.join(m, activity_conf["articulo"] == m["_key"], "left")
         .withColumn("in_master", F.col("_key").isNotNull())
@@ -125,7 +124,7 @@ def enrich_from_master(activity_conf: DataFrame, master_dedup: DataFrame) -> Dat
 
 def coverage_flag(activity_conf: DataFrame, master_keys: DataFrame) -> DataFrame:
     """period, articulo, cod_cliente and whether the master covers the item."""
-    k = broadcast_if_small(materialize(master_keys.selectExpr("articulo AS _key", "in_master")))
+    k = stored(master_keys.selectExpr("articulo AS _key", "in_master"), "item-keys")
     return (
         activity_conf.select("period", "articulo", "cod_cliente")
         .join(k, F.col("articulo") == F.col("_key"), "left")

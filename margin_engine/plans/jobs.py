@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from margin_engine.plans.margin import (
 )
 from margin_engine.plans.spend import monthly_spend
 from margin_engine.plans.workbooks import ACTIVITY_COLUMNS, catalog, consolidate_activity, workbook_status
-from margin_engine.session import run_dir
+from margin_engine.session import run_dir, stored
 from margin_engine.sources.csv import read_csv, read_regional_csv, write_csv, write_regional_csv
 from margin_engine.sources.tables import ACTIVITY_ROWS, ITEM_MASTER_RAW, read_table, write_table
 from margin_engine.sources.workbooks import read_workbook_cells
@@ -127,6 +128,29 @@ def workbook_files_job(
     return activity
 
 
+def workbooks_to_margin_job(cells: DataFrame, pools: DataFrame, output_dir: str) -> DataFrame:
+    """Workbook cells to item margin.
+
+    Beside the returned margin it writes the file status, the activity as
+    regional CSV for the plants, and the January check.
+    """
+    spark, cat = cells.sparkSession, catalog(cells)
+    activity = stored(consolidate_activity(cells, cat).select(*ACTIVITY_COLUMNS), "workbook-activity")
+    margin = stored(item_margin(conform_activity(activity, dated_only=True), pools), "workbook-margin")
+    check = quality.reconcile_period(margin, quality.january_targets(spark), JANUARY)
+    run_concurrently([
+        lambda: write_table(workbook_status(cells, cat), os.path.join(output_dir, "workbook_status")),
+        lambda: write_regional_csv(activity, os.path.join(output_dir, "activity")),
+        lambda: write_csv(check, os.path.join(output_dir, "reconcile_january")),
+    ])
+    return margin
+
+
+def run_workbooks_to_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    pools = conform_cost_pools(read_table(spark, data_dir, "cost_pools"))
+    return workbooks_to_margin_job(read_table(spark, data_dir, "workbook_cells"), pools, run_dir(spark, "workbooks-to-margin"))
+
+
 def regional_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity written as regional CSV and read back with its declared schema."""
     path = run_dir(spark, "activity_regional_csv")
@@ -160,11 +184,11 @@ MARGIN_SCHEMA = T.StructType([
 ])
 
 
-def _margin_from(spark: SparkSession, input_dir: str) -> DataFrame:
-    return item_margin(
-        conform_activity(read_table(spark, input_dir, "activity_rows"), dated_only=True),
-        conform_cost_pools(read_table(spark, input_dir, "cost_pools")),
-    )
+def _margin_from(spark: SparkSession, input_dir: str, periods: list[str] | None = None) -> DataFrame:
+    activity = conform_activity(read_table(spark, input_dir, "activity_rows"), dated_only=True)
+    if periods is not None:  # before the totals, so that only these periods are added up
+        activity = activity.filter(F.col("period").isin([date.fromisoformat(p) for p in periods]))
+    return item_margin(activity, conform_cost_pools(read_table(spark, input_dir, "cost_pools")))
 
 
 def write_margin_table(spark: SparkSession, input_dir: str, table_path: str) -> None:
@@ -176,11 +200,11 @@ def refresh_periods(spark: SparkSession, input_dir: str, table_path: str, period
     """Recompute the given periods and replace exactly their partitions.
 
     The margin of a period depends only on that period's activity, pools and
-    the master, so the period filter is pushed below the period aggregates.
+    the master, so the activity is filtered before its totals are taken.
     Each period's folder is overwritten, also with no rows when the period no
     longer has any; other periods are left as stored.
     """
-    margin = _margin_from(spark, input_dir)
+    margin = stored(_margin_from(spark, input_dir, periods), "refreshed-periods")
     for p in periods:
         part = margin.filter(F.col("period") == F.lit(p).cast("date")).drop("period")
         part.write.mode("overwrite").parquet(f"{table_path}/period={p}")
@@ -204,6 +228,7 @@ def margin_monthly_refresh(spark: SparkSession, data_dir: str, periods: tuple[st
 
 LEDGER_KEY = ["fecha", "contacto", "concepto", "neto", "mes"]
 LEDGER_PARTITION = "fecha_month"
+LEDGER_SCHEMA = f"fecha date, contacto string, concepto string, neto decimal(18,2), mes int, {LEDGER_PARTITION} date"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -227,14 +252,14 @@ def merge_ledger_batch(spark: SparkSession, raw_batch: DataFrame, table_path: st
     if _exists(spark, table_path):
         # The months of one batch: at most one value per calendar month.
         months = [r[0] for r in clean.select(LEDGER_PARTITION).distinct().collect()]
-        stored = read_ledger_table(spark, table_path, keep_partition=True)
+        history = read_ledger_table(spark, table_path, keep_partition=True)
         dated = [m for m in months if m is not None]
         keep = F.col(LEDGER_PARTITION).isin(dated) if dated else F.lit(False)
         if None in months:
             keep = keep | F.col(LEDGER_PARTITION).isNull()
-        stored = stored.filter(keep)
-        cond = [clean[c].eqNullSafe(stored[c]) for c in LEDGER_KEY]
-        new = clean.join(stored, cond, "left_anti")
+        history = history.filter(keep)
+        cond = [clean[c].eqNullSafe(history[c]) for c in LEDGER_KEY]
+        new = clean.join(history, cond, "left_anti")
     else:
         new = clean
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
@@ -247,5 +272,6 @@ def merge_ledger_batch(spark: SparkSession, raw_batch: DataFrame, table_path: st
 
 def read_ledger_table(spark: SparkSession, table_path: str, keep_partition: bool = False) -> DataFrame:
     """The stored clean ledger (its month partition column only on request)."""
-    df = spark.read.parquet(table_path)
+    # Declared, since a table that got only batches without clean invoices has no data files.
+    df = spark.read.schema(LEDGER_SCHEMA).parquet(table_path)
     return df if keep_partition else df.select(*LEDGER_KEY)

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margin_engine.operators.allocation import allocate, shares, with_totals
-from margin_engine.operators.joins import broadcast_if_small, materialize
 from margin_engine.plans import sql_rules
 from margin_engine.plans.conform import conform_activity, conform_cost_pools, conform_item_master
+from margin_engine.session import stored
 from margin_engine.sources.tables import read_table
 
 MARGIN_COLUMNS = [
@@ -71,30 +71,27 @@ def orphan_items(margin: DataFrame, master_keys: DataFrame) -> DataFrame:
     """Items of the margin missing from the master: a coverage warning only."""
     return (
         margin.filter(F.col("articulo").isNotNull())
-        .join(broadcast_if_small(materialize(master_keys.select("articulo"))), "articulo", "left_anti")
+        .join(stored(master_keys.select("articulo"), "item-keys"), "articulo", "left_anti")
         .groupBy("articulo")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("period").alias("n_periods"))
     )
 
 
 def zero_area_counts(activity_conf: DataFrame) -> DataFrame:
-    """Per period, margin rows whose month or customer-month area is zero or negative.
+    """One row: how many margin rows have a month or customer-month area of zero, or below it.
 
-    Those are the rows whose shares fall to NULL (a NULL total is counted
-    apart, as it also leaves the share NULL).
+    Those are rows whose shares fall to NULL. Rows whose total is NULL count in none.
     """
     return zero_area_report(with_totals(activity_conf))
 
 
 def zero_area_report(rows_with_totals: DataFrame) -> DataFrame:
     """The zero-area counts of rows that carry their ``M`` and ``C``."""
-    return rows_with_totals.groupBy("period").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("M") == 0).alias("n_period_zero"),
-        F.count_if(F.col("M") < 0).alias("n_period_negative"),
-        F.count_if(F.col("C") == 0).alias("n_customer_zero"),
-        F.count_if(F.col("C") < 0).alias("n_customer_negative"),
-        F.count_if(F.col("M").isNull() | F.col("C").isNull()).alias("n_total_null"),
+    return rows_with_totals.agg(
+        F.count_if(F.col("M") == 0).alias("rows_zero_period"),
+        F.count_if(F.col("C") == 0).alias("rows_zero_customer"),
+        F.count_if(F.col("M") < 0).alias("rows_negative_period"),
+        F.count_if(F.col("C") < 0).alias("rows_negative_customer"),
     )
 
 
@@ -294,7 +291,6 @@ SPEND_TO_MARGIN_SQL, MARGIN_WITH_LEDGER_CHEMICALS_SQL = _late_sql()
 ZERO_AREA_COUNTS_SQL = _SHARES.replace(
     "sh AS (SELECT r.*, pm.L,", "sh AS (SELECT r.*, pm.L, pm.M, pc.C,"
 ) + """
-SELECT period, count(*) AS n_rows, count(*) FILTER (WHERE M = 0) AS n_period_zero,
-       count(*) FILTER (WHERE M < 0) AS n_period_negative, count(*) FILTER (WHERE C = 0) AS n_customer_zero,
-       count(*) FILTER (WHERE C < 0) AS n_customer_negative, count(*) FILTER (WHERE M IS NULL OR C IS NULL) AS n_total_null
-FROM sh GROUP BY period"""
+SELECT count(*) FILTER (WHERE M = 0) AS rows_zero_period, count(*) FILTER (WHERE C = 0) AS rows_zero_customer,
+       count(*) FILTER (WHERE M < 0) AS rows_negative_period, count(*) FILTER (WHERE C < 0) AS rows_negative_customer
+FROM sh"""

@@ -170,7 +170,8 @@ hdr AS (
   SELECT file, CAST(coalesce(min(row) FILTER (WHERE contains(upper(value), 'MALBEC')), 0) AS INT) AS header_row
   FROM workbook_cells WHERE sheet = 'ESTADO_DE_RESULTADO' GROUP BY file),
 flags AS (
-  SELECT file, max(CASE WHEN sheet IS NULL AND kind = 'error' THEN value END) AS decode_error,
+  SELECT file, bool_or(sheet IS NULL) AS unreadable,
+         coalesce(max(CASE WHEN sheet IS NULL AND kind = 'error' THEN value END), max(CASE WHEN sheet IS NULL THEN value END)) AS message,
          coalesce(bool_or(sheet = 'SUP_PINTADA'), false) AS has_s,
          coalesce(bool_or(sheet = 'ESTADO_DE_RESULTADO'), false) AS has_t
   FROM workbook_cells GROUP BY file),
@@ -183,20 +184,24 @@ th AS (
   SELECT c.file, {strip('c.value')} AS name, min(c.col) AS col FROM workbook_cells c JOIN hdr USING (file)
   WHERE c.sheet = 'ESTADO_DE_RESULTADO' AND c.row = hdr.header_row AND {strip('c.value')} IN ('CLIENTE', 'MALBEC', 'NETO')
   GROUP BY 1, 2),
-ok AS (
-  SELECT files.* FROM files JOIN flags USING (file)
-  WHERE decode_error IS NULL AND has_s AND has_t
-    AND (SELECT count(*) FROM sh WHERE sh.file = files.file) = 5
-    AND (SELECT count(*) FROM th WHERE th.file = files.file) = 3),
-srows AS (
+reasons AS (
+  SELECT files.*, message,
+         CASE WHEN unreadable THEN 'unreadable' WHEN NOT (has_s AND has_t) THEN 'missing_sheet'
+              WHEN (SELECT count(*) FROM sh WHERE sh.file = files.file) < 5
+                OR (SELECT count(*) FROM th WHERE th.file = files.file) < 3 THEN 'missing_column' END AS reason
+  FROM files JOIN flags USING (file)),
+ok AS (SELECT file, base_name, mes FROM reasons WHERE reason IS NULL),
+all_srows AS (
   SELECT c.file, c.row,
          max(CASE WHEN sh.name = 'ARTICULO' THEN c.value END) AS articulo,
          max(CASE WHEN sh.name = 'DESCRIPCIÓN' THEN c.value END) AS descripcion,
          max(CASE WHEN sh.name = 'CLIENTE' THEN c.value END) AS cliente,
          max(CASE WHEN sh.name = 'NOMBRE' THEN c.value END) AS nombre,
          max(CASE WHEN sh.name = 'TOTAL SUP.' THEN c.value END) AS total_sup
-  FROM workbook_cells c JOIN ok USING (file) LEFT JOIN sh ON sh.file = c.file AND sh.col = c.col
-  WHERE c.sheet = 'SUP_PINTADA' AND c.row > 0 GROUP BY c.file, c.row),
+  FROM workbook_cells c LEFT JOIN sh ON sh.file = c.file AND sh.col = c.col
+  WHERE c.sheet = 'SUP_PINTADA' AND c.row > 0 AND (SELECT count(*) FROM sh WHERE sh.file = c.file) = 5
+  GROUP BY c.file, c.row),
+srows AS (SELECT all_srows.* FROM all_srows JOIN ok USING (file)),
 trows AS (
   SELECT c.file, c.row,
          max(CASE WHEN th.name = 'CLIENTE' AND c.row > hdr.header_row THEN c.value END) AS cliente,

@@ -30,34 +30,36 @@ from margin_engine.operators.cells import (
     header_row,
     named_rows,
     scan_workbook_files,
+    surface_table,
     workbook_catalog,
     workbook_files,
 )
-from margin_engine.operators.joins import broadcast_if_small, lookup_with_default, materialize
+from margin_engine.operators.joins import lookup_with_default
 from margin_engine.plans import sql_rules
+from margin_engine.session import stored
 from margin_engine.sources.tables import read_table
 
 ACTIVITY_COLUMNS = ["mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
 
 
 def catalog(cells: DataFrame) -> DataFrame:
-    """The per-file catalog of the listed workbooks, computed once and materialized.
+    """The per-file catalog of the listed workbooks, computed once and stored.
 
     It is one row per workbook, so every later step joins it instead of
     recomputing the file checks.
     """
-    return materialize(workbook_catalog(cells))
+    return stored(workbook_catalog(cells), "workbook-catalog")
 
 
 def workbook_status(cells: DataFrame, cat: DataFrame | None = None) -> DataFrame:
     """Listed workbooks with whether each can be consolidated and why not."""
     cat = catalog(cells) if cat is None else cat
-    return cat.select("file", "base_name", "mes", "ok", "reason")
+    return cat.select("file", "ok", "reason", "message")
 
 
 def ok_catalog(cat: DataFrame) -> DataFrame:
-    """Catalog rows of the workbooks that can be consolidated, broadcast when small."""
-    return broadcast_if_small(cat.filter("ok"))
+    """Catalog rows of the workbooks that can be consolidated."""
+    return cat.filter("ok")
 
 
 def statement_header_row(cells: DataFrame) -> DataFrame:
@@ -111,12 +113,14 @@ def labour_rows(statement: DataFrame, ok: DataFrame) -> DataFrame:
 
 
 def surface_revenue_lookup(cells: DataFrame, ok: DataFrame) -> DataFrame:
-    """Each surface row with its customer's statement revenue from the same file, 0 when absent."""
-    keys = surface_item_keys(surface_rows(cells, ok))
-    rev = statement_revenue(statement_rows(cells, ok)).withColumnRenamed("code", "cod_text")
-    return keys.join(rev, ["file", "cod_text"], "left").select(
-        "file", "row", "articulo", "cod_text", "cod_cliente",
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(18,2)").alias("ingresos"),
+    """Each surface row with its customer's statement revenue from the same file, 0 when absent.
+
+    A blank customer has no code and never matches.
+    """
+    code = F.when(strip_ws("CLIENTE") != "", code_text("CLIENTE"))
+    rows = surface_rows(cells, ok).select("file", "row", code.alias("code"))
+    return lookup_with_default(rows, statement_revenue(statement_rows(cells, ok)), ["file", "code"], "revenue").select(
+        "file", "row", "code", F.col("revenue").cast("decimal(28,2)").alias("ingresos")
     )
 
 
@@ -150,30 +154,21 @@ def consolidate_activity(cells: DataFrame, cat: DataFrame | None = None) -> Data
 
 
 def surface_total_check(cells: DataFrame) -> DataFrame:
-    """Per consolidated file: the declared TOTAL row of the surface sheet against the
-    sum of the areas of all other rows ('ok' within 0.01, 'mismatch',
-    'no_total_row' or 'no_total_value'); n_items counts the other rows."""
-    ok = ok_catalog(catalog(cells))
-    s = surface_rows(cells, ok)
+    """Per consolidated file, the declared surface total against the sum of the other rows.
+
+    ``declared`` adds up the numeric areas of the TOTAL rows and is NULL without
+    any; ``n_unreadable`` counts the other rows whose area is absent or no number.
+    """
+    ok = catalog(cells).filter("ok")
     is_total = F.coalesce(F.upper(strip_ws("ARTICULO")) == "TOTAL", F.lit(False))
-    area = plain_number("TOTAL SUP.")
-    per_file = s.groupBy("file").agg(
-        F.min_by(area, F.when(is_total, F.col("row"))).alias("declared"),
-        F.max(is_total.cast("int")).alias("has_total"),
-        F.sum(F.when(~F.coalesce(is_total, F.lit(False)), area)).alias("items_total"),
-        F.count_if(~is_total).alias("n_items"),
+    rows = surface_rows(cells, ok).select("file", is_total.alias("is_total"), plain_number("TOTAL SUP.").alias("area"))
+    sums = rows.groupBy("file").agg(
+        F.sum(F.when(F.col("is_total"), F.col("area"))).cast("decimal(28,4)").alias("declared"),
+        F.coalesce(F.sum(F.when(~F.col("is_total"), F.col("area"))), F.lit(0)).cast("decimal(28,4)").alias("computed"),
+        F.count_if(~F.col("is_total") & F.col("area").isNull()).alias("n_unreadable"),
     )
-    diff = F.coalesce(F.col("items_total"), F.lit(0)) - F.col("declared")
-    return ok.select("file").join(per_file, "file", "left").select(
-        "file",
-        F.col("declared").cast("decimal(28,4)").alias("declared_total"),
-        F.col("items_total").cast("decimal(28,4)").alias("items_total"),
-        F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
-        diff.cast("decimal(28,4)").alias("difference"),
-        F.when(F.coalesce(F.col("has_total"), F.lit(0)) == 0, F.lit("no_total_row"))
-        .when(F.col("declared").isNull(), F.lit("no_total_value"))
-        .when(F.abs(diff) <= 0.01, F.lit("ok"))
-        .otherwise(F.lit("mismatch")).alias("status"),
+    return sums.select(
+        "file", "declared", "computed", (F.col("computed") - F.col("declared")).cast("decimal(28,4)").alias("difference"), "n_unreadable"
     )
 
 
@@ -200,15 +195,13 @@ def run_workbook_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_surface_sheet_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = _cells(spark, data_dir)
-    return surface_rows(cells, ok_catalog(catalog(cells))).toDF(
+    return surface_table(_cells(spark, data_dir)).toDF(
         "file", "row", "articulo", "descripcion", "cliente", "nombre", "total_sup"
     )
 
 
 def run_surface_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = _cells(spark, data_dir)
-    return surface_item_keys(surface_rows(cells, ok_catalog(catalog(cells))))
+    return surface_item_keys(surface_table(_cells(spark, data_dir)))
 
 
 def run_statement_revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,15 +228,6 @@ def run_surface_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return surface_total_check(_cells(spark, data_dir))
 
 
-def run_workbooks_to_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: consolidate the workbooks, then allocate with the monthly pools."""
-    from margin_engine.plans.conform import conform_activity, conform_cost_pools
-    from margin_engine.plans.margin import item_margin
-
-    activity = consolidate_activity(_cells(spark, data_dir)).select(*ACTIVITY_COLUMNS)
-    return item_margin(conform_activity(activity, dated_only=True), conform_cost_pools(read_table(spark, data_dir, "cost_pools")))
-
-
 def run_summary(cells: DataFrame, activity_conf: DataFrame, margin: DataFrame) -> DataFrame:
     """One-line size report of a margin run.
 
@@ -289,7 +273,7 @@ STATEMENT_REVENUE_BY_CUSTOMER_SQL = f"{_W} SELECT file, code, revenue FROM rev"
 LABOUR_ROW_TOTAL_SQL = f"{_W} SELECT file, labour, mod_rows FROM lab"
 SURFACE_ITEM_KEYS_SQL = f"""{_W}
 SELECT file, row, {sql_rules.integer_text('articulo')} AS articulo, {sql_rules.code_text('cliente')} AS cod_text,
-       {sql_rules.code_long(sql_rules.code_text('cliente'))} AS cod_cliente FROM srows"""
+       {sql_rules.code_long(sql_rules.code_text('cliente'))} AS cod_cliente FROM all_srows"""
 CONSOLIDATE_ACTIVITY_SQL = f"""{_W}
 SELECT s.file, s.row, ok.mes, {sql_rules.integer_text('s.articulo')} AS articulo,
        {sql_rules.blank_null('s.descripcion')} AS descripcion,
@@ -301,25 +285,18 @@ SELECT s.file, s.row, ok.mes, {sql_rules.integer_text('s.articulo')} AS articulo
 FROM srows s JOIN ok USING (file)
 LEFT JOIN rev ON rev.file = s.file AND rev.code = {sql_rules.code_text('s.cliente')}
 LEFT JOIN lab ON lab.file = s.file"""
-WORKBOOK_FILE_STATUS_OK_SQL = f"{_W} SELECT files.file, ok.file IS NOT NULL AS ok FROM files LEFT JOIN ok USING (file)"
 SURFACE_SHEET_TABLE_SQL = f"""{_W}
-SELECT file, row, articulo, descripcion, cliente, nombre, total_sup FROM srows"""
-SURFACE_REVENUE_LOOKUP_SQL = f"""{_W}
-SELECT s.file, s.row, {sql_rules.integer_text('s.articulo')} AS articulo, {sql_rules.code_text('s.cliente')} AS cod_text,
-       {sql_rules.code_long(sql_rules.code_text('s.cliente'))} AS cod_cliente,
-       CAST(coalesce(rev.revenue, 0) AS DECIMAL(18,2)) AS ingresos
-FROM srows s LEFT JOIN rev ON rev.file = s.file AND rev.code = {sql_rules.code_text('s.cliente')}"""
+SELECT file, row, articulo, descripcion, cliente, nombre, total_sup FROM all_srows"""
+SURFACE_REVENUE_LOOKUP_SQL = f"""{_W},
+s AS (SELECT file, row, CASE WHEN {sql_rules.strip('cliente')} <> '' THEN {sql_rules.code_text('cliente')} END AS code FROM srows)
+SELECT s.file, s.row, s.code, coalesce(rev.revenue, 0) AS ingresos FROM s LEFT JOIN rev ON rev.file = s.file AND rev.code = s.code"""
 SURFACE_TOTAL_CHECK_SQL = f"""{_W},
-t AS (SELECT *, coalesce(upper({sql_rules.strip('articulo')}) = 'TOTAL', false) AS is_total,
+t AS (SELECT file, coalesce(upper({sql_rules.strip('articulo')}) = 'TOTAL', false) AS is_total,
              {sql_rules.plain_number('total_sup')} AS area FROM srows),
-p AS (SELECT file, arg_min_null(area, row) FILTER (WHERE is_total) AS declared, bool_or(is_total) AS has_total,
-             sum(area) FILTER (WHERE NOT is_total) AS items_total, count(*) FILTER (WHERE NOT is_total) AS n_items
-      FROM t GROUP BY file),
-j AS (SELECT ok.file, p.declared, p.has_total, p.items_total, coalesce(p.n_items, 0) AS n_items,
-             coalesce(p.items_total, 0) - p.declared AS diff
-      FROM ok LEFT JOIN p USING (file))
-SELECT file, CAST(declared AS DECIMAL(28,4)) AS declared_total, CAST(items_total AS DECIMAL(28,4)) AS items_total,
-       n_items, CAST(diff AS DECIMAL(28,4)) AS difference,
-       CASE WHEN NOT coalesce(has_total, false) THEN 'no_total_row' WHEN declared IS NULL THEN 'no_total_value'
-            WHEN abs(diff) <= 0.01 THEN 'ok' ELSE 'mismatch' END AS status
-FROM j"""
+p AS (SELECT file, CAST(sum(area) FILTER (WHERE is_total) AS DECIMAL(28,4)) AS declared,
+             CAST(coalesce(sum(area) FILTER (WHERE NOT is_total), 0) AS DECIMAL(28,4)) AS computed,
+             count(*) FILTER (WHERE NOT is_total AND area IS NULL) AS n_unreadable
+      FROM t GROUP BY file)
+SELECT file, declared, computed, CAST(computed - declared AS DECIMAL(28,4)) AS difference, n_unreadable FROM p"""
+WORKBOOK_FILE_STATUS_SQL = f"""{_W}
+SELECT file, reason IS NULL AS ok, reason, CASE WHEN reason = 'unreadable' THEN message END AS message FROM reasons"""

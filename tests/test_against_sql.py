@@ -69,6 +69,7 @@ CASES = {
     "consolidate_activity": (workbooks.run_consolidate_activity, workbooks.CONSOLIDATE_ACTIVITY_SQL),
     "surface_sheet_table": (workbooks.run_surface_sheet_table, workbooks.SURFACE_SHEET_TABLE_SQL),
     "surface_revenue_lookup": (workbooks.run_surface_revenue_lookup, workbooks.SURFACE_REVENUE_LOOKUP_SQL),
+    "workbook_file_status": (workbooks.run_workbook_file_status, workbooks.WORKBOOK_FILE_STATUS_SQL),
     "zero_area_counts": (margin.run_zero_area_counts, margin.ZERO_AREA_COUNTS_SQL),
     "surface_total_check": (workbooks.run_surface_total_check, workbooks.SURFACE_TOTAL_CHECK_SQL),
 }
@@ -93,11 +94,3 @@ def test_sorted_report_order(spark, odd):
         return tuple((v is None, v if v is not None else "") for v in (r.period, r.cliente, r.articulo))
 
     assert [key(r) for r in rows] == sorted(key(r) for r in rows)
-
-
-@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_workbook_status_flags_match_sql(spark, data_root, dataset):
-    data_dir = f"{data_root}/{dataset}"
-    got = rows_of_spark(workbooks.run_workbook_file_status(spark, data_dir).select("file", "ok"))
-    want = rows_of_duck(duck(data_dir), workbooks.WORKBOOK_FILE_STATUS_OK_SQL, ["file", "ok"])
-    assert_same_rows(got, want, label=f"workbook_file_status@{dataset}")

@@ -34,15 +34,6 @@ def test_run_summary_counts(spark, odd):
     assert got.n_periods == m.select("period").distinct().count()
 
 
-def test_surface_total_check_statuses(spark, sf001):
-    rows = workbooks.run_surface_total_check(spark, sf001).collect()
-    assert rows
-    for r in rows:
-        assert r.status in {"ok", "mismatch", "no_total_row", "no_total_value"}
-        if r.status in ("ok", "mismatch"):
-            assert r.difference == (r.items_total or 0) - r.declared_total
-
-
 def test_quarantine_and_margin_partition_the_activity(spark, odd):
     a = read_table(spark, odd, "activity_rows")
     q = conform.run_activity_quarantine(spark, odd)
