@@ -136,7 +136,8 @@ def sum_columns(*cols: Column | str) -> Column:
     return total if total is not None else F.lit(0)
 
 
-def parse_date(name: str, fmt: str | None = None) -> Column:
-    """Text to a date (ISO by default); blank text stays NULL, malformed text raises."""
-    c = blank_to_null(name)
-    return F.to_date(c, fmt) if fmt else F.to_date(c)
+def parse_date(name: str) -> Column:
+    """``DD/MM/YYYY`` or ``YYYY-MM-DD`` text to a date, white space around it ignored; NULL for anything else."""
+    iso = F.regexp_replace(strip_ws(name), r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1")
+    real = iso.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    return F.when(real, iso).try_cast("date")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from margin_engine.functions.categories import classify_description
 from margin_engine.plans import sql_rules
-from margin_engine.functions.text import supplier_code
+from margin_engine.functions.text import parse_date, strip_ws, supplier_code
 from margin_engine.operators.cleaning import exclude_party, starts_with_any
 from margin_engine.sources.tables import read_table
 
@@ -67,6 +67,13 @@ def exclude_supplier(raw: DataFrame, code: int = EXCLUDED_SUPPLIER) -> DataFrame
     return exclude_party(raw, "contacto", code=code)
 
 
+def delivery_dates(raw: DataFrame) -> DataFrame:
+    """Every distinct delivery-date text with its date, telling malformed text from blank."""
+    texts = raw.select(F.col("fec_entrega").alias("text")).distinct().withColumn("fecha", parse_date("text"))
+    malformed = F.coalesce(strip_ws("text") != "", F.lit(False)) & F.col("fecha").isNull()
+    return texts.withColumn("malformed", malformed)
+
+
 def drop_reasons(raw: DataFrame, excluded: int = EXCLUDED_SUPPLIER) -> DataFrame:
     """Account for every raw row: the first reason it is dropped, or 'kept'.
 
@@ -150,6 +157,10 @@ def chemical_category(ledger: DataFrame) -> DataFrame:
 
 # Runners over a folder of raw tables.
 
+def run_parse_date_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_dates(read_table(spark, data_dir, "purchase_entries"))
+
+
 def run_purchase_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_ledger(read_table(spark, data_dir, "purchase_entries"))
 

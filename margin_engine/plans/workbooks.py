@@ -172,6 +172,30 @@ def surface_total_check(cells: DataFrame) -> DataFrame:
     )
 
 
+def unattributed_revenue(cells: DataFrame) -> DataFrame:
+    """Per consolidated file, the statement revenue of customers with and without painted area.
+
+    Only revenue of painted customers can reach items. Labels among the codes,
+    such as TOTAL, are no customers.
+    """
+    ok = catalog(cells).filter("ok")
+    code = F.when(strip_ws("CLIENTE") != "", code_text("CLIENTE"))
+    area = surface_rows(cells, ok).groupBy("file", code.alias("code")).agg(F.sum(plain_number("TOTAL SUP.")).alias("area"))
+    customers = statement_revenue(statement_rows(cells, ok)).filter(F.col("code").rlike("^[0-9]+$"))
+    customers = customers.join(area, ["file", "code"], "left").withColumn("painted", F.coalesce(F.col("area") > 0, F.lit(False)))
+    total = lambda kept: F.sum(F.when(kept, F.col("revenue")))
+    sums = customers.groupBy("file").agg(
+        total(F.lit(True)).alias("revenue_total"),
+        total(F.col("painted")).alias("revenue_painted"),
+        total(~F.col("painted")).alias("revenue_unpainted"),
+        F.count("*").alias("n_customers"),
+        F.count_if(~F.col("painted")).alias("n_unpainted"),
+    )
+    filled = [F.coalesce(c, F.lit(0)).cast("decimal(28,2)").alias(c) for c in sums.columns[1:4]]
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in sums.columns[4:]]
+    return ok.select("file").join(sums, "file", "left").select("file", *filled, *counts)
+
+
 # Runners over a folder of raw tables.
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +252,10 @@ def run_surface_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return surface_total_check(_cells(spark, data_dir))
 
 
+def run_unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unattributed_revenue(_cells(spark, data_dir))
+
+
 def run_summary(cells: DataFrame, activity_conf: DataFrame, margin: DataFrame) -> DataFrame:
     """One-line size report of a margin run.
 

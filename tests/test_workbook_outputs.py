@@ -1,5 +1,6 @@
 """Workbook outputs against results worked out by hand, on cells made up for the test."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from margin_engine.plans import workbooks
 from margin_engine.plans.conform import conform_cost_pools
 from margin_engine.plans.jobs import LEDGER_KEY, merge_ledger_batch, read_ledger_table, workbooks_to_margin_job
-from margin_engine.plans.ledger import run_purchase_ledger
+from margin_engine.plans.ledger import delivery_dates, run_purchase_ledger
 from margin_engine.sources.csv import read_regional_csv
 from margin_engine.sources.tables import ACTIVITY_ROWS, read_table
 
@@ -69,6 +70,21 @@ def test_revenue_lookup_and_total_check(cells):
     assert [tuple(r) for r in check] == [(GOOD, Decimal("4.5"), Decimal("3.5"), Decimal("-1.0"), 1)]
 
 
+def test_unattributed_revenue(cells):
+    found = [tuple(r) for r in workbooks.unattributed_revenue(cells).collect()]
+    assert found == [(GOOD, Decimal("7.25"), Decimal("7.25"), Decimal("0.00"), 1, 0)]
+
+
+def test_delivery_dates(spark):
+    dates = {
+        "03/02/2025": date(2025, 2, 3), " 2024-02-29\t": date(2024, 2, 29), "29/02/2024": date(2024, 2, 29),
+        "29/02/2025": None, "3/2/2025": None, "02/13/2025": None, "2025-02": None, "0000-01-01": None, "x": None, " ": None, None: None,
+    }
+    raw = spark.createDataFrame([(text,) for text in [*dates, "x"]], "fec_entrega string")
+    found = {r.text: (r.fecha, r.malformed) for r in delivery_dates(raw).collect()}
+    assert found == {t: (d, d is None and bool((t or "").strip())) for t, d in dates.items()}
+
+
 def test_merge_starts_from_a_batch_without_invoices(spark, sf001, tmp_path):
     raw = read_table(spark, sf001, "purchase_entries")
     path = str(tmp_path / "ledger")
