@@ -46,20 +46,6 @@ def group_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def period_totals(rows: DataFrame) -> DataFrame:
-    """Per period: M (area over all rows) and L (largest non-null labour pool)."""
-    return rows.groupBy("period").agg(F.sum("m2").cast("decimal(28,4)").alias("M"), F.max("cv_mod").alias("L"))
-
-
-def customer_totals(rows: DataFrame) -> DataFrame:
-    """Per period and non-null customer: C (area)."""
-    return (
-        rows.filter(F.col("cod_cliente").isNotNull())
-        .groupBy("period", "cod_cliente")
-        .agg(F.sum("m2").alias("C"))
-    )
-
-
 def area_totals(activity_conf: DataFrame) -> DataFrame:
     """Denominators of the allocation as rows of level 'period' and 'customer'."""
     rows = activity_conf

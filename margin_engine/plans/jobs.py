@@ -18,21 +18,22 @@ from pyspark.sql import types as T
 
 from margin_engine.operators import quality
 from margin_engine.plans.conform import conform_activity, conform_cost_pools, conform_item_master, quarantine
-from margin_engine.plans.ledger import purchase_ledger
+from margin_engine.plans.ledger import ledger_from_exports, purchase_ledger
 from margin_engine.plans.margin import (
     MARGIN_COLUMNS,
     item_margin,
     item_margin_with_totals,
     orphan_items,
     sort_report,
+    spend_pools,
     zero_area_report,
 )
 from margin_engine.plans.spend import monthly_spend
 from margin_engine.plans.workbooks import ACTIVITY_COLUMNS, catalog, consolidate_activity, workbook_status
-from margin_engine.session import run_dir, stored
-from margin_engine.sources.csv import read_csv, read_regional_csv, write_csv, write_regional_csv
+from margin_engine.session import path_exists, run_dir, stored
+from margin_engine.sources.csv import read_csv, read_exports, read_regional_csv, write_csv, write_regional_csv
 from margin_engine.sources.tables import ACTIVITY_ROWS, ITEM_MASTER_RAW, read_table, write_table
-from margin_engine.sources.workbooks import read_workbook_cells
+from margin_engine.sources.workbooks import decode_workbooks, read_workbook_cells
 
 JANUARY = "2025-01-01"
 
@@ -44,88 +45,103 @@ def run_concurrently(actions: list, max_workers: int = 8) -> None:
             f.result()
 
 
-def margin_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load activity, pools and master, build the item margin, reconcile January, export.
+def export_margin(activity_raw: DataFrame, pools: DataFrame, master: DataFrame, output_dir: str) -> DataFrame:
+    """Build the item margin of raw activity rows and write it with its reports.
 
     Writes under ``output_dir``: ``margin`` (comma CSV with BOM, ordered by
     period, customer name and item, NULLs last), ``reconcile_january``,
-    ``customers``, ``orphan_items``, ``zero_area_counts`` and
-    ``activity_quarantine``, and the typed margin as Parquet in
-    ``margin_table``. The margin is computed once and cached while the
-    outputs are written; the returned DataFrame reads the stored table.
+    ``customers``, ``orphan_items``, ``zero_area_counts``,
+    ``activity_quarantine``, and in ``margin_table`` the typed margin with the
+    areas ``M`` and ``C`` behind its shares. The other outputs read that table,
+    so the margin is computed once and nothing is cached. Returns the margin.
     """
-    activity_raw = read_table(spark, input_dir, "activity_rows")
-    activity = conform_activity(activity_raw, dated_only=True)
-    pools = conform_cost_pools(read_table(spark, input_dir, "cost_pools"))
-    master = conform_item_master(read_table(spark, input_dir, "item_master_raw"))
-
-    with_totals = item_margin_with_totals(activity, pools).persist(StorageLevel.MEMORY_AND_DISK)
-    margin = with_totals.select(*MARGIN_COLUMNS)
+    spark = activity_raw.sparkSession
     table = os.path.join(output_dir, "margin_table")
-    # The first write fills the cache; the other outputs only read it, so
-    # they are independent jobs and run concurrently.
-    write_table(margin, table)
-    outputs = [
+    rows = item_margin_with_totals(conform_activity(activity_raw, dated_only=True), pools)
+    write_table(rows, table)
+    with_totals = spark.read.schema(rows.schema).parquet(table)
+    margin = with_totals.select(*MARGIN_COLUMNS)
+    check = quality.reconcile_period(margin, quality.january_targets(spark), JANUARY)
+    run_concurrently([
         lambda: write_csv(sort_report(margin), os.path.join(output_dir, "margin")),
-        lambda: write_csv(quality.reconcile_period(margin, quality.january_targets(spark), JANUARY),
-                          os.path.join(output_dir, "reconcile_january")),
+        lambda: write_csv(check, os.path.join(output_dir, "reconcile_january")),
         lambda: write_csv(quality.customer_count(margin), os.path.join(output_dir, "customers")),
         lambda: write_csv(orphan_items(margin, master), os.path.join(output_dir, "orphan_items")),
         lambda: write_csv(zero_area_report(with_totals), os.path.join(output_dir, "zero_area_counts")),
         lambda: write_table(quarantine(activity_raw), os.path.join(output_dir, "activity_quarantine")),
-    ]
-    run_concurrently(outputs)
-    with_totals.unpersist()
-    return spark.read.parquet(table)
+    ])
+    return margin
+
+
+def margin_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Load activity, pools and master from a folder of tables and write the margin and its reports."""
+    return export_margin(
+        read_table(spark, input_dir, "activity_rows"),
+        conform_cost_pools(read_table(spark, input_dir, "cost_pools")),
+        conform_item_master(read_table(spark, input_dir, "item_master_raw")),
+        output_dir,
+    )
 
 
 def run_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return margin_job(spark, data_dir, run_dir(spark, "margin_job"))
 
 
-def ledger_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Clean the purchases ledger and write it as comma CSV with BOM, ``mes`` last."""
-    ledger = purchase_ledger(read_table(spark, input_dir, "purchase_entries"))
+def ledger_job(spark: SparkSession, exports_dir: str, output_dir: str) -> DataFrame:
+    """Clean a folder of raw ledger exports (CSV with the export's own headers) as one ledger.
+
+    Exports may differ in their columns and column order. The clean ledger is
+    written as comma CSV with BOM, ``mes`` last.
+    """
+    ledger = stored(ledger_from_exports(read_exports(spark, exports_dir)), "ledger-from-exports")
     write_csv(ledger, os.path.join(output_dir, "purchase_ledger"))
     return ledger
 
 
-def spend_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Build the monthly supplier spend and save it as a table for the margin job."""
-    spend = monthly_spend(read_table(spark, input_dir, "supplier_doc_lines"))
-    path = os.path.join(output_dir, "monthly_spend")
+def spend_job(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Build the monthly supplier spend and save it as a table for the margin."""
+    spend, path = monthly_spend(lines), os.path.join(output_dir, "monthly_spend")
     write_table(spend, path)
-    return spark.read.parquet(path)
+    return lines.sparkSession.read.schema(spend.schema).parquet(path)
 
 
-def consolidate_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Consolidate the workbooks; write the activity as regional CSV and the file status beside it."""
-    cells = read_table(spark, input_dir, "workbook_cells")
+def consolidate_job(cells: DataFrame, output_dir: str) -> DataFrame:
+    """Consolidate workbook cells; write the file status and the activity as regional CSV."""
     cat = catalog(cells)
-    activity = consolidate_activity(cells, cat)
-    write_regional_csv(activity.select(*ACTIVITY_COLUMNS), os.path.join(output_dir, "activity"))
+    activity = stored(consolidate_activity(cells, cat), "workbook-activity")
     write_table(workbook_status(cells, cat), os.path.join(output_dir, "workbook_status"))
+    write_regional_csv(activity.select(*ACTIVITY_COLUMNS), os.path.join(output_dir, "activity"))
     return activity
 
 
 def workbook_files_job(
     spark: SparkSession, workbook_dir: str, output_dir: str, glob: str = "ER_*-*_SUPERFICIE.XLS*"
 ) -> DataFrame:
-    """Monthly workbook files to activity: list by name pattern (case-sensitive), decode
-    (.xlsx and legacy .xls) on the executors, consolidate, and write the activity as
-    regional CSV with the per-file status beside it.
+    """A folder of monthly workbooks, picked by (case-sensitive) name pattern, to activity with file status.
 
-    The decoded cells are written once as a table and read back, so the
-    consolidation's several passes never decode a workbook twice.
+    The decoded cells are written once, so that no workbook is decoded twice.
     """
-    cells_path = os.path.join(output_dir, "cells")
-    write_table(read_workbook_cells(spark, workbook_dir, glob), cells_path)
-    cells = spark.read.parquet(cells_path)
-    cat = catalog(cells)
-    activity = consolidate_activity(cells, cat)
-    write_regional_csv(activity.select(*ACTIVITY_COLUMNS), os.path.join(output_dir, "activity"))
-    write_table(workbook_status(cells, cat), os.path.join(output_dir, "workbook_status"))
-    return activity
+    return consolidate_job(stored(read_workbook_cells(spark, workbook_dir, glob), "workbook-cells"), output_dir)
+
+
+def landed_files_job(files: DataFrame, lines: DataFrame, master_raw: DataFrame, output_dir: str) -> DataFrame:
+    """The monthly run from raw files to the margin, each stage reading what the one before wrote.
+
+    ``files`` holds (path, content) of the plants' workbooks in either format,
+    ``lines`` the paint supplier's document lines, which give the paint and
+    chemical pools. Files that cannot be decoded or consolidated only show in
+    the status table.
+    """
+    consolidate_job(stored(decode_workbooks(files), "workbook-cells"), output_dir)
+    activity = read_regional_csv(lines.sparkSession, os.path.join(output_dir, "activity"), ACTIVITY_ROWS)
+    pools = spend_pools(spend_job(lines, output_dir))
+    return export_margin(activity, pools, conform_item_master(master_raw), output_dir)
+
+
+def run_landed_files_to_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, "workbook_files").withColumnRenamed("file", "path")
+    lines, master = read_table(spark, data_dir, "supplier_doc_lines"), read_table(spark, data_dir, "item_master_raw")
+    return landed_files_job(files, lines, master, run_dir(spark, "landed-files"))
 
 
 def workbooks_to_margin_job(cells: DataFrame, pools: DataFrame, output_dir: str) -> DataFrame:
@@ -231,13 +247,6 @@ LEDGER_PARTITION = "fecha_month"
 LEDGER_SCHEMA = f"fecha date, contacto string, concepto string, neto decimal(18,2), mes int, {LEDGER_PARTITION} date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def merge_ledger_batch(spark: SparkSession, raw_batch: DataFrame, table_path: str) -> int:
     """Clean a batch of raw ledger entries and append the rows not stored yet.
 
@@ -249,7 +258,7 @@ def merge_ledger_batch(spark: SparkSession, raw_batch: DataFrame, table_path: st
     """
     clean = purchase_ledger(raw_batch).withColumn(LEDGER_PARTITION, F.trunc("fecha", "month"))
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         # The months of one batch: at most one value per calendar month.
         months = [r[0] for r in clean.select(LEDGER_PARTITION).distinct().collect()]
         history = read_ledger_table(spark, table_path, keep_partition=True)

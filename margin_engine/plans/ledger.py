@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from margin_engine.functions.categories import classify_description
 from margin_engine.plans import sql_rules
-from margin_engine.functions.text import parse_date, strip_ws, supplier_code
-from margin_engine.operators.cleaning import exclude_party, starts_with_any
+from margin_engine.functions.months import period_label
+from margin_engine.functions.text import lenient_number, parse_date, strip_ws, supplier_code
+from margin_engine.operators.cleaning import (
+    exclude_party,
+    keep_prefixes,
+    normalize_headers,
+    select_rename,
+    starts_with_any,
+    union_batches,
+)
 from margin_engine.sources.tables import read_table
 
 INVOICE_PREFIXES = ("FC",)
@@ -67,6 +74,39 @@ def exclude_supplier(raw: DataFrame, code: int = EXCLUDED_SUPPLIER) -> DataFrame
     return exclude_party(raw, "contacto", code=code)
 
 
+# Normalised header names of the ledger export that the clean ledger needs.
+EXPORT_COLUMNS = {"cpte.": "cpte", "fecha": "fecha", "contacto": "contacto", "concepto": "concepto", "neto": "neto"}
+
+
+def ledger_from_exports(exports: list[DataFrame]) -> DataFrame:
+    """The clean ledger of raw exports, matched by normalised header names and typed from their text."""
+    raw = select_rename(union_batches(*[normalize_headers(e) for e in exports]), EXPORT_COLUMNS)
+    return purchase_ledger(raw.withColumns({"fecha": parse_date("fecha"), "neto": F.col("neto").cast("decimal(18,2)")}))
+
+
+def supplier_handover(raw: DataFrame, lines: DataFrame, code: int = EXCLUDED_SUPPLIER) -> DataFrame:
+    """Per month, the supplier's invoices in the ledger against the invoice lines of the spend job.
+
+    The ledger leaves this supplier to the spend job, so a difference is cost
+    that one side lacks. Rows without a date form one group on both sides.
+    """
+    left = _project(_invoices(raw, None).filter(supplier_code("contacto") == code), keep_document=True).distinct()
+    zero = F.lit(0)
+    left = left.select(period_label(F.col("fecha")).alias("mes"), (-F.col("neto")).alias("ledger"), zero.alias("spend"), F.lit(1).alias("invoice"))
+    right = keep_prefixes(lines, "cpte", ("FC-",)).select(
+        period_label(F.col("fecha")).alias("mes"), zero.alias("ledger"), lenient_number("total").alias("spend"), zero.alias("invoice")
+    )
+    net = lambda name: F.bround(F.coalesce(F.sum(name), zero), 2).cast("decimal(28,2)")
+    months = left.unionByName(right).groupBy("mes").agg(
+        net("ledger").alias("ledger_net"),
+        net("spend").alias("spend_net"),
+        F.count_if(F.col("invoice") == 1).alias("n_invoices"),
+        F.count_if(F.col("invoice") == 0).alias("n_lines"),
+    )
+    difference = (F.col("ledger_net") - F.col("spend_net")).cast("decimal(28,2)")
+    return months.select("mes", "ledger_net", "spend_net", difference.alias("difference"), "n_invoices", "n_lines")
+
+
 def delivery_dates(raw: DataFrame) -> DataFrame:
     """Every distinct delivery-date text with its date, telling malformed text from blank."""
     texts = raw.select(F.col("fec_entrega").alias("text")).distinct().withColumn("fecha", parse_date("text"))
@@ -150,17 +190,16 @@ def profile(ledger: DataFrame) -> DataFrame:
     )
 
 
-def chemical_category(ledger: DataFrame) -> DataFrame:
-    """Ledger rows with the spend job's category of their concept text."""
-    return ledger.withColumn("category", classify_description("concepto"))
-
-
 # Runners over a folder of raw tables.
 
 def run_parse_date_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_dates(read_table(spark, data_dir, "purchase_entries"))
 
 
+def run_supplier_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supplier_handover(read_table(spark, data_dir, "purchase_entries"), read_table(spark, data_dir, "supplier_doc_lines"))
+
+
 def run_purchase_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_ledger(read_table(spark, data_dir, "purchase_entries"))
 
@@ -208,6 +247,21 @@ SELECT count(*) AS n_rows, count(DISTINCT contacto) AS n_suppliers, count(DISTIN
        min(fecha) AS first_fecha, max(fecha) AS last_fecha, CAST(sum(neto) AS DECIMAL(28,2)) AS total_neto,
        count(*) FILTER (WHERE contacto IS NULL) AS n_null_contacto
 FROM ({sql_rules.ledger_rows()})"""
+SUPPLIER_HANDOVER_SQL = f"""
+WITH l AS (
+  SELECT strftime(fecha, '%Y-%m') AS mes, -neto AS ledger, NULL AS spend
+  FROM (SELECT DISTINCT cpte, fecha, contacto, concepto, neto FROM purchase_entries
+        WHERE starts_with(cpte, 'FC') AND {sql_rules.supplier_code('contacto')} = 30002)),
+s AS (
+  SELECT strftime(fecha, '%Y-%m') AS mes, NULL AS ledger, {sql_rules.lenient('total')} AS spend
+  FROM supplier_doc_lines WHERE starts_with(cpte, 'FC-')),
+a AS (SELECT mes, sum(ledger) AS v, count(*) AS n FROM l GROUP BY mes),
+b AS (SELECT mes, round_even(sum(spend), 2) AS v, count(*) AS n FROM s GROUP BY mes)
+SELECT coalesce(a.mes, b.mes) AS mes, CAST(coalesce(a.v, 0) AS DECIMAL(28,2)) AS ledger_net,
+       CAST(coalesce(b.v, 0) AS DECIMAL(28,2)) AS spend_net,
+       CAST(CAST(coalesce(a.v, 0) AS DECIMAL(28,2)) - CAST(coalesce(b.v, 0) AS DECIMAL(28,2)) AS DECIMAL(28,2)) AS difference,
+       coalesce(a.n, 0) AS n_invoices, coalesce(b.n, 0) AS n_lines
+FROM a FULL JOIN b ON a.mes IS NOT DISTINCT FROM b.mes"""
 LEDGER_DROP_REASONS_SQL = f"""
 WITH x AS (
   SELECT CASE WHEN cpte IS NULL THEN 'null_document'

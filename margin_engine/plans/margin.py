@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margin_engine.operators.allocation import allocate, shares, with_totals
+from margin_engine.operators.cleaning import filter_period
 from margin_engine.plans import sql_rules
 from margin_engine.plans.conform import conform_activity, conform_cost_pools, conform_item_master
 from margin_engine.session import stored
@@ -153,8 +154,10 @@ def _inputs(spark: SparkSession, data_dir: str):
     )
 
 
-def run_item_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_margin(*_inputs(spark, data_dir))
+def run_item_margin(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
+    """The item margin of all months, or of one month ('YYYY-MM-01') without totalling the others."""
+    activity, pools = _inputs(spark, data_dir)
+    return item_margin(activity if period is None else filter_period(activity, period), pools)
 
 
 def run_sort_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:

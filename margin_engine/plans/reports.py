@@ -54,7 +54,9 @@ def run_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reconcile_january(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.reconcile_period(run_item_margin(spark, data_dir), quality.january_targets(spark), JANUARY)
+    # One month is picked before the totals, so the others are not added up.
+    january = run_item_margin(spark, data_dir, JANUARY)
+    return quality.reconcile_period(january, quality.january_targets(spark), JANUARY)
 
 
 def run_reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ from margin_engine.operators.joins import lookup_with_default
 from margin_engine.plans import sql_rules
 from margin_engine.session import stored
 from margin_engine.sources.tables import read_table
+from margin_engine.sources.workbooks import decode_workbooks
 
 ACTIVITY_COLUMNS = ["mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
 
@@ -198,6 +199,11 @@ def unattributed_revenue(cells: DataFrame) -> DataFrame:
 
 # Runners over a folder of raw tables.
 
+def run_decode_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell table of the raw workbook files, whatever format each was saved in."""
+    return decode_workbooks(read_table(spark, data_dir, "workbook_files").withColumnRenamed("file", "path"))
+
+
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workbook_cells")
 

@@ -12,13 +12,15 @@ a locale, so a point is never taken for a thousands separator.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = "﻿"
 
-_TEXT_OPTIONS = {
+TEXT_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -32,7 +34,6 @@ _READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "mode": "FAILFAST",
     # An unquoted empty field is NULL and a quoted one ("") is empty text: the
     # parser returns the null marker for the former, so it must differ from "".
@@ -43,7 +44,7 @@ _READ_OPTIONS = {
 
 
 def _writer(df: DataFrame, sep: str):
-    return df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("sep", sep).option("header", "true")
+    return df.write.mode("overwrite").options(**TEXT_OPTIONS).option("sep", sep).option("header", "true")
 
 
 def write_regional_csv(df: DataFrame, path: str, scale: int = 2) -> None:
@@ -61,10 +62,15 @@ def write_regional_csv(df: DataFrame, path: str, scale: int = 2) -> None:
     _writer(df.select(*cols), ";").csv(path)
 
 
-def read_regional_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _reader(spark: SparkSession, sep: str, multi_line: bool):
+    """Text that may hold line breaks needs ``multi_line``, which reads each file in one task."""
+    return spark.read.options(**_READ_OPTIONS).options(sep=sep, header="true", multiLine=str(multi_line).lower())
+
+
+def read_regional_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read ';'-separated CSV with decimal comma into the declared types."""
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.options(**_READ_OPTIONS).option("sep", ";").option("header", "true").schema(text).csv(path)
+    raw = _reader(spark, ";", multi_line).schema(text).csv(path)
     out = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
@@ -89,11 +95,29 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
     _writer(out, ",").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read comma-separated CSV with a header using the declared schema (a BOM is skipped)."""
-    return spark.read.options(**_READ_OPTIONS).option("sep", ",").option("header", "true").schema(schema).csv(path)
+    return _reader(spark, ",", multi_line).schema(schema).csv(path)
 
 
 def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
     """Column names of a CSV export as written in its header row."""
-    return spark.read.options(**_READ_OPTIONS).option("sep", sep).option("header", "true").csv(path).columns
+    return _reader(spark, sep, False).csv(path).columns
+
+
+def read_exports(spark: SparkSession, directory: str, sep: str = ",") -> list[DataFrame]:
+    """Every CSV export under ``directory`` as text columns, one DataFrame per distinct header.
+
+    Only the first line of each export is read to learn its header. Exports
+    with the same header are then scanned together, so the plan grows with
+    the number of layouts and not with the number of files.
+    """
+    listing = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]")
+    paths = [r.path for r in listing.load(directory).select("path").collect()]
+    with ThreadPoolExecutor(8) as pool:
+        headers = list(pool.map(lambda path: tuple(read_header(spark, path, sep)), paths))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for header, path in zip(headers, paths):
+        layouts.setdefault(header, []).append(path)
+    text = {h: T.StructType([T.StructField(name, T.StringType()) for name in h]) for h in layouts}
+    return [_reader(spark, sep, True).schema(text[h]).csv(files) for h, files in layouts.items()]

@@ -51,6 +51,11 @@ WORKBOOK_CELLS = T.StructType([
     T.StructField("kind", T.StringType()),
 ])
 
+WORKBOOK_FILES = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 ACTIVITY_ROWS = T.StructType([
     T.StructField("mes", T.StringType()),
     T.StructField("articulo", T.StringType()),
@@ -92,6 +97,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "supplier_doc_lines": SUPPLIER_DOC_LINES,
     "purchase_entries": PURCHASE_ENTRIES,
     "workbook_cells": WORKBOOK_CELLS,
+    "workbook_files": WORKBOOK_FILES,
     "activity_rows": ACTIVITY_ROWS,
     "item_master_raw": ITEM_MASTER_RAW,
     "cost_pools": COST_POOLS,

@@ -2,24 +2,24 @@
 
 The landing folder receives Parquet files of the cell table, each holding
 all the cells of the workbooks it carries. Every micro-batch consolidates
-the workbooks it brings and writes them under its own batch folder,
-replacing that folder if the batch is replayed after a failure, so a
-restart never duplicates rows. A workbook that lands again later replaces
-its earlier version when the table is read.
+the workbooks that no earlier batch brought and writes them under its own
+batch folder, replacing that folder if the batch is replayed after a failure,
+so a restart never duplicates rows. A path that lands again adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from margin_engine.plans.workbooks import catalog, consolidate_activity, workbook_status
+from margin_engine.session import path_exists, stored
 from margin_engine.sources.tables import WORKBOOK_CELLS
 from margin_engine.streaming.common import read_stream
 
 ACTIVITY_OUT = ["file", "row", "mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
+STATUS_SCHEMA = "file string, ok boolean, reason string, message string, batch_id bigint"
 
 
 def start_workbook_ingest(
@@ -34,20 +34,21 @@ def start_workbook_ingest(
     cells = read_stream(spark, landing_dir, WORKBOOK_CELLS, None, max_files_per_trigger)
 
     def consolidate(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        out = f"{table_path}/activity/batch_id={batch_id}"
+        seen = f"{table_path}/status"
+        if path_exists(spark, seen):
+            # A replayed batch must not count its own first attempt as seen.
+            earlier = spark.read.schema(STATUS_SCHEMA).parquet(seen).filter(F.col("batch_id") < batch_id)
+            batch = batch.join(earlier.select("file"), "file", "left_anti").select(*batch.columns)
+        batch = stored(batch, "landed-cells")
         cat = catalog(batch)
-        consolidate_activity(batch, cat).write.mode("overwrite").parquet(out)
-        workbook_status(batch, cat).write.mode("overwrite").parquet(f"{table_path}/status/batch_id={batch_id}")
-        batch.unpersist()
+        consolidate_activity(batch, cat).write.mode("overwrite").parquet(f"{table_path}/activity/batch_id={batch_id}")
+        workbook_status(batch, cat).write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
 
-    w = writer = cells.writeStream.foreachBatch(consolidate).option("checkpointLocation", checkpoint)
-    w = writer.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    w = cells.writeStream.foreachBatch(consolidate).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def read_ingested_activity(spark: SparkSession, table_path: str) -> DataFrame:
-    """The consolidated activity, each workbook as of the latest batch that brought it."""
-    df = spark.read.parquet(f"{table_path}/activity")
-    latest = df.groupBy("file").agg(F.max("batch_id").alias("batch_id"))
-    return df.join(latest, ["file", "batch_id"], "left_semi").select(*ACTIVITY_OUT)
+    """The consolidated activity of every workbook that has landed."""
+    return spark.read.parquet(f"{table_path}/activity").select(*ACTIVITY_OUT)

@@ -18,6 +18,7 @@ CASES = {
     "ledger_drop_reasons": (ledger.run_drop_reasons, ledger.LEDGER_DROP_REASONS_SQL),
     "ledger_monthly_cost": (ledger.run_monthly_cost, ledger.LEDGER_MONTHLY_COST_SQL),
     "ledger_preview": (ledger.run_preview, ledger.LEDGER_PREVIEW_SQL),
+    "supplier_handover": (ledger.run_supplier_handover, ledger.SUPPLIER_HANDOVER_SQL),
     "ledger_profile": (ledger.run_profile, ledger.LEDGER_PROFILE_SQL),
     "monthly_spend": (spend.run_monthly_spend, spend.MONTHLY_SPEND_SQL),
     "net_by_category": (spend.run_net_by_category, spend.NET_BY_CATEGORY_SQL),

@@ -87,7 +87,7 @@ def test_decoder_cells(spark, tmp_path):
     assert cells.count() == 9
     errors = {os.path.basename(r.file): r.value for r in cells.filter("sheet IS NULL").collect()}
     assert set(errors) == {"ER_02-2025_SUPERFICIE.XLSX", "ER_03-2025_SUPERFICIE.XLS"}
-    assert "legacy" in errors["ER_03-2025_SUPERFICIE.XLS"]
+    assert set(errors.values()) == {"unreadable"}
 
 
 def test_margin_job_writes_and_reruns(spark, sf001, tmp_path):

@@ -7,12 +7,18 @@ import os
 
 from pyspark.sql import functions as F
 
+from margin_engine.plans.conform import conform_cost_pools
+from margin_engine.plans.jobs import read_margin_table
 from margin_engine.plans.ledger import purchase_ledger
+from margin_engine.plans.margin import run_item_margin
 from margin_engine.plans.spend import monthly_spend
+from margin_engine.plans.workbooks import run_consolidate_activity
 from margin_engine.sources.tables import read_table
 from margin_engine.streaming.common import run_to_end
 from margin_engine.streaming.ledger import start_ledger_dedupe
+from margin_engine.streaming.margin import start_margin_stream
 from margin_engine.streaming.spend import read_spend_table, start_spend_stream
+from margin_engine.streaming.workbooks import read_ingested_activity, start_workbook_ingest
 
 
 def _same(a, b):
@@ -43,3 +49,26 @@ def test_spend_stream_with_late_lines(spark, odd, tmp_path):
     run_to_end(start_spend_stream(spark, landing, table, ck, max_files_per_trigger=1))
     _same(read_spend_table(spark, table), monthly_spend(lines))
     assert os.path.isdir(ck)
+
+
+def test_margin_stream_refreshes_months_of_late_rows(spark, odd, tmp_path):
+    rows, pools = read_table(spark, odd, "activity_rows"), conform_cost_pools(read_table(spark, odd, "cost_pools"))
+    landing, table, ck = (str(tmp_path / x) for x in ("landing", "table", "ck"))
+    for number, part in enumerate(rows.randomSplit([1.0, 1.0], seed=3)):
+        part.repartition(2).write.parquet(f"{landing}/round={number}")
+        run_to_end(start_margin_stream(spark, landing, pools, table, ck, max_files_per_trigger=1))
+    found, expected = read_margin_table(spark, f"{table}/margin"), run_item_margin(spark, odd)
+    # Sums of parts may differ in the last bits of a double.
+    rounded = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
+    _same(rounded(found), rounded(expected))
+
+
+def test_workbook_ingest_ignores_a_path_that_lands_again(spark, sf001, tmp_path):
+    cells = read_table(spark, sf001, "workbook_cells")
+    landing, table, ck = (str(tmp_path / x) for x in ("landing", "table", "ck"))
+    # The second landing repeats every workbook with other areas.
+    changed = cells.withColumn("value", F.when(F.col("kind") == "number", "1").otherwise(F.col("value")))
+    for number, part in enumerate([cells, changed]):
+        part.repartition(2, "file").write.parquet(f"{landing}/round={number}")
+        run_to_end(start_workbook_ingest(spark, landing, table, ck, max_files_per_trigger=1))
+    _same(read_ingested_activity(spark, table), run_consolidate_activity(spark, sf001))
