@@ -4,11 +4,15 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from margin_engine.plans import workbooks
 from margin_engine.plans.conform import conform_cost_pools
-from margin_engine.plans.jobs import LEDGER_KEY, merge_ledger_batch, read_ledger_table, workbooks_to_margin_job
+from margin_engine.plans.conform import conform_activity
+from margin_engine.plans.jobs import LEDGER_KEY, landed_files_job, merge_ledger_batch, read_ledger_table, workbooks_to_margin_job
 from margin_engine.plans.ledger import delivery_dates, run_purchase_ledger
+from margin_engine.plans.margin import item_margin, spend_pools
+from margin_engine.plans.spend import run_monthly_spend
 from margin_engine.sources.csv import read_regional_csv
 from margin_engine.sources.tables import ACTIVITY_ROWS, read_table
 
@@ -103,3 +107,18 @@ def test_workbooks_to_margin_writes_its_side_outputs(spark, sf001, tmp_path):
     assert spark.read.parquet(str(tmp_path / "workbook_status")).count() == workbooks.workbook_status(cells).count()
     assert read_regional_csv(spark, str(tmp_path / "activity"), ACTIVITY_ROWS).count() == activity.count()
     assert any((tmp_path / "reconcile_january").glob("*.csv"))
+
+
+def test_landed_files_to_margin(spark, sf001, tmp_path):
+    files = read_table(spark, sf001, "workbook_files").withColumnRenamed("file", "path")
+    lines, master = read_table(spark, sf001, "supplier_doc_lines"), read_table(spark, sf001, "item_master_raw")
+    # The second run takes the files in another order and replaces the first one's outputs.
+    for given in (files, files.orderBy(F.desc("path"))):
+        found = landed_files_job(given, lines, master, str(tmp_path))
+    activity = workbooks.consolidate_activity(workbooks.run_decode_workbooks(spark, sf001))
+    activity = conform_activity(activity.withColumn("m2", F.bround("m2", 2).cast("decimal(18,4)")), dated_only=True)
+    expected = item_margin(activity, spend_pools(run_monthly_spend(spark, sf001)))
+    rounded = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
+    assert found.count() == expected.count() > 0
+    assert rounded(found).exceptAll(rounded(expected)).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "workbook_status")).filter("NOT ok").count() > 0
