@@ -20,9 +20,14 @@ SKETCH_BITS = 10
 MARGIN = 0.15  # over four standard errors of a sketch with 2^10 registers
 
 
+def trimmed(line: Column) -> Column:
+    """A line without white space (ASCII) at its ends."""
+    return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+
+
 def line_hash(line: Column) -> Column:
     """Lines are compared without white space at their ends."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(trimmed(line))
 
 
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -49,13 +54,13 @@ def drop_boilerplate_lines(
     key = row_key(id_col, text_col)
     split = F.split(F.col(text_col), "\n")
     lines = docs.select(key.alias("key"), F.col(site_col).cast("string").alias("site"), F.explode(split).alias("line"))
-    lines = stored(lines.filter(F.trim("line") != "").select("key", "site", line_hash(F.col("line")).alias("line")), "lines")
+    lines = stored(lines.filter(trimmed(F.col("line")) != "").select("key", "site", line_hash(F.col("line")).alias("line")), "lines")
     by_text = lines.groupBy("line", "key.text_hash").agg(F.min("site").alias("site")).filter("site is not null")
     common = stored(spread_lines(by_text.select("line", "site"), min_sites), "boilerplate")
     found = lines.join(common, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias("common"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"), split.alias("lines"))
     rows = rows.join(found.withColumnRenamed("key", "found"), F.col("key") == F.col("found"), "left")
-    stays = lambda line: (F.trim(line) == "") | ~F.array_contains("common", line_hash(line))
+    stays = lambda line: (trimmed(line) == "") | ~F.array_contains("common", line_hash(line))
     left = F.when(F.col("common").isNull(), F.col("lines")).otherwise(F.filter("lines", stays))
     rows = rows.select("row", "lines", left.alias("left"))
     n_lines = F.coalesce(F.size("lines"), F.lit(0))

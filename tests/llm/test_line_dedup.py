@@ -26,3 +26,9 @@ def test_odd_rows(odd_documents, no_documents):
     assert by_id[1].clean_text is None and (by_id[1].n_lines, by_id[1].n_removed) == (0, 0)
     assert by_id[2].clean_text == "" and by_id[4].clean_text == ""
     assert drop_boilerplate_lines(no_documents).count() == 0
+
+
+def test_tabs_and_carriage_returns_at_line_ends_do_not_count(documents):
+    rows = [(i, f"story {i}\r\n \t\r\n\tShared footer" + "\r" * (i % 2), f"site{i}") for i in range(12)]
+    for row in drop_boilerplate_lines(documents(rows)).collect():
+        assert row.clean_text == f"story {row.row.doc_id}\r\n \t\r" and row.n_removed == 1
