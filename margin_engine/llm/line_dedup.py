@@ -1,10 +1,11 @@
 """Boilerplate lines: lines that many different sites share are removed from all documents.
 
-A line's spread is its number of distinct sites; copies of one whole text count
-as one site, so that a mirrored article is not taken for boilerplate. Each line
-hash gets a HyperLogLog sketch of its sites; sketches merge in the shuffle, so a
-line that occurs everywhere costs no more than others. Lines whose estimate is
-too close to the threshold to trust are counted exactly.
+A line is boilerplate when it stands on many distinct sites and in as many
+distinct texts; the second condition spares the lines of a mirrored article,
+which has many sites but one text. Each line hash gets HyperLogLog sketches of
+its sites and of its texts; sketches merge in the shuffle, so a line that occurs
+everywhere costs no more than others. Lines with an estimate too close to the
+threshold to trust are counted exactly.
 """
 
 from __future__ import annotations
@@ -30,13 +31,17 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(trimmed(line))
 
 
-def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``line``: the values of ``line`` that occur with at least ``min_sites`` distinct values of ``site``."""
-    sketches = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-    likely = stored(sketches.filter(F.col("sites") >= min_sites * (1 - MARGIN)), "line-spread")
-    sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = lines.join(likely.filter(~sure), "line", "left_semi").distinct().groupBy("line").agg(F.count("*").alias("sites"))
-    return likely.filter(sure).select("line").union(near.filter(F.col("sites") >= min_sites).select("line"))
+def spread_lines(lines: DataFrame, min_spread: int = MIN_SITES) -> DataFrame:
+    """``line``: the values of ``line`` that occur with at least ``min_spread`` distinct values of every other column."""
+    others = [c for c in lines.columns if c != "line"]
+    least = F.array_min(F.array(*others)).alias("least")
+    sketches = lines.groupBy("line").agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))).alias(c) for c in others]
+    )
+    likely = stored(sketches.select("line", least).filter(F.col("least") >= min_spread * (1 - MARGIN)), "line-spread")
+    sure = F.col("least") > min_spread * (1 + MARGIN)
+    near = lines.join(likely.filter(~sure), "line", "left_semi").groupBy("line").agg(*[F.count_distinct(c).alias(c) for c in others])
+    return likely.filter(sure).select("line").union(near.filter(least >= min_spread).select("line"))
 
 
 def drop_boilerplate_lines(
@@ -48,6 +53,7 @@ def drop_boilerplate_lines(
 ) -> DataFrame:
     """``row`` (the whole input row), ``clean_text``, ``n_lines`` and ``n_removed`` of every document.
 
+    Lines go that stand on ``min_sites`` sites and in ``min_sites`` different texts.
     Lines without text are never boilerplate and stay in place. A NULL site is
     no site. NULL texts stay NULL with no lines. Repeated rows are treated alike.
     """
@@ -55,8 +61,7 @@ def drop_boilerplate_lines(
     split = F.split(F.col(text_col), "\n")
     lines = docs.select(key.alias("key"), F.col(site_col).cast("string").alias("site"), F.explode(split).alias("line"))
     lines = stored(lines.filter(trimmed(F.col("line")) != "").select("key", "site", line_hash(F.col("line")).alias("line")), "lines")
-    by_text = lines.groupBy("line", "key.text_hash").agg(F.min("site").alias("site")).filter("site is not null")
-    common = stored(spread_lines(by_text.select("line", "site"), min_sites), "boilerplate")
+    common = stored(spread_lines(lines.select("line", "site", "key.text_hash"), min_sites), "boilerplate")
     found = lines.join(common, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias("common"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"), split.alias("lines"))
     rows = rows.join(found.withColumnRenamed("key", "found"), F.col("key") == F.col("found"), "left")
@@ -73,6 +78,6 @@ def drop_boilerplate_lines(
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that ten or more sources share."""
+    """All documents without the lines that ten or more sources and texts share."""
     cleaned = drop_boilerplate_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("row.doc_id", "n_lines", "n_removed", F.col("clean_text").alias("text"))

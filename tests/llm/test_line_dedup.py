@@ -19,6 +19,18 @@ def test_spread_is_exact_around_the_threshold(spark):
     assert sorted(r.line for r in found.collect()) == list(range(20, 40))
 
 
+def test_texts_with_copies_on_one_site_keep_their_other_sites(documents):
+    rows = [(i + 100 * copy, f"story {i}\nShared footer", "a" if copy else f"site{i}") for i in range(12) for copy in (0, 1)]
+    for row in drop_boilerplate_lines(documents(rows)).collect():
+        assert row.clean_text == f"story {row.row.doc_id % 100}" and row.n_removed == 1
+
+
+def test_a_line_needs_both_sites_and_texts(spark):
+    rows = [(100 * s + t, f"s{i % s}", i % t) for s in (9, 10, 40) for t in (9, 10, 40) for i in range(s * t)]
+    found = spread_lines(spark.createDataFrame(rows, "line long, site string, text_hash long"), 10)
+    assert sorted(r.line for r in found.collect()) == [1010, 1040, 4010, 4040]
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = drop_boilerplate_lines(odd_documents, min_sites=1).collect()
     assert len(found) == 10
