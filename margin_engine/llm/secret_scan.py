@@ -3,9 +3,11 @@
 Known forms are found by patterns. Other candidates are long runs of token
 characters; a window slides over each, and where the Shannon entropy of the
 characters in it is as high as in random keys of that character class, the
-window becomes part of a finding. Character counts are updated as the window
-moves, so a string costs time in proportion to its length. Candidates on the
-allow-list, such as UUIDs and placeholders, are passed over.
+window becomes part of a finding. Small alphabets reach no more entropy than
+words do; there a finding must also change between lower case, upper case,
+digits and signs as often as random keys do. Character counts are updated as the
+window moves, so a string costs time in proportion to its length. Candidates on
+the allow-list, such as UUIDs and placeholders, are passed over.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log2
+from operator import ne
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,17 +39,27 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Characters of one kind of key, with the entropy (bits per character) that a window of it must reach."""
+    """Characters of one kind of key, with the entropy (bits per character) that a window of it must reach.
+
+    ``min_changes`` is how often neighbours in a finding must differ in kind, per window length.
+    """
 
     characters: frozenset[str]
     window: int
     min_entropy: float
+    min_changes: int = 0
 
 
+ANY_KEY = frozenset(ascii_letters + digits + "+/_=-")
+#: About 99 of 100 random windows of an alphabet reach the entropy of its class, and as many the changes.
 CLASSES = (
-    CharacterClass(frozenset("0123456789abcdefABCDEF"), 24, 3.2),
-    CharacterClass(frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 20, 3.9),
+    CharacterClass(frozenset(hexdigits), 24, 3.03),
+    CharacterClass(frozenset(ascii_lowercase + digits), 20, 3.4, 2),
+    CharacterClass(frozenset(ascii_uppercase + digits), 20, 3.34, 1),  # as base32 reaches them, with fewer digits
+    CharacterClass(ANY_KEY, 20, 3.64, 7),
+    CharacterClass(ANY_KEY, 20, 3.9),  # more than words reach, however the characters are mixed
 )
+KINDS = str.maketrans(ascii_lowercase + ascii_uppercase + digits + "+/_=-", "a" * 26 + "A" * 26 + "0" * 10 + "-" * 5)
 #: Candidates that look random but are no secrets.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
@@ -83,6 +97,12 @@ def random_windows(text: str, kind: CharacterClass) -> list[tuple[int, int]]:
     return found
 
 
+def is_mixed(text: str, kind: CharacterClass) -> bool:
+    """Whether neighbours in ``text`` differ in kind as often as ``kind`` asks for."""
+    kinds = text.translate(KINDS)
+    return sum(map(ne, kinds, kinds[1:])) * (kind.window - 1) >= kind.min_changes * (len(text) - 1)
+
+
 def find_secrets(text: str | None, allowed: re.Pattern[str]) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every finding, by start and then kind; offsets are code points, the end is exclusive."""
     text = text or ""
@@ -94,12 +114,16 @@ def find_secrets(text: str | None, allowed: re.Pattern[str]) -> list[tuple[str,
     for m in CANDIDATE.finditer(text):
         if allowed.fullmatch(m[0]):
             continue
-        for order, kind in enumerate(CLASSES, 3):
-            for a, b in random_windows(m[0], kind):
-                start, end = m.start() + a, m.start() + b
-                if not any(s < end and start < e for s, e in known):
-                    spans.append((start, order, "entropy", end))
-                    known.append((start, end))
+        found = {(a, b) for kind in CLASSES for a, b in random_windows(m[0], kind) if is_mixed(m[0][a:b], kind)}
+        merged: list[tuple[int, int]] = []
+        for start, end in sorted((m.start() + a, m.start() + b) for a, b in found):
+            if any(s < end and start < e for s, e in known):
+                continue
+            if merged and start <= merged[-1][1]:
+                merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+            else:
+                merged.append((start, end))
+        spans += [(start, 3, "entropy", end) for start, end in merged]
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
