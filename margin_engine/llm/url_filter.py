@@ -3,7 +3,9 @@
 Where no rule fits, the host decides. Trust starts at the hosts of allowed
 pages and follows links (a trusted site links to good sites); distrust starts at
 wholly blocked hosts and follows links backwards (a site that links to spam is
-suspect). Both are personalised PageRank scores over the host graph.
+suspect). Both are personalised PageRank scores over the host graph. A blocked
+host's distrust is divided among all hosts that link to it, so whether a host has
+enough of it is also judged by an even share and by the host's own links.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ DAMPING = 0.85
 ITERATIONS = 10
 STORE_EVERY = 5
 MIN_DISTRUST = 0.02  # a blocked seed has at least 1 - DAMPING
+MIN_SHARE = MIN_DISTRUST / (DAMPING * (1 - DAMPING))  # the same limit for the only host that links to a seed
 #: Absolute or protocol-relative targets of links in a page.
 LINKS = r"""(?i)href\s*=\s*["']?(?:https?:)?(//[^/?#"'\s>]+)"""
 
@@ -73,32 +76,42 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
 
 def host_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(host, trust, distrust) of hosts reached from ``seeds`` (host, trust, distrust: 1 for a seed, else 0).
+    """(host, trust, distrust, exposure) of hosts reached from ``seeds`` (host, trust, distrust: 1 for a seed, else 0).
 
     Each seed contributes its own PageRank vector, so scores do not shrink as
     the graph grows. A host passes its trust on to the hosts that it links to
     and its distrust to the hosts that link to it, in proportion to links.
+    ``exposure`` is the distrust that a host's own links lead to, each weighted by
+    its share of the host's links, however many other hosts link there too.
     """
     given, received = links.groupBy("a").agg(F.sum("links").alias("all")), links.groupBy("b").agg(F.sum("links").alias("all"))
-    forward = links.join(given, "a").select("a", "b", (F.col("links") / F.col("all")).alias("trust_part"), F.lit(0.0).alias("distrust_part"))
-    backward = links.join(received, "b").select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit(0.0), F.col("links") / F.col("all"))
+    own = F.col("links") / F.col("given.all")
+    both = links.join(given.alias("given"), "a").join(received.alias("received"), "b")
+    forward = both.select("a", "b", own.alias("trust_part"), F.lit(0.0).alias("distrust_part"), F.lit(0.0).alias("exposure_part"))
+    backward = both.select(F.col("b"), F.col("a"), F.lit(0.0), F.col("links") / F.col("received.all"), own)
     parts = stored(forward.union(backward), "host-links")
-    start = seeds.select("host", *[(F.col(c) * (1 - DAMPING)).alias(c) for c in ("trust", "distrust")])
+    kinds = ("trust", "distrust", "exposure")
+    start = seeds.withColumn("exposure", F.col("distrust")).select("host", *[(F.col(c) * (1 - DAMPING)).alias(c) for c in kinds])
     scores = start
     if parts.isEmpty():
         return scores
     for i in range(1, ITERATIONS + 1):
         passed = parts.join(scores, F.col("a") == F.col("host")).select(
-            F.col("b").alias("host"),
-            (DAMPING * F.col("trust_part") * F.col("trust")).alias("trust"),
-            (DAMPING * F.col("distrust_part") * F.col("distrust")).alias("distrust"),
+            F.col("b").alias("host"), *[(DAMPING * F.col(f"{c}_part") * F.col(c)).alias(c) for c in kinds]
         )
-        scores = passed.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        scores = passed.union(start).groupBy("host").agg(*[F.sum(c).alias(c) for c in kinds])
         if i % STORE_EVERY == 0:
             scores = stored(scores, "host-scores")
     return scores
 
 
+def even_shares(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(linking, even): the distrust of hosts that link to seeds if each seed's were divided evenly among such hosts."""
+    to_seeds = links.join(seeds.filter("distrust > 0").select(F.col("host").alias("b")), "b", "left_semi")
+    shares = to_seeds.groupBy("b").agg((DAMPING * (1 - DAMPING) / F.count("*")).alias("share"))
+    return to_seeds.join(shares, "b").groupBy(F.col("a").alias("linking")).agg(F.sum("share").alias("even"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: tuple[UrlRule, ...] = RULES,
@@ -109,21 +122,25 @@ def judge_urls(
     """One row per page: id, host, path, rule, verdict, trust, distrust.
 
     ``verdict`` is ``allow`` or ``block``: the rule's, else ``block`` where the
-    host's distrust exceeds both its trust and MIN_DISTRUST. Hosts that no seed
-    reaches are allowed, and so are pages whose URL is NULL or has no host.
+    host's distrust exceeds its trust and is large enough: distrust or exposure
+    reach MIN_DISTRUST, or distrust reaches MIN_SHARE of an even share of the seeds
+    that the host links to. Hosts that no seed reaches are allowed, and so are
+    pages whose URL is NULL or has no host.
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     judged = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     judged = stored(judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)), "url-rules")
+    links = stored(host_links(pages, url_col, html_col), "host-graph")
     is_in = lambda chosen: F.coalesce(F.col("rule").isin([r.site for r in chosen]), F.lit(False)).cast("double")
     whole_blocks = [r for r in rules if not r.allow and r.site.endswith("/") and r.site.count("/") == 1]
     seeds = judged.groupBy("host").agg(
         F.max(is_in([r for r in rules if r.allow])).alias("trust"), F.max(is_in(whole_blocks)).alias("distrust")
     )
     seeds = stored(seeds.filter("host != '' and trust + distrust > 0"), "url-seeds")
-    scores = stored(host_scores(stored(host_links(pages, url_col, html_col), "host-graph"), seeds), "url-scores")
-    by_host = scores.withColumnRenamed("host", "scored")
-    blocked = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= MIN_DISTRUST)
+    scores = host_scores(links, seeds).join(even_shares(links, seeds), F.col("host") == F.col("linking"), "left")
+    by_host = stored(scores.drop("linking"), "url-scores").withColumnRenamed("host", "scored")
+    enough = (F.greatest("distrust", "exposure") >= MIN_DISTRUST) | (F.col("distrust") >= MIN_SHARE * F.col("even"))
+    blocked = (F.col("distrust") > F.col("trust")) & enough
     rule_blocks = F.col("rule").isin([r.site for r in rules if not r.allow])
     verdict = F.when(F.coalesce(rule_blocks, blocked, F.lit(False)), "block").otherwise("allow")
     return judged.join(by_host, F.col("host") == F.col("scored"), "left").select(

@@ -41,6 +41,15 @@ def test_distrust_spreads_to_hosts_that_link_to_blocked_ones(spark):
     assert verdicts == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow"}
 
 
+def test_distrust_blocks_however_many_hosts_link_to_a_blocked_one(spark):
+    spam, other = '<a href="http://spam.net/x">', '<a href="http://shop{}.com/x">'
+    rows = [(0, "http://spam.net/a", ""), (1, "http://second.com/a", '<a href="http://linker2.com/">'), (2, "http://alone.com/a", "")]
+    rows += [(i, f"http://linker{i}.com/a", spam + "".join(map(other.format, range(i % 2 * 20)))) for i in range(100, 200)]
+    rows += [(3, "http://linker2.com/a", spam)]
+    verdicts = {r.id: r.verdict for r in judge_urls(pages(spark, rows)).collect()}
+    assert {i for i, verdict in verdicts.items() if verdict == "allow"} == {2}
+
+
 def test_scores_equal_a_plain_power_iteration(spark):
     edges = {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 4, ("c", "a"): 1, ("d", "c"): 1}
     links = spark.createDataFrame([(*e, n) for e, n in edges.items()], "a string, b string, links long")
