@@ -2,8 +2,8 @@
 
 Where no rule fits, the host decides. Trust starts at the hosts of allowed
 pages and follows links (a trusted site links to good sites); distrust starts at
-wholly blocked hosts and follows links backwards (a site that links to spam is
-suspect). Both are personalised PageRank scores over the host graph. A blocked
+wholly blocked hosts, those known from links alone included, and follows links
+backwards (a site that links to spam is suspect). Both are personalised PageRank scores over the host graph. A blocked
 host's distrust is divided among all hosts that link to it, so whether a host has
 enough of it is also judged by an even share and by the host's own links.
 """
@@ -11,6 +11,8 @@ enough of it is also judged by an even share and by the host's own links.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +69,14 @@ def matching_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Col
     return F.coalesce(*[F.when(rule.fits(host, path), rule.site) for rule in ordered], F.lit(None).cast("string"))
 
 
+def is_wholly_blocked(host: Column, rules: tuple[UrlRule, ...]) -> Column:
+    """Whether the rules block all of a host: its root, and every path that some rule allows elsewhere."""
+    paths = {"/"} | {"/" + rule.site.partition("/")[2] for rule in rules if rule.allow}
+    blocks = [rule.site for rule in rules if not rule.allow]
+    found = [F.coalesce(matching_rule(host, F.lit(path), rules).isin(blocks), F.lit(False)) for path in sorted(paths)]
+    return reduce(and_, found)
+
+
 def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(a, b, links): how many links lead from pages of host a to another host b."""
     target = F.explode(F.regexp_extract_all(F.col(html_col).cast("string"), F.lit(LINKS), F.lit(1)))
@@ -136,7 +146,10 @@ def judge_urls(
     seeds = judged.groupBy("host").agg(
         F.max(is_in([r for r in rules if r.allow])).alias("trust"), F.max(is_in(whole_blocks)).alias("distrust")
     )
-    seeds = stored(seeds.filter("host != '' and trust + distrust > 0"), "url-seeds")
+    targets = links.select(F.col("b").alias("host")).distinct().filter(is_wholly_blocked(F.col("host"), rules))
+    unseen = targets.join(judged.select("host").distinct(), "host", "left_anti")
+    unseen = unseen.select("host", F.lit(0.0).alias("trust"), F.lit(1.0).alias("distrust"))
+    seeds = stored(seeds.filter("host != '' and trust + distrust > 0").union(unseen), "url-seeds")
     scores = host_scores(links, seeds).join(even_shares(links, seeds), F.col("host") == F.col("linking"), "left")
     by_host = stored(scores.drop("linking"), "url-scores").withColumnRenamed("host", "scored")
     enough = (F.greatest("distrust", "exposure") >= MIN_DISTRUST) | (F.col("distrust") >= MIN_SHARE * F.col("even"))

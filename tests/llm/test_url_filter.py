@@ -50,6 +50,17 @@ def test_distrust_blocks_however_many_hosts_link_to_a_blocked_one(spark):
     assert {i for i, verdict in verdicts.items() if verdict == "allow"} == {2}
 
 
+def test_blocked_hosts_without_a_page_spread_distrust(spark):
+    link = '<a href="https://{}/en/x">'.format
+    rows = [
+        (1, "http://feeder.com/a", link("spam.net") + link("more.spam.net")),
+        (2, "http://reader.com/a", link("www.example.net")),  # some of that host is allowed
+        (3, "http://friend.com/a", link("feeder.org")),
+    ]
+    verdicts = {r.id: r.verdict for r in judge_urls(pages(spark, rows)).collect()}
+    assert verdicts == {1: "block", 2: "allow", 3: "allow"}
+
+
 def test_scores_equal_a_plain_power_iteration(spark):
     edges = {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 4, ("c", "a"): 1, ("d", "c"): 1}
     links = spark.createDataFrame([(*e, n) for e, n in edges.items()], "a string, b string, links long")
