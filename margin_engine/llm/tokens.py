@@ -19,26 +19,36 @@ from tokenizers import Tokenizer
 #: times faster, but its pattern search runs out of stack in very long runs of white space.
 RANKS, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A marker that the vocabulary knows by an id of its own, wherever a text holds it.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_ID = 2
 BATCH_BYTES = 4_000_000
 LONG_SPACE = re.compile(r"\s{100000}")
 
 
 @lru_cache(maxsize=1)
-def encoder(folder: str) -> Callable[[str], list[int]]:
+def token_ranks(folder: str) -> dict[bytes, int]:
+    """The ids of all ordinary tokens by their bytes."""
+    with open(os.path.join(folder, RANKS), "rb") as file:
+        return {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+@lru_cache(maxsize=2)
+def encoder(folder: str, special_tokens: bool = True) -> Callable[[str], list[int]]:
     """Gives a text's ids; loaded once for all tasks of a Python worker.
 
-    Strings of special tokens are ordinary text.
+    The strings of special tokens get their own ids, or are ordinary text without ``special_tokens``.
     """
-    with open(os.path.join(folder, RANKS), "rb") as file:
-        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    fast = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    special = SPECIAL_TOKENS if special_tokens else {}
+    fast = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(folder), special_tokens=special)
     steady = Tokenizer.from_file(os.path.join(folder, TOKENIZER))
-    steady.encode_special_tokens = True
+    steady.encode_special_tokens = not special_tokens
 
     def encode(text: str) -> list[int]:
         if len(text) >= 100_000 and LONG_SPACE.search(text):
             return steady.encode(text, add_special_tokens=False).ids
+        if any(marker in text for marker in special):
+            return fast.encode(text, allowed_special="all")
         return fast.encode_ordinary(text)
 
     return encode

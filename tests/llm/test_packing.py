@@ -50,10 +50,18 @@ def test_plan_uses_every_piece_once_and_packs_like_the_plain_method(lengths):
 
 
 @settings(max_examples=80, deadline=None)
-@given(st.text(max_size=60))
+@given(st.lists(st.text(max_size=20) | st.sampled_from(["<|endoftext|>", " ", "<|endof", "text|>"]), max_size=6).map("".join))
 def test_ids_equal_those_of_the_tokenizers_library(text):
-    plain = Tokenizer.from_file(f"{environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    assert encoder(environ["TOKENIZER_DIR"])(text) == plain.encode(text, add_special_tokens=False).ids
+    folder = environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    assert encoder(folder)(text) == plain.encode(text, add_special_tokens=False).ids
+    plain.encode_special_tokens = True
+    assert encoder(folder, special_tokens=False)(text) == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_special_tokens_keep_their_id_next_to_letters_and_repeated():
+    ids = encoder(environ["TOKENIZER_DIR"])("a<|endoftext|><|endoftext|>b" + " " * 100_000)
+    assert ids[:4] == [64, 50256, 50256, 65]
 
 
 def check_places(placed, capacity=1024):
