@@ -34,8 +34,8 @@ from margin_engine.llm.tokens import encoder, token_ranks
 from margin_engine.session import stored
 
 PIECES = "piece_bpe_32k.model"
-CHUNK_CHARS = 4_000_000
-CHUNK_LINKS = 2_000_000
+CHUNK_CHARS = 1_000_000
+CHUNK_LINKS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,13 @@ def _sizes(lists: pa.ListArray) -> np.ndarray:
     return np.diff(lists.offsets.to_numpy())
 
 
+def _sums(places: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Exact integer sums of ``values`` by place."""
+    sums = np.zeros(n, np.int64)
+    np.add.at(sums, places, values.astype(np.int64))
+    return sums
+
+
 def _tokens(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Table:
     """One row per token: its document's place, its id, and the byte offset in the document where it ends."""
     flat, doc = ids.flatten(), pc.list_parent_indices(ids)
@@ -91,16 +98,33 @@ def _spells(ids: pa.ListArray, vocabulary: Vocabulary, texts: pa.Array) -> np.nd
     return pc.equal(pc.binary_join(token_bytes, b""), texts).to_numpy(zero_copy_only=False)
 
 
-def _grouped(tokens: pa.Table, closing: pa.ChunkedArray) -> tuple[pa.Table, pa.Array]:
-    """The tokens with the number of their group, and the text form of each group's ids.
-
-    ``closing`` holds the places of the tokens that close a group.
-    """
-    last = np.sort(closing.to_numpy())
-    sizes = np.diff(last, prepend=-1)
-    names = _lists(tokens["id"].cast(pa.string()).combine_chunks(), sizes)
-    group = pa.array(np.repeat(np.arange(len(last)), sizes))
-    return pa.table({"group": group, "id": tokens["id"]}), pc.binary_join(names, ",")
+def _grouped(ids: pa.Array, closing: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """How many tokens each group has, and the text form of its ids; ``closing`` holds the places of the last ones."""
+    sizes = np.diff(np.sort(closing.to_numpy()), prepend=-1)
+    return sizes, pc.binary_join(_lists(ids.cast(pa.string()), sizes), ",")
+
+
+def _links(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> pa.Table:
+    """The linked ids of every group with their number of links, from the groups' ids and sizes on both sides."""
+    group_a, group_b = (np.repeat(np.arange(len(sizes)), sizes) for sizes in (in_a, in_b))
+    # A single token goes with each one of the other side, so repeating both sides puts partners next to each other.
+    single = (in_a == 1) | (in_b == 1)
+    one_a, one_b = single[group_a], single[group_b]
+    times_a, times_b = in_b[group_a[one_a]], in_a[group_b[one_b]]
+    direct = pa.table({
+        "group": np.repeat(group_a[one_a], times_a),
+        "a": np.repeat(a[one_a], times_a),
+        "b": np.repeat(b[one_b], times_b),
+        "times": np.ones(times_a.sum(), np.int64),
+    })
+    # Elsewhere equal ids are counted first: texts without shared ends make groups of any size.
+    counted = [
+        pa.table({"group": group[~one], name: ids[~one]}).group_by(["group", name], use_threads=False).aggregate([([], "count_all")])
+        for name, group, ids, one in (("a", group_a, a, one_a), ("b", group_b, b, one_b))
+    ]
+    crossed = counted[0].join(counted[1], "group", join_type="inner", right_suffix="_b", use_threads=False)
+    crossed = crossed.append_column("times", pc.multiply(crossed["count_all"], crossed["count_all_b"]))
+    return pa.concat_tables([direct, crossed.select(direct.column_names)])
 
 
 def align(texts: list[str | None], one: Vocabulary, other: Vocabulary) -> pa.Table:
@@ -112,29 +136,27 @@ def align(texts: list[str | None], one: Vocabulary, other: Vocabulary) -> pa.Tab
     a_ids, b_ids = (pc.if_else(pa.array(whole), ids, pa.scalar([], ids.type)) for ids in lists)
     a, b = _tokens(a_ids, one), _tokens(b_ids, other)
 
-    shared = a.join(b, ["doc", "end"], join_type="inner", right_suffix="_b", use_threads=False)
+    shared = a.drop("id").join(b.drop("id"), ["doc", "end"], join_type="inner", right_suffix="_b", use_threads=False)
     n_groups = np.bincount(shared["doc"].to_numpy(), minlength=len(texts))
-    (a, a_names), (b, b_names) = _grouped(a, shared["at"]), _grouped(b, shared["at_b"])
+    (in_a, a_names), (in_b, b_names) = _grouped(a_ids.flatten(), shared["at"]), _grouped(b_ids.flatten(), shared["at_b"])
     by_doc = pc.binary_join(_lists(pc.binary_join_element_wise(a_names, b_names, "|"), n_groups), ";")
     digests = [sha256(groups.encode()).hexdigest() if groups else "" for groups in by_doc.to_pylist()]
 
-    counted = [t.group_by(["group", "id"], use_threads=False).aggregate([([], "count_all")]) for t in (a, b)]
-    links = counted[0].join(counted[1], "group", join_type="inner", right_suffix="_b", use_threads=False)
-    links = links.append_column("times", pc.multiply(links["count_all"], links["count_all_b"]))
-    doc_of_group = pa.array(np.repeat(np.arange(len(texts)), n_groups))
-    links = links.append_column("doc", doc_of_group.take(links["group"].combine_chunks()))
-    pairs = links.group_by(["doc", "id", "id_b"], use_threads=False).aggregate([("times", "sum")]).sort_by("doc")
+    links = _links(a["id"].to_numpy(), b["id"].to_numpy(), in_a, in_b)
+    doc_of_group = np.repeat(np.arange(len(texts), dtype=np.int32), n_groups)
+    links = links.append_column("doc", pa.array(doc_of_group[links["group"].to_numpy()]))
+    pairs = links.group_by(["doc", "a", "b"], use_threads=False).aggregate([("times", "sum")]).sort_by("doc")
     n_pairs = np.bincount(pairs["doc"].to_numpy(), minlength=len(texts))
-    n_links = np.bincount(links["doc"].to_numpy(), links["times"].to_numpy(), minlength=len(texts))
+    n_links = _sums(links["doc"].to_numpy(), links["times"].to_numpy(), len(texts))
     return pa.table({
         "n_a": pa.array(_sizes(a_ids), pa.int64()),
         "n_b": pa.array(_sizes(b_ids), pa.int64()),
         "n_groups": pa.array(n_groups, pa.int64()),
-        "n_links": pa.array(n_links.astype(np.int64)),
+        "n_links": pa.array(n_links),
         "groups_sha256": pa.array(digests, pa.string()),
         **{
             name: _lists(pairs[column].combine_chunks(), n_pairs)
-            for name, column in (("a", "id"), ("b", "id_b"), ("times", "times_sum"))
+            for name, column in (("a", "a"), ("b", "b"), ("times", "times_sum"))
         },
     })
 
@@ -175,13 +197,6 @@ def _add_counts(docs: pa.Table, counts: pa.Table) -> pa.Table:
     return docs.select(["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
-def _sums(places: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Exact integer sums of ``values`` by place."""
-    sums = np.zeros(n, np.int64)
-    np.add.at(sums, places, values.astype(np.int64))
-    return sums
-
-
 def aligned_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None
 ) -> DataFrame:

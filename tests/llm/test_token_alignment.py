@@ -20,6 +20,7 @@ TEXTS = [
     "naïve Straße 東京 🙂🙂 ñandú\r\n\tx\x00y  z   ",
     "unbelievable internationalisation 1234567 " * 40,
     "<0x41> ﬁne",
+    "=-" * 700 + " -=-=-" + "ab" * 500,
 ]
 
 
