@@ -24,9 +24,12 @@ WS_CHARS = "".join(
 )
 # A plain decimal numeral: optional sign, digits, at most one point, at least one digit.
 PLAIN_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+# \z is the very end; $ would also match before a closing line break.
+INTEGER_NUMERAL = r"^[+-]?[0-9]+\z"
 
 NUMBER_TYPE = "decimal(38,6)"
+# Workbooks hold amounts as floating point numbers; what is added up and then rounded keeps their digits.
+EXACT_TYPE = "decimal(38,18)"
 
 
 def strip_sql(x: str) -> str:
@@ -55,7 +58,7 @@ def item_key_sql(x: str, width: int = 6) -> str:
 
 
 def code_text_sql(x: str) -> str:
-    return f"regexp_replace({x}, {regex(r'\.0$')}, '')"
+    return f"regexp_replace({x}, {regex(r'\.0\z')}, '')"
 
 
 def code_to_long_sql(x: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margin_engine.functions.text import (
+    EXACT_TYPE,
     blank_to_null,
     code_text,
     customer_code,
@@ -88,24 +89,32 @@ def surface_item_keys(surface: DataFrame) -> DataFrame:
     )
 
 
-def statement_revenue(statement: DataFrame) -> DataFrame:
-    """Revenue per file and customer code: MALBEC plus NETO over the statement rows."""
-    return (
-        statement.filter(F.col("CLIENTE").isNotNull() & (strip_ws("CLIENTE") != ""))
-        .groupBy("file", code_text("CLIENTE").alias("code"))
-        .agg(F.sum(sum_columns(plain_number("MALBEC"), plain_number("NETO"))).alias("s"))
-        .select("file", "code", F.bround("s", 2).cast("decimal(28,2)").alias("revenue"))
+def statement_figures(statement: DataFrame) -> DataFrame:
+    """Per file and customer code of the statement rows: revenue, labour rows, and the first labour row.
+
+    One aggregate holds all that consolidation takes from a statement; rows
+    without a customer have a NULL code. It is stored, since revenue and labour
+    are then joined separately.
+    """
+    amount = sum_columns(plain_number("MALBEC", EXACT_TYPE), plain_number("NETO", EXACT_TYPE))
+    is_labour = F.upper(strip_ws("c0")) == LABOUR_LABEL
+    figures = statement.groupBy("file", F.when(strip_ws("CLIENTE") != "", code_text("CLIENTE")).alias("code")).agg(
+        F.sum(amount).alias("revenue"),
+        F.count_if(is_labour).alias("mod_rows"),
+        F.min(F.when(is_labour, F.struct("row", "c2", "c3"))).alias("labour_row"),
     )
+    return stored(figures, "statement-figures")
 
 
-def labour_rows(statement: DataFrame, ok: DataFrame) -> DataFrame:
+def statement_revenue(figures: DataFrame) -> DataFrame:
+    """Revenue per file and customer code: MALBEC plus NETO over the statement rows."""
+    return figures.filter("code IS NOT NULL").select("file", "code", F.bround("revenue", 2).cast("decimal(28,2)").alias("revenue"))
+
+
+def labour_rows(figures: DataFrame, ok: DataFrame) -> DataFrame:
     """Per file the labour pool: columns 2 plus 3 of the first statement row labelled MOD."""
-    first = (
-        statement.filter(F.upper(strip_ws("c0")) == LABOUR_LABEL)
-        .groupBy("file")
-        .agg(F.min(F.struct("row", "c2", "c3")).alias("first"), F.count(F.lit(1)).alias("mod_rows"))
-    )
-    amount = sum_columns(plain_number("first.c2"), plain_number("first.c3"))
+    first = figures.filter("mod_rows > 0").groupBy("file").agg(F.min("labour_row").alias("first"), F.sum("mod_rows").alias("mod_rows"))
+    amount = sum_columns(plain_number("first.c2", EXACT_TYPE), plain_number("first.c3", EXACT_TYPE))
     return ok.select("file").join(first, "file", "left").select(
         "file",
         F.bround(F.coalesce(amount, F.lit(0)), 2).cast("decimal(28,2)").alias("labour"),
@@ -120,7 +129,7 @@ def surface_revenue_lookup(cells: DataFrame, ok: DataFrame) -> DataFrame:
     """
     code = F.when(strip_ws("CLIENTE") != "", code_text("CLIENTE"))
     rows = surface_rows(cells, ok).select("file", "row", code.alias("code"))
-    return lookup_with_default(rows, statement_revenue(statement_rows(cells, ok)), ["file", "code"], "revenue").select(
+    return lookup_with_default(rows, statement_revenue(statement_figures(statement_rows(cells, ok))), ["file", "code"], "revenue").select(
         "file", "row", "code", F.col("revenue").cast("decimal(28,2)").alias("ingresos")
     )
 
@@ -130,7 +139,7 @@ def consolidate_activity(cells: DataFrame, cat: DataFrame | None = None) -> Data
     cat = catalog(cells) if cat is None else cat
     ok = ok_catalog(cat)
     surface = surface_rows(cells, ok)
-    statement = statement_rows(cells, ok)
+    figures = statement_figures(statement_rows(cells, ok))
     rows = surface.select(
         "file", "row",
         integer_text("ARTICULO").alias("articulo"),
@@ -138,10 +147,10 @@ def consolidate_activity(cells: DataFrame, cat: DataFrame | None = None) -> Data
         code_text("CLIENTE").alias("cod_text"),
         customer_code("CLIENTE").alias("cod_cliente"),
         blank_to_null("NOMBRE").alias("cliente"),
-        plain_number("TOTAL SUP.").cast("decimal(18,4)").alias("m2"),
+        plain_number("TOTAL SUP.", EXACT_TYPE).cast("decimal(18,4)").alias("m2"),
     )
-    rev = statement_revenue(statement).withColumnRenamed("code", "cod_text")
-    labour = labour_rows(statement, ok)
+    rev = statement_revenue(figures).withColumnRenamed("code", "cod_text")
+    labour = labour_rows(figures, ok)
     return (
         lookup_with_default(rows, rev, ["file", "cod_text"], "revenue")
         .join(labour, "file", "left")
@@ -182,7 +191,7 @@ def unattributed_revenue(cells: DataFrame) -> DataFrame:
     ok = catalog(cells).filter("ok")
     code = F.when(strip_ws("CLIENTE") != "", code_text("CLIENTE"))
     area = surface_rows(cells, ok).groupBy("file", code.alias("code")).agg(F.sum(plain_number("TOTAL SUP.")).alias("area"))
-    customers = statement_revenue(statement_rows(cells, ok)).filter(F.col("code").rlike("^[0-9]+$"))
+    customers = statement_revenue(statement_figures(statement_rows(cells, ok))).filter(F.col("code").rlike("^[0-9]+$"))
     customers = customers.join(area, ["file", "code"], "left").withColumn("painted", F.coalesce(F.col("area") > 0, F.lit(False)))
     total = lambda kept: F.sum(F.when(kept, F.col("revenue")))
     sums = customers.groupBy("file").agg(
@@ -236,13 +245,13 @@ def run_surface_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_statement_revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _cells(spark, data_dir)
-    return statement_revenue(statement_rows(cells, ok_catalog(catalog(cells))))
+    return statement_revenue(statement_figures(statement_rows(cells, ok_catalog(catalog(cells)))))
 
 
 def run_labour_row_total(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _cells(spark, data_dir)
     ok = ok_catalog(catalog(cells))
-    return labour_rows(statement_rows(cells, ok), ok)
+    return labour_rows(statement_figures(statement_rows(cells, ok)), ok)
 
 
 def run_surface_revenue_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ a locale, so a point is never taken for a thousands separator.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,16 +108,16 @@ def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
 def read_exports(spark: SparkSession, directory: str, sep: str = ",") -> list[DataFrame]:
     """Every CSV export under ``directory`` as text columns, one DataFrame per distinct header.
 
-    Only the first line of each export is read to learn its header. Exports
-    with the same header are then scanned together, so the plan grows with
-    the number of layouts and not with the number of files.
+    One job finds the first line of every export and the exports that share it.
+    Those are then scanned together, so jobs and plans grow with the number of
+    layouts and not with the number of files. Empty exports are left out.
     """
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]")
-    paths = [r.path for r in listing.load(directory).select("path").collect()]
-    with ThreadPoolExecutor(8) as pool:
-        headers = list(pool.map(lambda path: tuple(read_header(spark, path, sep)), paths))
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for header, path in zip(headers, paths):
-        layouts.setdefault(header, []).append(path)
-    text = {h: T.StructType([T.StructField(name, T.StringType()) for name in h]) for h in layouts}
-    return [_reader(spark, sep, True).schema(text[h]).csv(files) for h, files in layouts.items()]
+    lines = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]").text(directory)
+    # Within a task, rows are numbered in the order of the file.
+    placed = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    first = placed.groupBy(F.col("file_path").alias("path")).agg(
+        F.min_by("value", F.struct("file_block_start", "at")).alias("header")
+    )
+    layouts = [sorted(map(unquote, row["paths"])) for row in first.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()]
+    text = lambda names: T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return [_reader(spark, sep, True).schema(text(read_header(spark, files[0], sep))).csv(files) for files in sorted(layouts)]

@@ -1,18 +1,23 @@
 """Consolidate plant workbooks continuously as their cells land.
 
-The landing folder receives Parquet files of the cell table, each holding
-all the cells of the workbooks it carries. Every micro-batch consolidates
-the workbooks that no earlier batch brought and writes them under its own
-batch folder, replacing that folder if the batch is replayed after a failure,
-so a restart never duplicates rows. A path that lands again adds nothing.
+The landing folder receives Parquet files of the cell table. A workbook's cells
+may come in several of them, at any time: every micro-batch stores the cells
+that are new, and consolidates the workbooks that got some from all their cells
+so far. What a later batch finds for a workbook replaces what earlier ones found.
+
+Each batch writes under its own batch folder and replaces that folder if it is
+replayed after a failure, so a restart never duplicates rows. The first value of
+a cell counts: a path that lands again adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from margin_engine.functions.months import base_name, month_from_filename
 from margin_engine.plans.workbooks import catalog, consolidate_activity, workbook_status
 from margin_engine.session import path_exists, stored
 from margin_engine.sources.tables import WORKBOOK_CELLS
@@ -20,6 +25,23 @@ from margin_engine.streaming.common import read_stream
 
 ACTIVITY_OUT = ["file", "row", "mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
 STATUS_SCHEMA = "file string, ok boolean, reason string, message string, batch_id bigint"
+CELL = ["file", "sheet_index", "row", "col"]
+
+
+def earlier_cells(spark: SparkSession, path: str, batch_id: int, months: list[str]) -> DataFrame:
+    """Cells that earlier batches stored for workbooks of some months; a replayed batch does not see its first attempt."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], WORKBOOK_CELLS)
+    stored_schema = T.StructType([*WORKBOOK_CELLS, T.StructField("batch_id", T.LongType()), T.StructField("month", T.StringType())])
+    known = spark.read.schema(stored_schema).parquet(path).filter((F.col("batch_id") < batch_id) & F.col("month").isin(months))
+    return known.drop("batch_id", "month")
+
+
+def new_cells(landed: DataFrame, known: DataFrame) -> DataFrame:
+    """The landed cells at places that hold none yet, each place once."""
+    place = F.struct(*CELL)
+    seen = known.select(place.alias("seen"))
+    return landed.dropDuplicates(CELL).join(seen, place == F.col("seen"), "left_anti")
 
 
 def start_workbook_ingest(
@@ -32,23 +54,34 @@ def start_workbook_ingest(
 ) -> StreamingQuery:
     """Start the incremental consolidation into ``table_path``."""
     cells = read_stream(spark, landing_dir, WORKBOOK_CELLS, None, max_files_per_trigger)
+    month = month_from_filename(base_name(F.col("file"))).alias("month")
 
     def consolidate(batch: DataFrame, batch_id: int) -> None:
-        seen = f"{table_path}/status"
-        if path_exists(spark, seen):
-            # A replayed batch must not count its own first attempt as seen.
-            earlier = spark.read.schema(STATUS_SCHEMA).parquet(seen).filter(F.col("batch_id") < batch_id)
-            batch = batch.join(earlier.select("file"), "file", "left_anti").select(*batch.columns)
-        batch = stored(batch, "landed-cells")
-        cat = catalog(batch)
-        consolidate_activity(batch, cat).write.mode("overwrite").parquet(f"{table_path}/activity/batch_id={batch_id}")
-        workbook_status(batch, cat).write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        landed = stored(batch.select(*WORKBOOK_CELLS.names), "landed-cells")
+        # Cells are stored by the month in the workbook's name, so that old months are not read again.
+        months = [row["month"] for row in landed.select(month).distinct().collect()]
+        path = f"{table_path}/cells"
+        known = earlier_cells(spark, path, batch_id, months)
+        new = stored(new_cells(landed, known), "new-cells")
+        new.select("*", month).write.mode("overwrite").partitionBy("month").parquet(f"{path}/batch_id={batch_id}")
+        workbooks = stored(known.join(new.select("file").distinct(), "file", "left_semi").unionByName(new), "workbook-cells")
+        cat = catalog(workbooks)
+        consolidate_activity(workbooks, cat).write.mode("overwrite").parquet(f"{table_path}/activity/batch_id={batch_id}")
+        workbook_status(workbooks, cat).write.mode("overwrite").parquet(f"{table_path}/status/batch_id={batch_id}")
 
     w = cells.writeStream.foreachBatch(consolidate).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def read_ingested_status(spark: SparkSession, table_path: str) -> DataFrame:
+    """(file, ok, reason, message, batch_id): every landed workbook as the last batch that brought cells of it found it."""
+    found = spark.read.schema(STATUS_SCHEMA).parquet(f"{table_path}/status")
+    last = found.groupBy("file").agg(F.max_by(F.struct("ok", "reason", "message", "batch_id"), "batch_id").alias("last"))
+    return last.select("file", "last.*")
+
+
 def read_ingested_activity(spark: SparkSession, table_path: str) -> DataFrame:
     """The consolidated activity of every workbook that has landed."""
-    return spark.read.parquet(f"{table_path}/activity").select(*ACTIVITY_OUT)
+    last = read_ingested_status(spark, table_path).filter("ok").select("file", "batch_id")
+    return spark.read.parquet(f"{table_path}/activity").join(last, ["file", "batch_id"], "left_semi").select(*ACTIVITY_OUT)

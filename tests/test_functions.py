@@ -6,10 +6,19 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from margin_engine.functions.categories import classify_description
 from margin_engine.functions.months import month_from_filename, month_number, parse_period
-from margin_engine.functions.text import code_to_long, code_text, integer_text, item_key, lenient_number
+from margin_engine.functions.text import (
+    EXACT_TYPE,
+    code_text,
+    code_to_long,
+    integer_text,
+    item_key,
+    lenient_number,
+    plain_number,
+)
 
 
 def _eval(spark, values, fn, dtype="string"):
@@ -63,3 +72,16 @@ def test_classify(spark):
                                       ("ER_99-9999_x_01-2025.XLS", "99-9999")])
 def test_month_from_filename(spark, name, mes):
     assert _eval(spark, [name], month_from_filename) == [mes]
+
+
+def test_codes_that_end_in_a_line_break_stay_text(spark):
+    values = ["10", "10\n", "10.0", "10.0\n", "10\r\n", "+7"]
+    assert _eval(spark, values, code_to_long) == [10, None, None, None, None, 7]
+    assert _eval(spark, values, code_text) == ["10", "10\n", "10", "10.0\n", "10\r\n", "+7"]
+
+
+def test_amounts_are_rounded_once(spark):
+    amount = lambda c: F.bround(plain_number(c, EXACT_TYPE), 2).cast("decimal(18,2)")
+    assert _eval(spark, ["0.0149999999", "0.0150000001", "1234567890123.455"], amount) == [
+        Decimal("0.01"), Decimal("0.02"), Decimal("1234567890123.46")
+    ]

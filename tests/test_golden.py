@@ -15,7 +15,7 @@ from margin_engine.plans.conform import conform_activity, conform_cost_pools
 from margin_engine.plans.ledger import purchase_ledger
 from margin_engine.plans.margin import item_margin
 from margin_engine.plans.spend import monthly_spend
-from margin_engine.plans.workbooks import consolidate_activity, labour_rows, ok_catalog, catalog, statement_rows, statement_revenue
+from margin_engine.plans.workbooks import consolidate_activity, labour_rows, ok_catalog, catalog, statement_figures, statement_rows, statement_revenue
 from margin_engine.sources.tables import ACTIVITY_ROWS, COST_POOLS, PURCHASE_ENTRIES, SUPPLIER_DOC_LINES, WORKBOOK_CELLS
 
 
@@ -107,9 +107,9 @@ def test_consolidate_workbook(spark):
         ("01-2025", "0", None, None, None, D("105.0000"), D("0.00"), D("200.00")),
     ])
     ok = ok_catalog(catalog(cells))
-    rev = {(r.code): r.revenue for r in statement_revenue(statement_rows(cells, ok)).collect()}
+    rev = {(r.code): r.revenue for r in statement_revenue(statement_figures(statement_rows(cells, ok))).collect()}
     assert rev == {"10": D("1000.00"), "20": D("150.00"), "40": D("70.00"), " mod ": D("200.00"), "MOD": D("2.00")}
-    assert [tuple(r)[1:] for r in labour_rows(statement_rows(cells, ok), ok).collect()] == [(D("200.00"), 2)]
+    assert [tuple(r)[1:] for r in labour_rows(statement_figures(statement_rows(cells, ok)), ok).collect()] == [(D("200.00"), 2)]
 
 
 def _activity(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from margin_engine.plans import jobs
 from margin_engine.plans.margin import run_item_margin
-from margin_engine.sources.csv import read_csv, read_regional_csv, write_csv, write_regional_csv
+from margin_engine.sources.csv import read_csv, read_exports, read_regional_csv, write_csv, write_regional_csv
 from margin_engine.sources.tables import ACTIVITY_ROWS, ITEM_MASTER_RAW, read_table
 from margin_engine.sources.workbooks import decode_workbook, read_workbook_cells
 
@@ -150,3 +150,13 @@ def test_workbook_files_job(spark, tmp_path):
     ]
     status = {os.path.basename(r.file): r.ok for r in spark.read.parquet(f"{out}/workbook_status").collect()}
     assert status == {"ER_01-2025_SUPERFICIE.XLSX": True, "ER_02-2025_SUPERFICIE.XLSX": False}
+
+
+def test_exports_with_the_same_header_are_read_together(spark, tmp_path):
+    texts = {"a b/one.csv": "\ufeffx,y\n1,2\n", "a b/two%20.CSV": "\ufeffx,y\r\n3,4\r\n", "three.csv": 'y,"x z"\n5,"6\n7"\n',
+             "empty.csv": "", "other.txt": "no,export\n"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="")
+    found = {tuple(df.columns): sorted(map(tuple, df.collect())) for df in read_exports(spark, str(tmp_path))}
+    assert found == {("x", "y"): [("1", "2"), ("3", "4")], ("y", "x z"): [("5", "6\n7")]}

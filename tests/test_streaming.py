@@ -12,13 +12,13 @@ from margin_engine.plans.jobs import read_margin_table
 from margin_engine.plans.ledger import purchase_ledger
 from margin_engine.plans.margin import run_item_margin
 from margin_engine.plans.spend import monthly_spend
-from margin_engine.plans.workbooks import run_consolidate_activity
+from margin_engine.plans.workbooks import run_consolidate_activity, run_workbook_file_status
 from margin_engine.sources.tables import read_table
 from margin_engine.streaming.common import run_to_end
 from margin_engine.streaming.ledger import start_ledger_dedupe
 from margin_engine.streaming.margin import start_margin_stream
 from margin_engine.streaming.spend import read_spend_table, start_spend_stream
-from margin_engine.streaming.workbooks import read_ingested_activity, start_workbook_ingest
+from margin_engine.streaming.workbooks import read_ingested_activity, read_ingested_status, start_workbook_ingest
 
 
 def _same(a, b):
@@ -72,3 +72,15 @@ def test_workbook_ingest_ignores_a_path_that_lands_again(spark, sf001, tmp_path)
         part.repartition(2, "file").write.parquet(f"{landing}/round={number}")
         run_to_end(start_workbook_ingest(spark, landing, table, ck, max_files_per_trigger=1))
     _same(read_ingested_activity(spark, table), run_consolidate_activity(spark, sf001))
+
+
+def test_workbook_cells_may_land_in_several_files(spark, odd, tmp_path):
+    cells = read_table(spark, odd, "workbook_cells")
+    landing, table, ck = (str(tmp_path / x) for x in ("landing", "table", "ck"))
+    # Every workbook's cells are spread over both rounds and all files, with a restart in between.
+    for number, part in enumerate(cells.randomSplit([1.0, 1.0], seed=5)):
+        part.repartition(3).write.parquet(f"{landing}/round={number}")
+        run_to_end(start_workbook_ingest(spark, landing, table, ck, max_files_per_trigger=2))
+    _same(read_ingested_activity(spark, table), run_consolidate_activity(spark, odd))
+    status = read_ingested_status(spark, table).drop("batch_id")
+    _same(status, run_workbook_file_status(spark, odd))
