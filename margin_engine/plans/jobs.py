@@ -220,7 +220,11 @@ def refresh_periods(spark: SparkSession, input_dir: str, table_path: str, period
     Each period's folder is overwritten, also with no rows when the period no
     longer has any; other periods are left as stored.
     """
-    margin = stored(_margin_from(spark, input_dir, periods), "refreshed-periods")
+    replace_periods(stored(_margin_from(spark, input_dir, periods), "refreshed-periods"), table_path, periods)
+
+
+def replace_periods(margin: DataFrame, table_path: str, periods: list[str]) -> None:
+    """Write the rows of the given periods over their folders in the stored table."""
     for p in periods:
         part = margin.filter(F.col("period") == F.lit(p).cast("date")).drop("period")
         part.write.mode("overwrite").parquet(f"{table_path}/period={p}")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from margin_engine.plans import conform, ledger, margin, reports, spend, workbooks
+from margin_engine.plans import cents, conform, customers, diagnosis, ledger, margin, reports, spend, workbooks
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -73,6 +73,12 @@ CASES = {
     "workbook_file_status": (workbooks.run_workbook_file_status, workbooks.WORKBOOK_FILE_STATUS_SQL),
     "zero_area_counts": (margin.run_zero_area_counts, margin.ZERO_AREA_COUNTS_SQL),
     "surface_total_check": (workbooks.run_surface_total_check, workbooks.SURFACE_TOTAL_CHECK_SQL),
+    "failed_check_causes": (diagnosis.run_failed_check_causes, diagnosis.FAILED_CHECK_CAUSES_SQL),
+    "orphan_item_matches": (diagnosis.run_orphan_item_matches, diagnosis.ORPHAN_ITEM_MATCHES_SQL),
+    "margin_in_cents": (cents.run_margin_in_cents, cents.MARGIN_IN_CENTS_SQL),
+    "customer_turnover": (customers.run_customer_turnover, customers.CUSTOMER_TURNOVER_SQL),
+    "customer_price_gap": (customers.run_customer_price_gap, customers.CUSTOMER_PRICE_GAP_SQL),
+    "margin_level_shift": (customers.run_margin_level_shift, customers.MARGIN_LEVEL_SHIFT_SQL),
 }
 ORDERED = {"ledger_preview", "customer_trend"}
 
