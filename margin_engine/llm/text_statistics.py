@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from margin_engine.llm.texts import words
+from margin_engine.llm.texts import first_of_each, words
 
 WINDOW_WORDS = 8
 SYMBOLS = "[#*$%&|<>]"
@@ -89,6 +89,10 @@ def ratios(stats: str = "stats") -> list[Column]:
 
 
 def labelled_ratios(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """RATIOS and ``label`` of the documents in ``sample`` (id, label), which is small enough to broadcast."""
+    """RATIOS and ``label`` of the documents in ``sample`` (id, label), which is small enough to broadcast.
+
+    An id that repeats in either table gives one row.
+    """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+    labelled = first_of_each(labelled, "id", F.xxhash64("text"), F.col("label"))
     return with_statistics(labelled).select("row.id", "row.label", *ratios())

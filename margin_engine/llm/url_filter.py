@@ -81,7 +81,7 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """(a, b, links): how many links lead from pages of host a to another host b."""
     target = F.explode(F.regexp_extract_all(F.col(html_col).cast("string"), F.lit(LINKS), F.lit(1)))
     found = pages.select(url_host(F.col(url_col)).alias("a"), target.alias("b"))
-    found = found.select("a", _lower(F.substring("b", 3, 1 << 20)).alias("b"))
+    found = found.select("a", _lower(F.expr("substring(b, 3)")).alias("b"))
     return found.filter("a != '' and a != b").groupBy("a", "b").agg(F.count("*").alias("links"))
 
 
@@ -141,15 +141,12 @@ def judge_urls(
     judged = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     judged = stored(judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)), "url-rules")
     links = stored(host_links(pages, url_col, html_col), "host-graph")
-    is_in = lambda chosen: F.coalesce(F.col("rule").isin([r.site for r in chosen]), F.lit(False)).cast("double")
-    whole_blocks = [r for r in rules if not r.allow and r.site.endswith("/") and r.site.count("/") == 1]
-    seeds = judged.groupBy("host").agg(
-        F.max(is_in([r for r in rules if r.allow])).alias("trust"), F.max(is_in(whole_blocks)).alias("distrust")
-    )
-    targets = links.select(F.col("b").alias("host")).distinct().filter(is_wholly_blocked(F.col("host"), rules))
-    unseen = targets.join(judged.select("host").distinct(), "host", "left_anti")
-    unseen = unseen.select("host", F.lit(0.0).alias("trust"), F.lit(1.0).alias("distrust"))
-    seeds = stored(seeds.filter("host != '' and trust + distrust > 0").union(unseen), "url-seeds")
+    # Wholly blocked hosts spread distrust, whether their pages were crawled or are only linked to.
+    hosts = judged.select("host").union(links.select("b")).filter("host != ''").distinct()
+    distrusted = hosts.filter(is_wholly_blocked(F.col("host"), rules)).select("host", F.lit(0.0).alias("trust"), F.lit(1.0).alias("distrust"))
+    allowed = judged.filter(F.col("rule").isin([r.site for r in rules if r.allow])).select("host", F.lit(1.0), F.lit(0.0))
+    seeds = distrusted.union(allowed).groupBy("host").agg(F.max("trust").alias("trust"), F.max("distrust").alias("distrust"))
+    seeds = stored(seeds, "url-seeds")
     scores = host_scores(links, seeds).join(even_shares(links, seeds), F.col("host") == F.col("linking"), "left")
     by_host = stored(scores.drop("linking"), "url-scores").withColumnRenamed("host", "scored")
     enough = (F.greatest("distrust", "exposure") >= MIN_DISTRUST) | (F.col("distrust") >= MIN_SHARE * F.col("even"))

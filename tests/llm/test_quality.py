@@ -6,7 +6,7 @@ import numpy as np
 
 from margin_engine.llm.additive_model import fit, fit_on_documents, score_documents
 from margin_engine.llm.decision_list import judge_documents, keep_good, learn_from, learn_rules
-from margin_engine.llm.text_statistics import RATIOS, with_statistics
+from margin_engine.llm.text_statistics import labelled_ratios, RATIOS, with_statistics
 
 
 def plain_statistics(text):
@@ -89,3 +89,9 @@ def test_scores_separate_held_out_documents(documents, spark, odd_documents, no_
     empty = fit_on_documents(no_documents, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r.score for r in score_documents(odd_documents, empty).collect()} == {0.5}
     assert score_documents(no_documents, model).count() == 0
+
+
+def test_a_labelled_id_counts_once_however_often_it_repeats(spark, documents):
+    docs = documents([(1, "one and the same row", "a")] * 500 + [(2, "another row", "a")])
+    sample = spark.createDataFrame([(1, 1), (1, 1), (2, 0)], "id long, label int")
+    assert sorted((r.id, r.label) for r in labelled_ratios(docs, sample).collect()) == [(1, 1), (2, 0)]

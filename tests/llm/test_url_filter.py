@@ -14,8 +14,9 @@ def test_rules(spark):
         "https://example.com/de/": ("example.com", "/de/", "example.com/de/", "block"),
         "https://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
         "https://b.org/fr/x#y": ("b.org", "/fr/x", "org/fr/", "allow"),
-        "http://other.net": ("other.net", "", None, "allow"),
-        "http://other.net?q=/": ("other.net", "", None, "allow"),
+        # No rule fits an empty path; these go by their host, all of which is blocked.
+        "http://other.net": ("other.net", "", None, "block"),
+        "http://other.net?q=/": ("other.net", "", None, "block"),
         "mailto:someone": ("", "", None, "allow"),
         "see http://x.net/a://b": ("x.net", "/a://b", "net/", "block"),
         None: ("", "", None, "allow"),
@@ -61,6 +62,13 @@ def test_blocked_hosts_without_a_page_spread_distrust(spark):
     assert verdicts == {1: "block", 2: "allow", 3: "allow"}
 
 
+def test_a_blocked_host_distrusts_alike_whatever_page_of_it_was_crawled(spark):
+    linking = (1, "http://feeder.com/a", '<a href="http://spam.net/x">')
+    for crawled in ([], [(2, "http://spam.net", "")], [(2, "http://spam.net/", "")]):
+        verdicts = {r.id: r.verdict for r in judge_urls(pages(spark, [linking, *crawled])).collect()}
+        assert verdicts[1] == "block"
+
+
 def test_scores_equal_a_plain_power_iteration(spark):
     edges = {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 4, ("c", "a"): 1, ("d", "c"): 1}
     links = spark.createDataFrame([(*e, n) for e, n in edges.items()], "a string, b string, links long")
