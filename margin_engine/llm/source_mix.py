@@ -8,6 +8,9 @@ words never change while documents are settled. Every group of documents leaves
 at most one unsettled, and these residuals meet in further, ever fewer groups
 until one is left per source. A source therefore misses its target by less than
 one document.
+
+Rows that are equal in source, id and text are one unit with a count: the whole
+part of their common expectation is certain, and only its fraction is drawn.
 """
 
 from __future__ import annotations
@@ -21,13 +24,14 @@ from margin_engine.llm.texts import first_of_each, read_table, row_key, words
 from margin_engine.session import stored
 
 GROUP_ROWS = 64  # documents that meet in one group on average
+BLOCK_ROWS = 10_000  # equal rows that one task writes out at a time
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3.0
 EPSILON = 1e-9
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: float = MAX_COPIES) -> DataFrame:
-    """(source, source_size, n, target) for a table of (source, size), one row per source.
+    """(source, source_size, n, target) for a table of (source, size, rows), one row per source.
 
     Sources in code-point order, NULL last, take ``weights`` in turn and share the
     sum of all sizes. No target exceeds ``max_copies`` times its source's size;
@@ -35,7 +39,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_c
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(by_name) - 1) % len(weights) + 1)
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.sum("rows").alias("n"))
     # The share per unit of weight at which a source is full; sources fill up in this order.
     full_at = F.col("cap") / F.col("weight")
     up_to = Window.orderBy("full_at", "source").rowsBetween(Window.unboundedPreceding, 0)
@@ -66,7 +70,7 @@ def _snap(share: Column) -> Column:
 
 
 def _with_share(unit: Column, share: Column) -> Column:
-    return F.struct(unit["key"].alias("key"), unit["size"].alias("size"), share.alias("share"))
+    return F.struct(*[unit[name].alias(name) for name in ("key", "size", "rows")], share.alias("share"))
 
 
 def _meet(one: Column, other: Column, seed: Column) -> Column:
@@ -113,11 +117,11 @@ def _reduce_group(units: Column, kind: str, seed: Column) -> Column:
 
 
 def settle_shares(units: DataFrame, seed: int) -> DataFrame:
-    """Turns every ``share`` of (source, n, key, size, share) into 0 or 1, keeping each source's expected words.
+    """Turns every ``share`` of (source, n, key, size, rows, share) into 0 or 1, keeping each source's expected words.
 
     ``n`` is about the number of the source's rows; sizes are above 0.
     """
-    kind = units.select(F.struct("key", "size", "share").alias("unit")).schema["unit"].dataType.simpleString()
+    kind = units.select(F.struct("key", "size", "rows", "share").alias("unit")).schema["unit"].dataType.simpleString()
     units = stored(units, "mix-open")
     settled, span = [], 1
     most = units.agg(F.max("n")).first()[0] or 0
@@ -125,7 +129,7 @@ def settle_shares(units: DataFrame, seed: int) -> DataFrame:
         span *= GROUP_ROWS
         part = F.pmod(F.xxhash64("key", "size", F.lit(seed), F.lit(span)), F.ceil(F.col("n") / span))
         groups = units.groupBy("source", "n", part.alias("part")).agg(
-            F.sort_array(F.collect_list(F.struct("key", "size", "share"))).alias("units")
+            F.sort_array(F.collect_list(F.struct("key", "size", "rows", "share"))).alias("units")
         )
         met = groups.select("source", "n", F.explode(_reduce_group(F.col("units"), kind, F.lit(seed + span))).alias("unit"))
         met = stored(met.select("source", "n", "unit.*"), "mix-level")
@@ -157,24 +161,33 @@ def mix_sources(
         row_key(id_col, text_col).alias("key"),
         F.size(words(F.col(text_col))).cast("long").alias("size"),
     )
-    rows = stored(rows, "mix-sizes")
-    targets = stored(source_targets(rows, weights, max_copies), "mix-targets")
+    units = stored(rows.groupBy("source", "key", "size").agg(F.count("*").alias("rows")), "mix-sizes")
+    targets = stored(source_targets(units, weights, max_copies), "mix-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("whole", F.floor(rate + EPSILON)).withColumn(
-        "share", F.greatest(rate - F.col("whole"), F.lit(0.0))
+        "rate_share", F.greatest(rate - F.col("whole"), F.lit(0.0))
     )
     of_source = targets.withColumnRenamed("source", "of")
     same = F.col("source").eqNullSafe(F.col("of"))
-    shares = rows.join(of_source, same).select("source", "n", "key", "size", "share")
+    expected = F.col("rows") * F.col("rate_share")  # copies of equal rows beyond the whole part of the rate
+    certain = F.floor(expected + EPSILON)
+    shares = units.join(of_source, same).select(
+        "source", "n", "key", "size", "rows", F.greatest(expected - certain, F.lit(0.0)).alias("share")
+    )
     is_open = (F.col("size") > 0) & (F.col("share") >= EPSILON)
     closed = shares.filter(~is_open).withColumn("share", F.lit(0.0))
-    settled = settle_shares(shares.filter(is_open), seed).unionByName(closed)
-    copies = F.col("taken_share").cast("long") + F.col("whole")
-    return (
-        settled.withColumnRenamed("share", "taken_share")
-        .join(of_source, same)
-        .select("key", "source", "size", "source_size", "target", copies.alias("copies"))
-    )
+    settled = settle_shares(shares.filter(is_open), seed).unionByName(closed).join(of_source, same)
+    more = F.when(F.col("size") > 0, certain + F.col("share").cast("long")).otherwise(0)
+    settled = settled.select("key", "source", "size", "source_size", "target", "rows", "whole", more.alias("more"))
+    copies = F.col("whole") + (F.col("place") < F.col("more")).cast("long")
+    return _each_row(settled).select("key", "source", "size", "source_size", "target", copies.alias("copies"))
+
+
+def _each_row(units: DataFrame) -> DataFrame:
+    """``rows`` rows for every unit, numbered by ``place`` from 0; blocks of a large unit go to different tasks."""
+    blocks = units.withColumn("block", F.explode(F.expr(f"sequence(0L, rows - 1, {BLOCK_ROWS}L)")))
+    last = F.least(F.col("block") + BLOCK_ROWS, F.col("rows")) - 1
+    return blocks.repartition("key", "block").withColumn("place", F.explode(F.sequence("block", last)))
 
 
 def mixed_documents(

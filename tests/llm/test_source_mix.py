@@ -66,3 +66,12 @@ def test_odd_rows_and_the_mix_itself(odd_documents, no_documents):
         copies[r.key.id, r.size] += r.copies
     assert Counter((r.doc_id, len((r.text or "").split())) for r in mixed.collect()) == +copies
     assert mix_sources(no_documents).count() == 0 and mixed_documents(no_documents).count() == 0
+
+
+def test_equal_rows_settle_together(documents):
+    rows = [(1, "five words in this text", "hot")] * 25_000 + [(i, "w " * (i % 7), "b") for i in range(2, 900)]
+    found = mix_sources(documents(rows)).collect()
+    hot = [r for r in found if r.source == "hot"]
+    assert len(found) == len(rows) and len(hot) == 25_000
+    assert abs(sum(r.copies * r.size for r in hot) - hot[0].target) < 5
+    assert max(r.copies for r in hot) - min(r.copies for r in hot) <= 1
