@@ -58,13 +58,16 @@ def drop_boilerplate_lines(
     no site. NULL texts stay NULL with no lines. Repeated rows are treated alike.
     """
     key = row_key(id_col, text_col)
-    split = F.split(F.col(text_col), "\n")
-    lines = docs.select(key.alias("key"), F.col(site_col).cast("string").alias("site"), F.explode(split).alias("line"))
+    lines = docs.select(
+        key.alias("key"), F.col(site_col).cast("string").alias("site"), F.explode(F.split(F.col(text_col), "\n")).alias("line")
+    )
     lines = stored(lines.filter(trimmed(F.col("line")) != "").select("key", "site", line_hash(F.col("line")).alias("line")), "lines")
     common = stored(spread_lines(lines.select("line", "site", "key.text_hash"), min_sites), "boilerplate")
     found = lines.join(common, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias("common"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), split.alias("lines"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
     rows = rows.join(found.withColumnRenamed("key", "found"), F.col("key") == F.col("found"), "left")
+    # Split only now, so that the join carries each text once.
+    rows = rows.withColumn("lines", F.split(F.col("row")[text_col], "\n"))
     stays = lambda line: (trimmed(line) == "") | ~F.array_contains("common", line_hash(line))
     left = F.when(F.col("common").isNull(), F.col("lines")).otherwise(F.filter("lines", stays))
     rows = rows.select("row", "lines", left.alias("left"))
