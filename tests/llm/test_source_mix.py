@@ -4,21 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from margin_engine.llm.source_mix import mix_sources, mixed_documents
-
-
-def filled_targets(sizes, weights=(5, 2, 1), cap=3):
-    """Shares by weight, again and again with full sources taken out."""
-    names = sorted([s for s in sizes if s is not None]) + [None] * (None in sizes)
-    weight = {s: weights[i % 3] for i, s in enumerate(names)}
-    full = {s for s in names if sizes[s] == 0}
-    total = sum(sizes.values())
-    while True:
-        rest = total - sum(cap * sizes[s] for s in full)
-        level = rest / (sum(weight[s] for s in names if s not in full) or 1)
-        over = {s for s in names if s not in full and weight[s] * level > cap * sizes[s]}
-        if not over:
-            return {s: cap * sizes[s] if s in full else weight[s] * level for s in names}
-        full |= over
+from tests.llm.plain import source_targets
 
 
 def sources(seed):
@@ -35,7 +21,7 @@ def test_sources_reach_their_targets(documents, seed):
     sizes = defaultdict(int)
     for _, text, source in rows:
         sizes[source] += len(text.split())
-    targets, taken = filled_targets(sizes), defaultdict(int)
+    targets, taken = source_targets(sizes), defaultdict(int)
     for r in found:
         assert r.target == pytest.approx(targets[r.source]) and r.source_size == sizes[r.source]
         assert 0 <= r.copies <= 3
