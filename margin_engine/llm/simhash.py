@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from margin_engine.llm.components import connected_components
-from margin_engine.llm.texts import first_of_each, read_table, row_key
+from margin_engine.llm.texts import chosen_rows, read_table, row_key
 from margin_engine.session import stored
 
 SEED = 42
@@ -132,9 +132,8 @@ def drop_near_duplicates(
     All columns stay as they are. Of rows that repeat in id and text, one is left.
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    stay = found.filter("key = component").select(F.col("key").alias("stays")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key"))
-    return first_of_each(rows.join(stay, F.col("key") == F.col("stays"), "left_semi"), "key").select("row.*")
+    stay = found.filter("key = component").select("key").distinct()
+    return chosen_rows(docs, stay, id_col, text_col).select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from margin_engine.llm.texts import first_of_each, read_table, row_key, words
+from margin_engine.llm.texts import chosen_rows, read_table, row_key, words
 from margin_engine.session import stored
 
 GROUP_ROWS = 64  # documents that meet in one group on average
@@ -196,9 +196,8 @@ def mixed_documents(
     """The mix itself: every document repeated as often as it is taken, all columns as they are."""
     plan = mix_sources(docs, id_col, text_col, source_col, **options)
     taken = plan.groupBy("key").agg(F.sum("copies").alias("copies")).filter("copies > 0")
-    rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key"))
     # Rows that repeat in id and text share one key, so one of them stands for all their copies.
-    chosen = first_of_each(rows.join(taken, "key"), "key")
+    chosen = chosen_rows(docs, taken, id_col, text_col)
     return chosen.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 

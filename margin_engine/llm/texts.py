@@ -35,6 +35,18 @@ def first_of_each(rows: DataFrame, key: str, *order: Column) -> DataFrame:
     return rows.withColumn("_place", first).filter("_place = 1").drop("_place")
 
 
+def chosen_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row`` (one whole row of ``docs``) for every ``key`` of ``chosen``, with its other columns.
+
+    Copies of a row go before the join, map-side first. The key takes the type it
+    has in ``chosen``, where a stored table made its fields nullable; else the
+    join would shuffle the texts a second time.
+    """
+    key = row_key(id_col, text_col).cast(chosen.schema["key"].dataType)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return first_of_each(rows, "key").join(chosen, "key")
+
+
 def labelled_sample(labels: DataFrame, id_col: str, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` labelled ids as (id, label), the same ones on every run."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).dropna()
