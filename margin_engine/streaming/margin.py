@@ -19,7 +19,7 @@ from margin_engine.plans.jobs import read_margin_table
 from margin_engine.plans.margin import item_margin
 from margin_engine.session import run_dir
 from margin_engine.sources.tables import ACTIVITY_ROWS, read_table
-from margin_engine.streaming.common import read_stream, run_to_end
+from margin_engine.streaming.common import read_stream, run_to_end, table_source
 
 
 def start_margin_stream(
@@ -60,5 +60,5 @@ def start_margin_stream(
 def run_activity_stream_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity table into the stored margin and return the margin."""
     base, pools = run_dir(spark, "margin-stream"), conform_cost_pools(read_table(spark, data_dir, "cost_pools"))
-    run_to_end(start_margin_stream(spark, data_dir, pools, f"{base}/table", f"{base}/checkpoint", "activity_rows.parquet"))
+    run_to_end(start_margin_stream(spark, table_source(data_dir, "activity_rows"), pools, f"{base}/table", f"{base}/checkpoint"))
     return read_margin_table(spark, f"{base}/table/margin")

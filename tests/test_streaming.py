@@ -16,7 +16,7 @@ from margin_engine.plans.workbooks import run_consolidate_activity, run_workbook
 from margin_engine.sources.tables import read_table
 from margin_engine.streaming.common import run_to_end
 from margin_engine.streaming.ledger import start_ledger_dedupe
-from margin_engine.streaming.margin import start_margin_stream
+from margin_engine.streaming.margin import run_activity_stream_margin, start_margin_stream
 from margin_engine.streaming.spend import read_spend_table, start_spend_stream
 from margin_engine.streaming.workbooks import read_ingested_activity, read_ingested_status, start_workbook_ingest
 
@@ -84,3 +84,16 @@ def test_workbook_cells_may_land_in_several_files(spark, odd, tmp_path):
     _same(read_ingested_activity(spark, table), run_consolidate_activity(spark, odd))
     status = read_ingested_status(spark, table).drop("batch_id")
     _same(status, run_workbook_file_status(spark, odd))
+
+
+def _as_folders(spark, data_dir, target, names):
+    """The tables as folders of several files."""
+    for name in names:
+        read_table(spark, data_dir, name).repartition(3).write.parquet(f"{target}/{name}.parquet")
+    return str(target)
+
+
+def test_margin_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
+    d = _as_folders(spark, odd, tmp_path, ["activity_rows", "cost_pools"])
+    rounded = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
+    _same(rounded(run_activity_stream_margin(spark, d)), rounded(run_item_margin(spark, odd)))
