@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from margin_engine.plans.ledger import EXCLUDED_SUPPLIER, LEDGER_COLUMNS, _invoices, _project
 from margin_engine.session import run_dir
 from margin_engine.sources.tables import PURCHASE_ENTRIES
-from margin_engine.streaming.common import read_stream, run_to_end, use_rocksdb_state
+from margin_engine.streaming.common import read_stream, run_to_end, table_source, use_rocksdb_state
 
 
 def clean_ledger_stream(raw: DataFrame, excluded: int | None = EXCLUDED_SUPPLIER) -> DataFrame:
@@ -48,5 +48,5 @@ def start_ledger_dedupe(
 def run_ledger_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw ledger table through the clean-up and return the stored table."""
     base = run_dir(spark, "ledger_stream")
-    run_to_end(start_ledger_dedupe(spark, data_dir, f"{base}/table", f"{base}/checkpoint", "purchase_entries.parquet"))
+    run_to_end(start_ledger_dedupe(spark, table_source(data_dir, "purchase_entries"), f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table").select(*LEDGER_COLUMNS)

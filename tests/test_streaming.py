@@ -15,7 +15,7 @@ from margin_engine.plans.spend import monthly_spend
 from margin_engine.plans.workbooks import run_consolidate_activity, run_workbook_file_status
 from margin_engine.sources.tables import read_table
 from margin_engine.streaming.common import run_to_end
-from margin_engine.streaming.ledger import start_ledger_dedupe
+from margin_engine.streaming.ledger import run_ledger_stream_dedupe, start_ledger_dedupe
 from margin_engine.streaming.margin import run_activity_stream_margin, start_margin_stream
 from margin_engine.streaming.spend import read_spend_table, start_spend_stream
 from margin_engine.streaming.workbooks import read_ingested_activity, read_ingested_status, start_workbook_ingest
@@ -97,3 +97,8 @@ def test_margin_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
     d = _as_folders(spark, odd, tmp_path, ["activity_rows", "cost_pools"])
     rounded = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
     _same(rounded(run_activity_stream_margin(spark, d)), rounded(run_item_margin(spark, odd)))
+
+
+def test_ledger_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
+    d = _as_folders(spark, odd, tmp_path, ["purchase_entries"])
+    _same(run_ledger_stream_dedupe(spark, d), purchase_ledger(read_table(spark, odd, "purchase_entries")))
