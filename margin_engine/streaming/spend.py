@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from margin_engine.plans.spend import SPEND_COLUMNS, finish_monthly, spend_lines, spend_sums
 from margin_engine.session import run_dir
 from margin_engine.sources.tables import SUPPLIER_DOC_LINES
-from margin_engine.streaming.common import read_stream, run_to_end, use_rocksdb_state
+from margin_engine.streaming.common import read_stream, run_to_end, table_source, use_rocksdb_state
 
 
 def monthly_spend_stream(lines: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def start_spend_stream(
 def run_spend_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the supplier lines table through the running spend and return the stored table."""
     base = run_dir(spark, "spend_stream")
-    run_to_end(start_spend_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint", "supplier_doc_lines.parquet"))
+    run_to_end(start_spend_stream(spark, table_source(data_dir, "supplier_doc_lines"), f"{base}/table", f"{base}/checkpoint"))
     return read_spend_table(spark, f"{base}/table")
 
 

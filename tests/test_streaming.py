@@ -17,7 +17,7 @@ from margin_engine.sources.tables import read_table
 from margin_engine.streaming.common import run_to_end
 from margin_engine.streaming.ledger import run_ledger_stream_dedupe, start_ledger_dedupe
 from margin_engine.streaming.margin import run_activity_stream_margin, start_margin_stream
-from margin_engine.streaming.spend import read_spend_table, start_spend_stream
+from margin_engine.streaming.spend import read_spend_table, run_spend_stream_monthly, start_spend_stream
 from margin_engine.streaming.workbooks import read_ingested_activity, read_ingested_status, start_workbook_ingest
 
 
@@ -102,3 +102,8 @@ def test_margin_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
 def test_ledger_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
     d = _as_folders(spark, odd, tmp_path, ["purchase_entries"])
     _same(run_ledger_stream_dedupe(spark, d), purchase_ledger(read_table(spark, odd, "purchase_entries")))
+
+
+def test_spend_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
+    d = _as_folders(spark, odd, tmp_path, ["supplier_doc_lines"])
+    _same(run_spend_stream_monthly(spark, d), monthly_spend(read_table(spark, odd, "supplier_doc_lines")))
