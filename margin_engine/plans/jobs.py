@@ -224,10 +224,18 @@ def refresh_periods(spark: SparkSession, input_dir: str, table_path: str, period
 
 
 def replace_periods(margin: DataFrame, table_path: str, periods: list[str]) -> None:
-    """Write the rows of the given periods over their folders in the stored table."""
-    for p in periods:
-        part = margin.filter(F.col("period") == F.lit(p).cast("date")).drop("period")
-        part.write.mode("overwrite").parquet(f"{table_path}/period={p}")
+    """Write the rows of the given periods over their folders in the stored table.
+
+    One write replaces every period that has rows; ``margin`` is read once for it,
+    however many periods there are. The others are left with an empty folder.
+    """
+    rows = margin.filter(F.col("period").isin([date.fromisoformat(p) for p in periods]))
+    filled = {r["period"].isoformat() for r in rows.select("period").distinct().collect()}  # at most one per month
+    if filled:
+        w = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        w.partitionBy("period").parquet(table_path)
+    for p in sorted(set(periods) - filled):
+        rows.drop("period").limit(0).write.mode("overwrite").parquet(f"{table_path}/period={p}")
 
 
 def read_margin_table(spark: SparkSession, table_path: str) -> DataFrame:

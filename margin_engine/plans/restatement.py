@@ -42,6 +42,8 @@ def restate_margin(activity_conf: DataFrame, pools: DataFrame, output_dir: str)
     so a run that fails is made good by the next one.
     """
     spark, table, prints_path = activity_conf.sparkSession, f"{output_dir}/margin", f"{output_dir}/prints"
+    # Labels and item codes are parsed once, not again for the fingerprints, the totals and the margin.
+    activity_conf = stored(activity_conf, "conformed-activity")
     now = stored(period_prints(activity_conf, pools), "period-prints")
     known = spark.read.schema(now.schema).parquet(prints_path) if path_exists(spark, prints_path) else now.limit(0)
     same = [F.col(f"now.{c}").eqNullSafe(F.col(f"known.{c}")) for c in PRINT_COLUMNS]

@@ -11,7 +11,9 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from margin_engine.plans import jobs
+from margin_engine.plans.jobs import replace_periods
 from margin_engine.plans.margin import run_item_margin
+from margin_engine.session import stored
 from margin_engine.sources.csv import read_csv, read_exports, read_regional_csv, write_csv, write_regional_csv
 from margin_engine.sources.tables import ACTIVITY_ROWS, ITEM_MASTER_RAW, read_table
 from margin_engine.sources.workbooks import decode_workbook, read_workbook_cells
@@ -160,3 +162,22 @@ def test_exports_with_the_same_header_are_read_together(spark, tmp_path):
         (tmp_path / name).write_text(text, encoding="utf-8", newline="")
     found = {tuple(df.columns): sorted(map(tuple, df.collect())) for df in read_exports(spark, str(tmp_path))}
     assert found == {("x", "y"): [("1", "2"), ("3", "4")], ("y", "x z"): [("5", "6\n7")]}
+
+
+def test_replacing_periods_takes_no_job_per_period(spark, tmp_path):
+    months = [f"2024-{m:02}-01" for m in range(1, 13)]
+    rows = spark.createDataFrame([(m, i) for i, m in enumerate(months)], "p string, cod_cliente long")
+    rows = stored(rows.selectExpr("cod_cliente", "CAST(p AS DATE) AS period"), "rows-by-month")
+
+    def jobs(periods):
+        group = f"replace-{len(periods)}"
+        spark.sparkContext.setJobGroup(group, "test")
+        replace_periods(rows, str(tmp_path / "table"), periods)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(months) == jobs(months[:2])
+    # A month without rows is emptied, the others stay.
+    replace_periods(rows.filter("cod_cliente > 0"), str(tmp_path / "table"), months[:2])
+    found = spark.read.schema("cod_cliente long, period date").parquet(str(tmp_path / "table"))
+    assert sorted(r.cod_cliente for r in found.collect()) == list(range(1, 12))
