@@ -26,22 +26,26 @@ from margin_engine.streaming.common import read_stream
 ACTIVITY_OUT = ["file", "row", "mes", "articulo", "descripcion", "cod_cliente", "cliente", "m2", "ingresos", "cv_mod"]
 STATUS_SCHEMA = "file string, ok boolean, reason string, message string, batch_id bigint"
 CELL = ["file", "sheet_index", "row", "col"]
+MONTHLY_CELLS = T.StructType([*WORKBOOK_CELLS, T.StructField("month", T.StringType())])
 
 
 def earlier_cells(spark: SparkSession, path: str, batch_id: int, months: list[str]) -> DataFrame:
     """Cells that earlier batches stored for workbooks of some months; a replayed batch does not see its first attempt."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], WORKBOOK_CELLS)
-    stored_schema = T.StructType([*WORKBOOK_CELLS, T.StructField("batch_id", T.LongType()), T.StructField("month", T.StringType())])
+    stored_schema = T.StructType([*MONTHLY_CELLS, T.StructField("batch_id", T.LongType())])
     known = spark.read.schema(stored_schema).parquet(path).filter((F.col("batch_id") < batch_id) & F.col("month").isin(months))
     return known.drop("batch_id", "month")
 
 
 def new_cells(landed: DataFrame, known: DataFrame) -> DataFrame:
-    """The landed cells at places that hold none yet, each place once."""
+    """The landed cells at places that hold none yet, each place once.
+
+    Repeats are dropped by the same key that the join uses, so the landed cells are shuffled and sorted once for both.
+    """
     place = F.struct(*CELL)
-    seen = known.select(place.alias("seen"))
-    return landed.dropDuplicates(CELL).join(seen, place == F.col("seen"), "left_anti")
+    once = landed.withColumn("place", place).dropDuplicates(["place"])
+    return once.join(known.select(place.alias("seen")), F.col("place") == F.col("seen"), "left_anti").drop("place")
 
 
 def start_workbook_ingest(
@@ -57,13 +61,13 @@ def start_workbook_ingest(
     month = month_from_filename(base_name(F.col("file"))).alias("month")
 
     def consolidate(batch: DataFrame, batch_id: int) -> None:
-        landed = stored(batch.select(*WORKBOOK_CELLS.names), "landed-cells")
         # Cells are stored by the month in the workbook's name, so that old months are not read again.
-        months = [row["month"] for row in landed.select(month).distinct().collect()]
+        landed = stored(batch.select(*WORKBOOK_CELLS.names, month), "landed-cells")
+        months = [row["month"] for row in landed.select("month").distinct().collect()]
         path = f"{table_path}/cells"
-        known = earlier_cells(spark, path, batch_id, months)
-        new = stored(new_cells(landed, known), "new-cells")
-        new.select("*", month).write.mode("overwrite").partitionBy("month").parquet(f"{path}/batch_id={batch_id}")
+        mine, known = f"{path}/batch_id={batch_id}", earlier_cells(spark, path, batch_id, months)
+        new_cells(landed, known).write.mode("overwrite").partitionBy("month").parquet(mine)
+        new = spark.read.schema(MONTHLY_CELLS).parquet(mine).drop("month")
         workbooks = stored(known.join(new.select("file").distinct(), "file", "left_semi").unionByName(new), "workbook-cells")
         cat = catalog(workbooks)
         consolidate_activity(workbooks, cat).write.mode("overwrite").parquet(f"{table_path}/activity/batch_id={batch_id}")

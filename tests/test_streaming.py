@@ -18,7 +18,7 @@ from margin_engine.streaming.common import run_to_end
 from margin_engine.streaming.ledger import run_ledger_stream_dedupe, start_ledger_dedupe
 from margin_engine.streaming.margin import run_activity_stream_margin, start_margin_stream
 from margin_engine.streaming.spend import read_spend_table, run_spend_stream_monthly, start_spend_stream
-from margin_engine.streaming.workbooks import read_ingested_activity, read_ingested_status, start_workbook_ingest
+from margin_engine.streaming.workbooks import new_cells, read_ingested_activity, read_ingested_status, start_workbook_ingest
 
 
 def _same(a, b):
@@ -107,3 +107,16 @@ def test_ledger_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
 def test_spend_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
     d = _as_folders(spark, odd, tmp_path, ["supplier_doc_lines"])
     _same(run_spend_stream_monthly(spark, d), monthly_spend(read_table(spark, odd, "supplier_doc_lines")))
+
+
+def test_landed_cells_are_shuffled_once_to_find_the_new_ones(spark, odd):
+    cells = read_table(spark, odd, "workbook_cells")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = new_cells(cells, cells.filter("row < 3"))
+        plan = new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2  # the landed and the known cells, once each
+    assert new.filter("row < 3").count() == 0
