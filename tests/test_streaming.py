@@ -4,16 +4,18 @@ end with exactly the batch result."""
 from __future__ import annotations
 
 import os
+from datetime import date
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from margin_engine.plans.conform import conform_cost_pools
+from margin_engine.plans.conform import conform_activity, conform_cost_pools
 from margin_engine.plans.jobs import read_margin_table
 from margin_engine.plans.ledger import purchase_ledger
-from margin_engine.plans.margin import run_item_margin
+from margin_engine.plans.margin import item_margin, run_item_margin
 from margin_engine.plans.spend import monthly_spend
 from margin_engine.plans.workbooks import run_consolidate_activity, run_workbook_file_status
-from margin_engine.sources.tables import read_table
+from margin_engine.sources.tables import SCHEMAS, read_table
 from margin_engine.streaming.common import run_to_end
 from margin_engine.streaming.ledger import run_ledger_stream_dedupe, start_ledger_dedupe
 from margin_engine.streaming.margin import run_activity_stream_margin, start_margin_stream
@@ -86,31 +88,44 @@ def test_workbook_cells_may_land_in_several_files(spark, odd, tmp_path):
     _same(status, run_workbook_file_status(spark, odd))
 
 
-def _as_folders(spark, data_dir, target, names):
-    """The tables as folders of several files."""
-    for name in names:
-        read_table(spark, data_dir, name).repartition(3).write.parquet(f"{target}/{name}.parquet")
-    return str(target)
+def _store_in_files(spark, target, name, rows):
+    """Store made-up rows as a table that is a folder of several files; columns not given are NULL."""
+    schema = SCHEMAS[name]
+    full = [tuple(row.get(c) for c in schema.names) for row in rows]
+    spark.createDataFrame(full, schema).repartition(3).write.parquet(f"{target}/{name}.parquet")
 
 
-def test_margin_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
-    d = _as_folders(spark, odd, tmp_path, ["activity_rows", "cost_pools"])
-    rounded = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
-    _same(rounded(run_activity_stream_margin(spark, d)), rounded(run_item_margin(spark, odd)))
+def test_margin_stream_reads_a_table_of_several_files(spark, tmp_path):
+    activity = [
+        {"mes": f"2025-0{i % 3 + 1}", "articulo": str(i), "cod_cliente": i % 2 + 1, "m2": D(i), "ingresos": D(100), "cv_mod": D(7)}
+        for i in range(1, 13)
+    ]
+    _store_in_files(spark, tmp_path, "activity_rows", activity)
+    _store_in_files(spark, tmp_path, "cost_pools", [{"mes": "2025-01", "total_pintura": D(50), "total_quimicos": D(20)}])
+    found = run_activity_stream_margin(spark, str(tmp_path))
+    pools = conform_cost_pools(read_table(spark, str(tmp_path), "cost_pools"))
+    assert found.count() == 12
+    _same(found, item_margin(conform_activity(read_table(spark, str(tmp_path), "activity_rows"), dated_only=True), pools))
 
 
-def test_ledger_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
-    d = _as_folders(spark, odd, tmp_path, ["purchase_entries"])
-    _same(run_ledger_stream_dedupe(spark, d), purchase_ledger(read_table(spark, odd, "purchase_entries")))
+def test_ledger_stream_reads_a_table_of_several_files(spark, tmp_path):
+    rows = [{"cpte": f"FCA {i}", "fecha": date(2025, 1, i), "contacto": "(7) Acme", "neto": D(i)} for i in range(1, 10)]
+    _store_in_files(spark, tmp_path, "purchase_entries", rows)
+    found = run_ledger_stream_dedupe(spark, str(tmp_path))
+    assert found.count() == 9
+    _same(found, purchase_ledger(read_table(spark, str(tmp_path), "purchase_entries")))
 
 
-def test_spend_stream_reads_a_table_of_several_files(spark, odd, tmp_path):
-    d = _as_folders(spark, odd, tmp_path, ["supplier_doc_lines"])
-    _same(run_spend_stream_monthly(spark, d), monthly_spend(read_table(spark, odd, "supplier_doc_lines")))
+def test_spend_stream_reads_a_table_of_several_files(spark, tmp_path):
+    rows = [{"cpte": f"FC-A {i}", "fecha": date(2025, i, 1), "descripcion": "PINTURA", "cant": "2", "total": "10"} for i in range(1, 10)]
+    _store_in_files(spark, tmp_path, "supplier_doc_lines", rows)
+    found = run_spend_stream_monthly(spark, str(tmp_path))
+    assert found.count() == 9
+    _same(found, monthly_spend(read_table(spark, str(tmp_path), "supplier_doc_lines")))
 
 
-def test_landed_cells_are_shuffled_once_to_find_the_new_ones(spark, odd):
-    cells = read_table(spark, odd, "workbook_cells")
+def test_landed_cells_are_shuffled_once_to_find_the_new_ones(spark):
+    cells = spark.createDataFrame([("a", "S", 0, i, 0, "x", "text") for i in [0, 1, 2, 3, 3, None]], SCHEMAS["workbook_cells"])
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -119,4 +134,4 @@ def test_landed_cells_are_shuffled_once_to_find_the_new_ones(spark, odd):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("Exchange hashpartitioning") == 2  # the landed and the known cells, once each
-    assert new.filter("row < 3").count() == 0
+    assert sorted(str(r.row) for r in new.collect()) == ["3", "None"]
